@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -35,14 +36,19 @@ def _norm(v, digits: int):
         return None
     if isinstance(v, float):
         if math.isnan(v):
-            return "nan"
+            return None
+        if v == int(v) and abs(v) < 2**53:
+            return int(v)
         return round(v, digits)
+    if isinstance(v, dt.datetime) or isinstance(v, pd.Timestamp):
+        ts = pd.Timestamp(v)
+        return ts.tz_convert("UTC").tz_localize(None) if ts.tzinfo else ts
+    if isinstance(v, dt.date):
+        return pd.Timestamp(v)
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
-    if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None) if v.tzinfo else v
     try:
         if pd.isna(v):
             return None
