@@ -19,14 +19,20 @@ values. NaN scores count as 0.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedrank.functions.vectors import is_usable
 
+# The block scorer runs in Python workers. Pickling this module's functions
+# by value lets executors run it without the package being installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 TOPK_SCHEMA = "user_id long, item_id long, score double"
 
 # Relative width of the band re-scored exactly around the k-th best score.
@@ -92,26 +98,41 @@ def _rank_within_user(candidates: DataFrame, k: int) -> DataFrame:
     )
 
 
+def side_sizes(users: DataFrame, items: DataFrame) -> dict[tuple[int, int], int]:
+    """Row counts per side (0 users, 1 items) and vector length, in one job.
+    Rows without a usable vector count under length -1."""
+    length = F.when(is_usable("features"), F.size("features")).otherwise(F.lit(-1))
+    both = users.select(F.lit(0).alias("side"), length.alias("len")).unionByName(
+        items.select(F.lit(1).alias("side"), length.alias("len"))
+    )
+    rows = both.groupBy("side", "len").count().collect()
+    return {(r["side"], r["len"]): r["count"] for r in rows}
+
+
 def top_k_scorable(
     users: DataFrame,
     items: DataFrame,
     k: int,
     users_per_block: int = 20_000,
     items_per_block: int = 20_000,
+    sizes: dict[tuple[int, int], int] | None = None,
 ) -> DataFrame:
     """Per user, the ``k`` best scorable items: ``user_id, position, item_id,
     score``. Inputs are ``user_id, features`` and ``item_id, features``;
     rows without a usable vector are ignored, and a pair is scored only when
-    the two vectors have equal length."""
+    the two vectors have equal length. ``sizes`` (from :func:`side_sizes`)
+    saves a counting job when the caller already has it."""
+    sizes = sizes if sizes is not None else side_sizes(users, items)
+    n_users = sum(n for (side, length), n in sizes.items() if side == 0 and length > 0)
+    n_items = sum(n for (side, length), n in sizes.items() if side == 1 and length > 0)
     u = users.filter(is_usable("features")).select(
         F.col("user_id").cast("long").alias("user_id"), "features", F.size("features").alias("len")
     )
     i = items.filter(is_usable("features")).select(
         F.col("item_id").cast("long").alias("item_id"), "features", F.size("features").alias("len")
     )
-    sizes = u.agg(F.count(F.lit(1)).alias("n")).first()["n"], i.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    n_user_blocks = max(1, math.ceil(sizes[0] / users_per_block))
-    n_item_blocks = max(1, math.ceil(sizes[1] / items_per_block))
+    n_user_blocks = max(1, math.ceil(n_users / users_per_block))
+    n_item_blocks = max(1, math.ceil(n_items / items_per_block))
     ub = F.pmod(F.xxhash64("user_id"), F.lit(n_user_blocks)).cast("int")
     ib = F.pmod(F.xxhash64("item_id"), F.lit(n_item_blocks)).cast("int")
     u_blocks = u.withColumn("ub", ub).withColumn("ib", F.explode(F.sequence(F.lit(0), F.lit(n_item_blocks - 1))))
@@ -149,26 +170,28 @@ def top_k_candidates(
     itf = item_factors.select(F.col("item_id").cast("long").alias("item_id"), "features")
     cu = users.select(F.col("user_id").cast("long").alias("user_id")).distinct().join(uf, "user_id", "left")
     ci = items.select(F.col("item_id").cast("long").alias("item_id")).distinct().join(itf, "item_id", "left")
-    cu = cu.withColumn("len", F.when(is_usable("features"), F.size("features")).otherwise(F.lit(-1)))
-    ci = ci.withColumn("len", F.when(is_usable("features"), F.size("features")).otherwise(F.lit(-2)))
-
-    scored = top_k_scorable(cu.filter("len > 0"), ci.filter("len > 0"), k, **block_sizes)
 
-    # Lowest-id items that are not scorable with users of each vector length.
-    lens = cu.select("len").distinct()
-    n_lens = lens.count()
-    if n_lens > 10_000:
-        raise ValueError(f"{n_lens} distinct vector lengths; factor tables look corrupt")
+    sizes = side_sizes(cu, ci)
+    user_lengths = sorted({length for (side, length) in sizes if side == 0})
+    scored = top_k_scorable(cu, ci, k, sizes=sizes, **block_sizes)
+
+    # Lowest-id items that are not scorable with users of each vector length
+    # (-1 stands for users without a usable vector, who score 0 everywhere).
+    if len(user_lengths) > 10_000:
+        raise ValueError(f"{len(user_lengths)} distinct vector lengths; factor tables look corrupt")
+    ulen = F.when(is_usable("features"), F.size("features")).otherwise(F.lit(-1))
+    ilen = F.when(is_usable("features"), F.size("features")).otherwise(F.lit(-2))
+    lens = ci.sparkSession.createDataFrame([(n,) for n in user_lengths], "ulen int")
     by_len = Window.partitionBy("ulen").orderBy("item_id")
     fillers = (
-        F.broadcast(lens.withColumnRenamed("len", "ulen"))
-        .join(ci.select("item_id", "len"), F.col("ulen") != F.col("len"))
+        F.broadcast(lens)
+        .join(ci.select("item_id", ilen.alias("len")), F.col("ulen") != F.col("len"))
         .withColumn("_r", F.row_number().over(by_len))
         .filter(F.col("_r") <= k)
         .select("ulen", "item_id")
     )
     zero = (
-        cu.select("user_id", F.col("len").alias("ulen"))
+        cu.select("user_id", ulen.alias("ulen"))
         .join(F.broadcast(fillers), "ulen")
         .select("user_id", "item_id", F.lit(0.0).alias("score"))
     )
