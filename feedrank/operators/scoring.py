@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedrank.functions.vectors import dot, dot_or_zero, is_usable
+from feedrank.functions.vectors import dot_or_zero, is_usable
 
 TIERS = ("stored", "computed", "default")
 
@@ -113,22 +113,13 @@ def select_cohort(user_factors: DataFrame, max_user_id: int = 10000) -> DataFram
 def precompute_scores(users: DataFrame, items: DataFrame) -> DataFrame:
     """Every scorable pair of a user and an item with its dot product.
 
-    The output is the product itself, so the item side is expected to be
-    the smaller one; it is broadcast when its statistics allow, and the join
-    otherwise runs as a partition-by-partition product with no skew.
+    The output is the product itself; it is produced block by block (see
+    :mod:`feedrank.operators.products`), so no task ever holds more than a
+    bounded slice of either side.
     """
-    u = users.filter(is_usable("features")).select(
-        "user_id", F.col("features").alias("u_features")
-    )
-    i = items.filter(is_usable("features")).select(
-        "item_id", F.col("features").alias("i_features")
-    )
-    return (
-        u.crossJoin(i)
-        .select("user_id", "item_id", dot("u_features", "i_features").alias("score"))
-        .filter(F.col("score").isNotNull())
-        .withColumn("score", F.nanvl("score", F.lit(0.0)))
-    )
+    from feedrank.operators.products import score_all_pairs
+
+    return score_all_pairs(users, items)
 
 
 def factor_length_audit(user_factors: DataFrame, item_factors: DataFrame, expected: int = 100) -> DataFrame:

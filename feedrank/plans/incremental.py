@@ -10,14 +10,12 @@ exactly the days applied. The ratings table is the sum of the contributions.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedrank.operators import ingest
 from feedrank.sources import tables as T
-from feedrank.sources.versioned import run_folder
+from feedrank.sources.versioned import new_version_id, run_folder
 
 CONTRIBUTION_SCHEMA = "user_id int, item_id int, visits bigint, day int"
 
@@ -84,10 +82,11 @@ def daily_incremental_ratings(
     days_per_job: int = 31,
 ) -> DataFrame:
     """Apply every ingest day not yet applied, oldest first, then return the
-    ratings table. Days are applied in jobs of up to ``days_per_job`` days;
-    a stopped run resumes at the first unapplied day."""
-    digest = hashlib.sha1(tables_dir.encode()).hexdigest()[:12]
-    root = target or f"{run_folder(spark, 'daily_ratings')}/{digest}/contributions"
+    ratings table. Days are applied in jobs of up to ``days_per_job`` days.
+    Pass the same ``target`` again to resume at the first unapplied day
+    after a stop, or to apply newly landed days; without one, a fresh
+    contributions folder is started under the shared checkpoint folder."""
+    root = target or f"{run_folder(spark, 'daily_ratings')}/{new_version_id()}/contributions"
     log = T.read_access_log(spark, tables_dir)
     todo = pending_days(spark, log, root)
     for start in range(0, len(todo), days_per_job):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedrank.operators import ingest, parsing, ranking
 from feedrank.sources import tables as T
-from feedrank.sources.versioned import latest_version, publish_version, read_published, run_folder
+from feedrank.sources.versioned import latest_version, new_version_id, publish_version, read_published, run_folder
 from feedrank.streaming.common import run_to_end, start, stream_table, write_batch
 
 RATINGS_SCHEMA = "user_id int, item_id int, rating double"
@@ -15,9 +15,9 @@ SCORES_SCHEMA = "user_id bigint, item_id bigint, score double"
 
 
 def _default_target(spark: SparkSession, job: str, tables_dir: str) -> str:
-    import hashlib
-
-    return f"{run_folder(spark, job)}/{hashlib.sha1(tables_dir.encode()).hexdigest()[:12]}"
+    """A fresh deployment folder under the shared checkpoint folder. Pass the
+    same ``target`` again to resume a deployment after a stop."""
+    return f"{run_folder(spark, job)}/{new_version_id()}"
 
 
 def _upsert_version(spark: SparkSession, root: str, updates: DataFrame, initial: DataFrame | None, schema: str) -> None:
