@@ -73,7 +73,9 @@ def resolve_interactions(
     """Counting rows as ``key, time, user_id, item_id`` plus ``extra`` columns,
     one row per visit (copies sharing ``(key, time)`` collapse)."""
     counting = (
-        has_visible_char(user)
+        F.col(user).isNotNull()
+        & F.col(entity).isNotNull()
+        & has_visible_char(user)
         & has_visible_char(entity)
         & to_id(user).isNotNull()
         & item_of(entity, entity_2).isNotNull()
@@ -170,7 +172,9 @@ def approx_item_reach(log: DataFrame, rsd: float = 0.01) -> DataFrame:
     only shuffle carries small sketches per item and partition.
     """
     counting = (
-        has_visible_char("user")
+        F.col("user").isNotNull()
+        & F.col("entity").isNotNull()
+        & has_visible_char("user")
         & has_visible_char("entity")
         & to_id("user").isNotNull()
         & item_of().isNotNull()

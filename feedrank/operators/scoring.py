@@ -45,6 +45,12 @@ def with_item_factors(df: DataFrame, item_factors: DataFrame, item_col: str = "i
     return df.join(side, item_col, "left")
 
 
+def dot_score(df: DataFrame, left: str, right: str, out: str = "score") -> DataFrame:
+    """Add the double dot product of two vector columns (null when the pair
+    is not scorable; NaN counts as 0)."""
+    return df.withColumn(out, dot_or_zero(left, right))
+
+
 def pair_score() -> Column:
     """Dot product of the joined vectors; null when the pair is not scorable."""
     return dot_or_zero("u_features", "i_features")

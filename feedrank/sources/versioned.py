@@ -67,11 +67,19 @@ def publish_version(
     range_partition = range_partition or {}
     for name, df in tables.items():
         out = df
+        cached = None
         if name in range_partition:
-            out = out.repartitionByRange(F.col(range_partition[name]))
+            # Range partitioning samples its input in a separate job; caching
+            # the input keeps that job from computing the table twice.
+            cached = df.persist()
+            out = cached.repartitionByRange(F.col(range_partition[name]))
         if name in sort_within:
             out = out.sortWithinPartitions(*sort_within[name])
-        out.write.mode("errorifexists").parquet(f"{root}/{version}/{name}")
+        try:
+            out.write.mode("errorifexists").parquet(f"{root}/{version}/{name}")
+        finally:
+            if cached is not None:
+                cached.unpersist()
     row = [(version, sorted(tables), _dt.datetime.now(_dt.timezone.utc))]
     manifest = spark.createDataFrame(
         row, "version string, tables array<string>, committed_at timestamp"
