@@ -91,3 +91,14 @@ def sample_sizes(ratings: DataFrame, fraction: float, seed: int = 0) -> DataFram
         F.count(F.lit(1)).alias("users"),
         F.count(F.when(evaluation.user_sample("user_id", fraction, seed), 1)).alias("sampled"),
     )
+
+
+def approx_top_k_recommendations(
+    spark: SparkSession, tables_dir: str, k: int = 10, probe_fraction: float = 0.1
+) -> DataFrame:
+    """Each factor user's ``k`` best items found by probing item clusters
+    instead of scoring the whole catalogue; scores are exact."""
+    from feedrank.operators.approx import approx_top_k
+
+    users, items = _factors(spark, tables_dir)
+    return approx_top_k(users, items, k, probe_fraction=probe_fraction)
