@@ -38,11 +38,21 @@ def request_positions(requests: DataFrame, keep_empty: bool = False) -> DataFram
 
 
 def resolve_request_scores(
-    requests: DataFrame, stored: DataFrame, user_factors: DataFrame, item_factors: DataFrame
+    requests: DataFrame,
+    stored: DataFrame,
+    user_factors: DataFrame,
+    item_factors: DataFrame,
+    keep_empty: bool = False,
 ) -> DataFrame:
-    """Per position of every (de-duplicated) request: score and tier."""
-    positions = request_positions(dedupe_requests(requests))
-    return resolve_scores(positions, stored, user_factors, item_factors)
+    """Per position of every (de-duplicated) request: score and tier.
+
+    The user's vector is joined once per request, before the list is
+    exploded, so a shuffle for that join moves requests rather than list
+    positions; the vectors are dropped as soon as the dot product exists.
+    """
+    reqs = with_user_factors(dedupe_requests(requests), user_factors)
+    positions = request_positions(reqs, keep_empty=keep_empty)
+    return resolve_scores(positions, stored, None, item_factors)
 
 
 def _tier_rank(tier: Column) -> Column:
@@ -82,8 +92,7 @@ def rerank(
     (stored, computed, default), then ``item_id`` for stored items and the
     list position for the others. Empty lists stay empty.
     """
-    positions = request_positions(dedupe_requests(requests), keep_empty=True)
-    scored = resolve_scores(positions, stored, user_factors, item_factors)
+    scored = resolve_request_scores(requests, stored, user_factors, item_factors, keep_empty=True)
     return _ranked_lists(scored)
 
 
@@ -136,9 +145,8 @@ def rerank_impact(
 ) -> DataFrame:
     """Per UTC day: non-empty requests, those whose first result changes under
     re-ranking, and those among them from users the model knows."""
-    reqs = dedupe_requests(requests).filter(F.size("items") > 0)
-    positions = request_positions(reqs.select("request_id", "user_id", "items", "requested_at"))
-    scored = resolve_scores(positions, stored, user_factors, item_factors)
+    reqs = requests.filter(F.size("items") > 0).select("request_id", "user_id", "items", "requested_at")
+    scored = resolve_request_scores(reqs, stored, user_factors, item_factors)
     ranked = _ranked_lists(
         scored,
         [

@@ -81,16 +81,18 @@ def lookup_scores(pairs: DataFrame, stored: DataFrame) -> DataFrame:
 def resolve_scores(
     positions: DataFrame,
     stored: DataFrame,
-    user_factors: DataFrame,
+    user_factors: DataFrame | None,
     item_factors: DataFrame,
 ) -> DataFrame:
     """Add ``score`` and ``tier`` to rows with ``user_id`` and ``item_id``.
 
-    Vectors are joined first (user per row, item per row), the dot product
-    is computed, and the vectors are dropped before the stored-score join
-    shuffles the rows by pair.
+    Vectors are joined first, the dot product is computed, and the vectors
+    are dropped before the stored-score join shuffles the rows by pair.
+    Pass ``user_factors=None`` when the rows already carry the user's
+    vector as ``u_features`` (joined once per request, before exploding).
     """
-    with_vectors = with_item_factors(with_user_factors(positions, user_factors), item_factors)
+    with_users = positions if user_factors is None else with_user_factors(positions, user_factors)
+    with_vectors = with_item_factors(with_users, item_factors)
     computed = with_vectors.withColumn("_computed", pair_score()).drop(
         "u_features", "i_features", "u_known", "i_known"
     )
