@@ -131,8 +131,11 @@ def ingest_hour_start(key: Column | str = "key") -> Column:
     """Start of the ingest hour ``yyyymmddhh`` as a UTC timestamp, or null."""
     key = F.col(key) if isinstance(key, str) else key
     text = key.cast("string")
+    # The explicit +0000 offset keeps the result independent of the session
+    # time zone; impossible hours (24, month 13, ...) give null.
     return F.when(
-        text.rlike(r"\A[0-9]{10}\z"), F.try_to_timestamp(text, F.lit("yyyyMMddHH"))
+        text.rlike(r"\A[0-9]{10}\z"),
+        F.try_to_timestamp(F.concat(text, F.lit("+0000")), F.lit("yyyyMMddHHZ")),
     )
 
 

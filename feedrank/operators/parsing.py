@@ -8,10 +8,11 @@ can be quarantined instead of silently lost.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Raw rating export: user::item::rating, e.g. 6421::100227::4.5.
 RATING_LINE_PATTERN = r"(\d+)::(\d+)::(\d*.\d+)"
@@ -22,23 +23,39 @@ def _whole_line(pattern: str) -> str:
     return rf"\A(?:{pattern})\z"
 
 
+Fields = Sequence[tuple[str, str]] | T.StructType | str
+
+
+def field_list(fields: Fields) -> list[tuple[str, str]]:
+    """``(name, type)`` pairs from pairs, a ``StructType`` or a DDL string."""
+    if isinstance(fields, str):
+        fields = T.StructType.fromDDL(fields)
+    if isinstance(fields, T.StructType):
+        return [(f.name, f.dataType.simpleString()) for f in fields.fields]
+    return [(n, t) for n, t in fields]
+
+
 def parse_with_status(
     lines: DataFrame,
     pattern: str,
-    fields: Sequence[tuple[str, str]],
+    fields: Fields,
     value_col: str = "value",
+    converters: Mapping[str, Callable[[Column], Column]] | None = None,
 ) -> DataFrame:
     """Lines with their typed fields and a ``parsed`` flag.
 
-    Each field is capture group ``i + 1`` converted with ``try_cast``, so a
-    value that does not fit its type becomes null and the line fails.
+    Each field is capture group ``i + 1`` converted with ``try_cast``, or
+    with ``converters[name]`` (a ``Column -> Column`` function that returns
+    null for text it cannot convert), so a value that does not fit its type
+    becomes null and the line fails.
     """
     full = _whole_line(pattern)
     value = F.col(value_col)
-    typed = [
-        F.regexp_extract(value, full, i + 1).try_cast(t).alias(name)
-        for i, (name, t) in enumerate(fields)
-    ]
+    converters = converters or {}
+    typed = []
+    for i, (name, t) in enumerate(field_list(fields)):
+        group = F.regexp_extract(value, full, i + 1)
+        typed.append((converters[name](group) if name in converters else group.try_cast(t)).alias(name))
     ok = value.rlike(full)
     for c in typed:
         ok = ok & c.isNotNull()
@@ -48,17 +65,18 @@ def parse_with_status(
 def parse_lines(
     lines: DataFrame,
     pattern: str,
-    fields: Sequence[tuple[str, str]],
+    fields: Fields,
     value_col: str = "value",
     on_error: str = "drop",
+    converters: Mapping[str, Callable[[Column], Column]] | None = None,
 ) -> DataFrame:
     """Typed rows for the lines that parse; others are dropped.
 
     With ``on_error="fail"`` a line that matches somewhere but does not parse
     as a whole makes the job fail instead.
     """
-    parsed = parse_with_status(lines, pattern, fields, value_col)
-    names = [n for n, _ in fields]
+    parsed = parse_with_status(lines, pattern, fields, value_col, converters)
+    names = [n for n, _ in field_list(fields)]
     if on_error == "fail":
         bad = F.col(value_col).rlike(pattern) & ~F.col("parsed")
         parsed = parsed.withColumn(
@@ -74,7 +92,7 @@ def parse_lines(
 def unparsed_lines(
     lines: DataFrame,
     pattern: str,
-    fields: Sequence[tuple[str, str]],
+    fields: Fields,
     value_col: str = "value",
 ) -> DataFrame:
     """The lines that do not parse, with their exact text."""

@@ -108,3 +108,25 @@ def read_published(
     if version is None:
         raise FileNotFoundError(f"no committed version under {root}")
     return spark.read.parquet(f"{root}/{version}/{table}")
+
+
+def write_factors(spark: SparkSession, users: DataFrame, items: DataFrame, root: str) -> str:
+    """Publish user and item factor tables together as one new version."""
+    return publish_version(
+        spark,
+        {"user_factors": users, "item_factors": items},
+        root,
+        sort_within={"user_factors": ["user_id"], "item_factors": ["item_id"]},
+    )
+
+
+def write_scores(spark: SparkSession, scores: DataFrame, root: str) -> str:
+    """Publish a score table as one new version, range-partitioned and
+    sorted by user so per-user lookups read few row groups."""
+    return publish_version(
+        spark,
+        {"scores": scores},
+        root,
+        range_partition={"scores": "user_id"},
+        sort_within={"scores": ["user_id", "item_id"]},
+    )

@@ -309,3 +309,36 @@ def test_ideal_dcg_guards_empty_sets(spark):
     got = [r.v for r in df.select(evaluation.ideal_dcg(F.col("n"), 3).alias("v")).collect()]
     assert got[0] == 0.0 and got[1] == 1.0
     assert math.isclose(got[2], 1 + 1 / math.log2(3) + 0.5)
+
+
+def test_array_ndcg_agrees_with_the_relational_form(spark):
+    from feedrank.functions.metrics import ndcg_of_arrays
+
+    preds, truth = f5_frames(spark, extra_user=True)
+    recs = evaluation.top_k_items(preds, 3)
+    paired = evaluation.pair_with_truth(recs, truth, 10.0)
+    arrays = {r.user_id: r.v for r in paired.select("user_id", ndcg_of_arrays("recommended", "ground_truth", 3).alias("v")).collect()}
+    rows = {r.user_id: r.ndcg for r in evaluation.ndcg_per_user(recs, truth, 3, 10.0).collect()}
+    assert arrays.keys() == rows.keys()
+    assert all(abs(arrays[u] - rows[u]) < 1e-12 for u in rows)
+
+
+def test_parse_lines_with_schema_and_converter(spark):
+    from pyspark.sql import types as T
+
+    lines = spark.createDataFrame([("7|x",), ("8|y",), ("9|",)], "value string")
+    schema = T.StructType([T.StructField("n", T.IntegerType()), T.StructField("tag", T.StringType())])
+    upper = {"tag": lambda c: F.when(c != "", F.upper(c))}
+    got = parsing.parse_lines(lines, r"(\d+)\|(\w*)", schema, converters=upper).collect()
+    assert sorted(tuple(r) for r in got) == [(7, "X"), (8, "Y")]
+
+
+def test_ingest_hours_ignore_the_session_time_zone(spark):
+    df = spark.createDataFrame([(2026030200,), (2026030224,), (2026133100,)], "key int")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = [r.ms for r in df.select(F.unix_millis(ingest.ingest_hour_start("key")).alias("ms")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == [1772409600000, None, None]
