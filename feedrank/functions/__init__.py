@@ -2,7 +2,7 @@
 Spark expression, so it stays inside whole-stage code generation."""
 
 from feedrank.functions.ids import ID_PATTERN, has_visible_char, to_id
-from feedrank.functions.vectors import dot, dot_or_zero, is_usable, vector_length
+from feedrank.functions.vectors import dot, dot_or_zero, is_scorable, is_usable, vector_length
 
 __all__ = [
     "ID_PATTERN",
@@ -10,6 +10,7 @@ __all__ = [
     "to_id",
     "dot",
     "dot_or_zero",
+    "is_scorable",
     "is_usable",
     "vector_length",
 ]

@@ -27,14 +27,20 @@ def vector_length(v: Column | str) -> Column:
     return F.when(is_usable(v), F.size(v))
 
 
+def is_scorable(a: Column | str, b: Column | str) -> Column:
+    """Both vectors usable and of equal length: a cheap test to filter on
+    before computing any dot product."""
+    a, b = _col(a), _col(b)
+    return is_usable(a) & is_usable(b) & (F.size(a) == F.size(b))
+
+
 def dot(a: Column | str, b: Column | str) -> Column:
     """Sequential double dot product; null unless both sides are usable and of
     equal length. Elements are widened to double before multiplying."""
     a, b = _col(a), _col(b)
     products = F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double"))
     total = F.aggregate(products, F.lit(0.0), lambda acc, x: acc + x)
-    ok = is_usable(a) & is_usable(b) & (F.size(a) == F.size(b))
-    return F.when(ok, total)
+    return F.when(is_scorable(a, b), total)
 
 
 def dot_or_zero(a: Column | str, b: Column | str) -> Column:

@@ -106,7 +106,11 @@ def rerank_strict(requests: DataFrame, user_factors: DataFrame, item_factors: Da
     """
     reqs = with_user_factors(dedupe_requests(requests), user_factors)
     positions = with_item_factors(request_positions(reqs, keep_empty=True), item_factors)
-    score = dot_or_zero("u_features", "i_features")
+    # Score once per position; the aggregate below reads it several times.
+    positions = positions.withColumn("_score", dot_or_zero("u_features", "i_features")).drop(
+        "u_features", "i_features"
+    )
+    score = F.col("_score")
     has_item = F.col("position").isNotNull()
     entry = F.when(
         has_item,

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedrank.functions.vectors import dot_or_zero, is_usable
+from feedrank.functions.vectors import dot_or_zero, is_scorable, is_usable
 
 TIERS = ("stored", "computed", "default")
 
@@ -68,8 +68,8 @@ def score_pairs(
         ),
         item_factors,
     )
-    return joined.select("user_id", "item_id", pair_score().alias("score")).filter(
-        F.col("score").isNotNull()
+    return joined.filter(is_scorable("u_features", "i_features")).select(
+        "user_id", "item_id", pair_score().alias("score")
     )
 
 
@@ -152,10 +152,8 @@ def stale_scores(
     joined = with_item_factors(with_user_factors(stored, user_factors), item_factors)
     current = pair_score()
     return (
-        joined.select(
-            "user_id", "item_id", F.col("score").alias("stored"), current.alias("current")
-        )
-        .filter(F.col("current").isNotNull())
+        joined.filter(is_scorable("u_features", "i_features"))
+        .select("user_id", "item_id", F.col("score").alias("stored"), current.alias("current"))
         .withColumn("diff", F.col("stored") - F.col("current"))
         .filter(F.abs("diff") > F.lit(tolerance))
     )
