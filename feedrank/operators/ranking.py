@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedrank.functions.vectors import dot_or_zero
-from feedrank.operators.scoring import resolve_scores, with_item_factors, with_user_factors
+from feedrank.operators.scoring import flag_known_users, resolve_scores, with_item_factors, with_user_factors
 
 
 def utc_day(ts: Column | str) -> Column:
@@ -173,7 +173,5 @@ def rerank_impact(
 
 def request_user_summary(requests: DataFrame, user_factors: DataFrame) -> DataFrame:
     """Per requesting user: distinct requests and whether the model knows them."""
-    from feedrank.operators.scoring import flag_known_users
-
     per_user = requests.groupBy("user_id").agg(F.countDistinct("request_id").alias("requests"))
     return flag_known_users(per_user, user_factors).select("user_id", "is_known", "requests")

@@ -4,7 +4,6 @@ a brute-force ranking over every pair."""
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from feedrank.operators import topk
 from feedrank.plans import eval_jobs

@@ -1,4 +1,4 @@
-"""Streaming and incremental jobs: files land in rounds, jobs restart from
+"""Streaming and incremental jobs: files land in two waves, jobs restart from
 their checkpoints, and the end result equals the batch job's."""
 
 from __future__ import annotations
@@ -11,14 +11,14 @@ from feedrank.sources.tables import SCHEMAS
 from feedrank.streaming import jobs
 
 # Made-up log rows: visits of a few users, with a copy of one visit landing
-# in a later file and a rejected row in each round.
-ROUND_1 = [
+# in a later file and a rejected row in each wave.
+FIRST_WAVE = [
     (2026030200, "a", "10", None, None, "view", 1, "1"),
     (2026030200, "b", "10", None, None, "view", 1, "1"),
     (2026030201, "c", "shop-1", "11", None, "view", 1, "2"),
     (2026030201, "d", "10", None, None, "view", 1, "guest"),
 ]
-ROUND_2 = [
+SECOND_WAVE = [
     (2026030200, "a", "10", None, None, "view", 1, "1"),
     (2026030302, "e", "12", None, None, "view", 1, "2"),
     (2026030302, "f", " ", None, None, "view", 1, "3"),
@@ -35,12 +35,12 @@ def rows_of(df):
 
 def test_stream_ratings_restart_counts_each_visit_once(spark, tmp_path):
     tables, target = str(tmp_path / "tables"), str(tmp_path / "out")
-    land(spark, tables, "access_log", ROUND_1)
+    land(spark, tables, "access_log", FIRST_WAVE)
     first = rows_of(jobs.stream_implicit_ratings(spark, tables, target=target))
     assert first == [(1, 10, 2.0), (2, 11, 1.0)]
-    land(spark, tables, "access_log", ROUND_2)
+    land(spark, tables, "access_log", SECOND_WAVE)
     second = jobs.stream_implicit_ratings(spark, tables, target=target)
-    batch = ingest.ratings_from_log(spark.createDataFrame(ROUND_1 + ROUND_2, SCHEMAS["access_log"]))
+    batch = ingest.ratings_from_log(spark.createDataFrame(FIRST_WAVE + SECOND_WAVE, SCHEMAS["access_log"]))
     assert rows_of(second) == rows_of(batch) == [(1, 10, 2.0), (2, 11, 1.0), (2, 12, 1.0)]
     assert rows_of(jobs.stream_implicit_ratings(spark, tables, target=target)) == rows_of(batch)
     quarantined = spark.read.parquet(f"{target}/rejected_visits")
@@ -90,10 +90,10 @@ def test_stream_writebacks_never_let_a_late_row_win(spark, tmp_path):
 
 def test_daily_ratings_apply_days_once_and_replace_reruns(spark, tmp_path):
     tables, root = str(tmp_path / "tables"), str(tmp_path / "contributions")
-    land(spark, tables, "access_log", ROUND_1)
+    land(spark, tables, "access_log", FIRST_WAVE)
     incremental.daily_incremental_ratings(spark, tables, target=root)
     assert incremental.applied_days(spark, root) == {20260302}
-    land(spark, tables, "access_log", ROUND_2)
+    land(spark, tables, "access_log", SECOND_WAVE)
     out = incremental.daily_incremental_ratings(spark, tables, target=root)
     assert incremental.applied_days(spark, root) == {20260302, 20260303}
     log = spark.read.schema(SCHEMAS["access_log"]).parquet(f"{tables}/access_log.parquet")
