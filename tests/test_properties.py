@@ -126,3 +126,24 @@ def test_recommendations_from_a_model_have_no_repeats(spark):
 @pytest.mark.parametrize("population,expected", [(70, 0.97), (633, 0.79), (6039, 0.28), (10**7, 0.1)])
 def test_sample_fraction_follows_the_error_target(population, expected):
     assert eval_jobs.sample_fraction(population, 0.02) == pytest.approx(expected, abs=0.01)
+
+
+def test_train_and_publish_on_the_counting_log(spark, tmp_path):
+    from feedrank.plans import model_jobs
+    from feedrank.sources.tables import SCHEMAS
+    from feedrank.sources.versioned import read_published
+
+    # Made-up log: five visits of three users, one through a listing page.
+    rows = [("1", "2", None), ("1", "1", "2"), ("2", "1", None), ("2", "2", "1"), ("3", "4", None)]
+    log = spark.createDataFrame(
+        [(2026030200, f"t{i}", e, e2, None, "view", None, u) for i, (u, e, e2) in enumerate(rows)], SCHEMAS["access_log"]
+    )
+    tables, target = str(tmp_path / "tables"), str(tmp_path / "model")
+    log.write.parquet(f"{tables}/access_log.parquet")
+    published = model_jobs.train_and_publish_factors(spark, tables, target=target)
+    kinds = sorted((r.kind, r.id) for r in published.collect())
+    assert kinds == [("item", 1), ("item", 2), ("item", 4), ("user", 1), ("user", 2), ("user", 3)]
+    assert {len(r.features) for r in published.collect()} == {100}
+    scores = read_published(spark, target, "scores")
+    assert scores.count() == 9
+    assert read_published(spark, target, "rejected_visits").count() == 0
