@@ -74,8 +74,11 @@ def block_top_k(users: pd.DataFrame, items: pd.DataFrame, k: int, chunk: int = 5
             kth = approx.min(axis=1)
         scale = np.abs(approx).max(axis=1) + 1.0
         floor = kth - _BAND * scale
+        # Infinite factors make the band meaningless: re-score the whole row.
+        floor = np.where(np.isfinite(floor), floor, -np.inf)
+        keep = approx >= floor[:, None]
         for r in range(block.shape[0]):
-            cand = np.flatnonzero(approx[r] >= floor[r])
+            cand = np.flatnonzero(keep[r])
             exact = _exact(block[r], imat[cand])
             best = np.lexsort((item_ids[cand], -exact))[:take]
             out_u.append(np.full(len(best), user_ids[start + r], dtype=np.int64))
