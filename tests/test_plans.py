@@ -68,3 +68,10 @@ def test_results_do_not_depend_on_partitioning(spark, tables_small):
     base = sorted(map(tuple, ingest.ratings_from_log(log).collect()))
     shuffled = sorted(map(tuple, ingest.ratings_from_log(log.repartition(13)).collect()))
     assert base == shuffled
+
+
+def test_every_job_is_runnable_by_name():
+    from feedrank.jobs import available
+
+    jobs = available()
+    assert len(jobs) == 51 and all(callable(f) for f in jobs.values())
