@@ -147,3 +147,19 @@ def test_train_and_publish_on_the_counting_log(spark, tmp_path):
     scores = read_published(spark, target, "scores")
     assert scores.count() == 9
     assert read_published(spark, target, "rejected_visits").count() == 0
+
+
+def test_model_jobs_keep_their_laws(spark, tables_small):
+    from feedrank.plans import model_jobs
+
+    ratings = log_jobs.implicit_ratings(spark, tables_small)
+    users = {r.user_id for r in ratings.select("user_id").distinct().collect()}
+    items = {r.item_id for r in ratings.select("item_id").distinct().collect()}
+    preds = model_jobs.predict_request_scores_from_model(spark, tables_small).collect()
+    assert preds
+    for r in preds:
+        assert math.isnan(r.prediction) == (r.user_id not in users or r.item_id not in items)
+    recs = model_jobs.recommend_top_k_from_model(spark, tables_small)
+    per_user = recs.groupBy("user_id").agg(F.count("*").alias("n"), F.countDistinct("item_id").alias("d")).collect()
+    assert {r.user_id for r in per_user} == users
+    assert all(r.n == r.d == min(10, len(items)) for r in per_user)
