@@ -47,9 +47,9 @@ def apply_days(log: DataFrame, root: str, days: list[int]) -> None:
     """Write the contributions of ``days``, replacing any earlier run of them."""
     if not days:
         return
+    # No repartition by day: one busy day must not land in a single task.
     (
         day_contributions(log, days)
-        .repartition("day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
