@@ -67,13 +67,16 @@ def block_pairs(users: pd.DataFrame, items: pd.DataFrame, max_cells: int = 2_000
 def score_all_pairs(
     users: DataFrame,
     items: DataFrame,
-    users_per_block: int = 4_096,
-    items_per_block: int = 4_096,
+    users_per_block: int = 1_024,
+    items_per_block: int = 2_048,
 ) -> DataFrame:
     """Every scorable ``(user_id, item_id)`` pair with its dot product.
 
     Block counts come from the sizes of both sides (one counting job), so a
-    task holds at most ``users_per_block x items_per_block`` pairs at once.
+    group emits at most ``users_per_block x items_per_block`` rows (about two
+    million by default, some 50 MB in pandas). Each user row is copied once
+    per item block and each item row once per user block, about 0.15% of
+    the output size with the defaults.
     """
     length = F.size("features")
     u = users.filter(is_usable("features")).select(

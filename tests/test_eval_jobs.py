@@ -66,3 +66,17 @@ def test_zero_score_fillers_follow_item_order(spark):
     recs = recommend_from_factors(ratings, users, items, 3).orderBy("user_id", "position").collect()
     assert [(r.user_id, r.item_id) for r in recs] == [(1, 10), (1, 20), (1, 30), (2, 40), (2, 10), (2, 20)]
     assert recs[3].score == 2.0 and recs[4].score == 0.0
+
+
+def test_block_products_equal_sequential_sums_exactly(spark, tables_small):
+    from feedrank.operators.products import score_all_pairs
+    from feedrank.operators.scoring import dot_score
+
+    users = T.read_user_factors(spark, tables_small)
+    items = T.read_item_factors(spark, tables_small)
+    got = score_all_pairs(users, items, users_per_block=5, items_per_block=3)
+    pairs = users.withColumnRenamed("features", "a").crossJoin(items.withColumnRenamed("features", "b"))
+    want = dot_score(pairs, "a", "b").filter("score IS NOT NULL").select("user_id", "item_id", "score")
+    a = sorted(tuple(r) for r in got.collect())
+    b = sorted(tuple(r) for r in want.collect())
+    assert a == b
