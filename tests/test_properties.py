@@ -163,3 +163,22 @@ def test_model_jobs_keep_their_laws(spark, tables_small):
     per_user = recs.groupBy("user_id").agg(F.count("*").alias("n"), F.countDistinct("item_id").alias("d")).collect()
     assert {r.user_id for r in per_user} == users
     assert all(r.n == r.d == min(10, len(items)) for r in per_user)
+
+
+def test_cross_validation_takes_any_estimator_and_metric(spark, tmp_path):
+    ratings = planted_ratings(spark)
+    grid = [{"param_id": 0, "max_iter": 1, "rank": 2, "alpha": 1.0, "reg_param": 0.1},
+            {"param_id": 1, "max_iter": 1, "rank": 3, "alpha": 1.0, "reg_param": 0.1}]
+    settings = tuning.EvaluatorSettings(num_folds=2, larger_is_better=False)
+
+    def fit(train, params, settings, n_ratings=None):
+        return params["rank"]
+
+    def metric(model, train, validation, settings):
+        return float(model) + validation.count() * 0.0
+
+    metrics = tuning.cross_validate(spark, ratings, grid, str(tmp_path / "cv"), settings, 2, fit=fit, metric=metric)
+    assert sorted((r.fold, r.param_id, r.ndcg) for r in metrics.collect()) == [
+        (0, 0, 2.0), (0, 1, 3.0), (1, 0, 2.0), (1, 1, 3.0)
+    ]
+    assert tuning.best_params(tuning.mean_fold_metrics(metrics), settings.larger_is_better).first()["param_id"] == 0
