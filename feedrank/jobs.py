@@ -24,7 +24,7 @@ _NAMES = (
     "stale_score_audit", "orphan_stored_scores", "writeback_conflicts", "merge_score_writebacks",
     "rerank_write_back",
     "top_k_items_from_factors", "approx_top_k_recommendations", "ndcg_given_factors", "ndcg_per_user",
-    "recommendations_with_truth", "fold_ndcg_given_factors", "sampled_ndcg_estimate",
+    "recommendations_with_truth", "fold_ndcg_given_factors", "sampled_ndcg_estimate", "model_coverage",
     "train_als_implicit", "train_and_publish_factors", "predict_request_scores_from_model",
     "recommend_top_k_from_model", "tune_als_by_ndcg", "save_and_reload_tuned_model", "refit_best_and_publish",
     "daily_incremental_ratings",

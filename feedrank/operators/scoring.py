@@ -174,3 +174,28 @@ def orphan_scores(stored: DataFrame, user_factors: DataFrame, item_factors: Data
     return joined.select("user_id", "item_id", "score", missing.alias("missing")).filter(
         F.col("missing").isNotNull()
     )
+
+
+def model_coverage(ratings: DataFrame, user_factors: DataFrame, item_factors: DataFrame, expected: int = 100) -> DataFrame:
+    """How much of the rated catalogue the published factors cover, per kind
+    (``user``, ``item``): rated ids, ids with a factor row, with a usable
+    vector, with a vector of the production length, and ids with no row."""
+
+    def side(ids: DataFrame, factors: DataFrame, id_col: str, kind: str) -> DataFrame:
+        f = factors.select(
+            F.col(id_col).cast("bigint").alias("id"),
+            F.lit(True).alias("_row"),
+            is_usable("features").alias("_usable"),
+            F.coalesce(F.size("features") == F.lit(expected), F.lit(False)).alias("_full"),
+        )
+        joined = ids.select(F.col(id_col).cast("bigint").alias("id")).distinct().join(f, "id", "left")
+        return joined.agg(
+            F.lit(kind).alias("kind"),
+            F.count(F.lit(1)).alias("rated"),
+            F.count(F.when(F.col("_row"), 1)).alias("with_factors"),
+            F.count(F.when(F.col("_usable"), 1)).alias("usable"),
+            F.count(F.when(F.col("_full"), 1)).alias("production_length"),
+            F.count(F.when(F.col("_row").isNull(), 1)).alias("missing"),
+        )
+
+    return side(ratings, user_factors, "user_id", "user").unionByName(side(ratings, item_factors, "item_id", "item"))

@@ -142,3 +142,13 @@ def approx_top_k_recommendations(
 
     users, items = _factors(spark, tables_dir)
     return approx_top_k(users, items, k, probe_fraction=probe_fraction)
+
+
+def model_coverage(spark: SparkSession, tables_dir: str, expected: int = 100) -> DataFrame:
+    """Cold-start health: per kind, rated ids and how many the published
+    factors cover with a row, a usable vector and the production length."""
+    from feedrank.operators.scoring import model_coverage as coverage
+
+    ratings = ingest.ratings_from_log(T.read_access_log(spark, tables_dir))
+    users, items = _factors(spark, tables_dir)
+    return coverage(ratings, users, items, expected)

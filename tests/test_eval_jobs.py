@@ -17,6 +17,7 @@ CASES = [
     ("ndcg_given_factors", eval_jobs.ndcg_given_factors),
     ("fold_ndcg_given_factors", eval_jobs.fold_ndcg_given_factors),
     ("recommendations_with_truth", eval_jobs.recommendations_with_truth),
+    ("model_coverage", eval_jobs.model_coverage),
 ]
 
 
