@@ -74,4 +74,4 @@ def test_every_job_is_runnable_by_name():
     from feedrank.jobs import available
 
     jobs = available()
-    assert len(jobs) == 52 and all(callable(f) for f in jobs.values())
+    assert len(jobs) == 53 and all(callable(f) for f in jobs.values())

@@ -182,3 +182,13 @@ def test_cross_validation_takes_any_estimator_and_metric(spark, tmp_path):
         (0, 0, 2.0), (0, 1, 3.0), (1, 0, 2.0), (1, 1, 3.0)
     ]
     assert tuning.best_params(tuning.mean_fold_metrics(metrics), settings.larger_is_better).first()["param_id"] == 0
+
+
+def test_tuning_summary_marks_the_winner(spark):
+    metrics = spark.createDataFrame([(0, 1, 0.2), (1, 1, 0.4), (0, 2, 0.5), (1, 2, 0.1)], "fold int, param_id bigint, ndcg double")
+    grid = spark.createDataFrame(
+        [(1, 20, 10, 1.0, 0.1), (2, 20, 20, 0.5, 10.0)], "param_id bigint, max_iter int, rank int, alpha double, reg_param double"
+    )
+    rows = {r.param_id: r for r in tuning.tuning_summary(metrics, grid, 1).collect()}
+    assert rows[1].is_best and not rows[2].is_best
+    assert rows[1].mean_ndcg == pytest.approx(0.3) and rows[2].min_ndcg == 0.1 and rows[2].max_ndcg == 0.5
