@@ -59,6 +59,7 @@ def test_stream_rating_lines_process_each_file_once(spark, tmp_path):
 
 def test_stream_requests_emit_each_request_once(spark, tmp_path):
     tables, target = str(tmp_path / "tables"), str(tmp_path / "out")
+    # Made-up requests, scores and factors; request 1 is redelivered later.
     at = dt.datetime(2026, 3, 2, 10, 0)
     req = [(1, 1, [10, 11], at), (2, 1, [11], at)]
     land(spark, tables, "rank_requests", req)
@@ -75,6 +76,7 @@ def test_stream_requests_emit_each_request_once(spark, tmp_path):
 
 def test_stream_writebacks_never_let_a_late_row_win(spark, tmp_path):
     tables, target = str(tmp_path / "tables"), str(tmp_path / "out")
+    # Made-up writes; the second file holds a late write older than the first.
     t1, t2 = dt.datetime(2026, 3, 2, 10, 0), dt.datetime(2026, 3, 2, 11, 0)
     land(spark, tables, "stored_scores", [(1, 1, 0.5), (1, 2, 0.7)])
     land(spark, tables, "score_writebacks", [(1, 1, 3.0, t2)])

@@ -6,6 +6,7 @@ from feedrank.sources import versioned
 
 
 def test_newest_committed_version_wins(spark, tmp_path):
+    # Made-up score tables of two publishes.
     root = str(tmp_path / "published")
     first = spark.createDataFrame([(1, 1, 1.0)], "user_id bigint, item_id bigint, score double")
     second = spark.createDataFrame([(2, 2, 2.0), (3, 3, 3.0)], "user_id bigint, item_id bigint, score double")
