@@ -14,7 +14,7 @@ RATINGS_SCHEMA = "user_id int, item_id int, rating double"
 SCORES_SCHEMA = "user_id bigint, item_id bigint, score double"
 
 
-def _default_target(spark: SparkSession, job: str, tables_dir: str) -> str:
+def _default_target(spark: SparkSession, job: str) -> str:
     """A fresh deployment folder under the shared checkpoint folder. Pass the
     same ``target`` again to resume a deployment after a stop."""
     return f"{run_folder(spark, job)}/{new_version_id()}"
@@ -48,11 +48,12 @@ def stream_implicit_ratings(
     ``(key, time)``, so a copy arriving in a later batch still counts once;
     per-pair counts live in streaming state and each micro-batch upserts
     the changed pairs' absolute counts into the published ratings table.
-    Rejected rows go to a quarantine folder in the same micro-batch. With
+    Rejected rows go to a quarantine folder through a second query on the
+    same source, with its own checkpoint. With
     ``dedupe_delay`` (e.g. ``"7 days"``) the de-duplication state is bounded
     by a watermark on the ingest hour, for logs that arrive roughly in order.
     """
-    target = target or _default_target(spark, "stream_implicit_ratings", tables_dir)
+    target = target or _default_target(spark, "stream_implicit_ratings")
     log = stream_table(spark, tables_dir, "access_log")
     classified = ingest.classify_log(log)
 
@@ -93,7 +94,7 @@ def stream_parse_rating_lines(
 ) -> DataFrame:
     """Parse rating lines from files as they land; unparsed lines go to a
     quarantine folder. Every file is processed once across restarts."""
-    target = target or _default_target(spark, "stream_parse_rating_lines", tables_dir)
+    target = target or _default_target(spark, "stream_parse_rating_lines")
     lines = stream_table(spark, tables_dir, "log_lines")
     status = parsing.parse_with_status(lines, parsing.RATING_LINE_PATTERN, parsing.RATING_LINE_FIELDS)
 
@@ -126,7 +127,7 @@ def stream_rank_requests(
     ``request_id`` before each micro-batch is re-ranked with the batch
     operator. ``dedupe_delay`` bounds that state with a watermark on
     ``requested_at``."""
-    target = target or _default_target(spark, "stream_rank_requests", tables_dir)
+    target = target or _default_target(spark, "stream_rank_requests")
     requests = stream_table(spark, tables_dir, "rank_requests")
     if dedupe_delay:
         fresh = requests.withWatermark("requested_at", dedupe_delay).dropDuplicatesWithinWatermark(["request_id"])
@@ -153,7 +154,7 @@ def stream_score_writebacks(
     is kept in streaming state, so a late row never replaces a newer write;
     each micro-batch upserts the changed pairs into the published table,
     which starts from the stored scores."""
-    target = target or _default_target(spark, "stream_score_writebacks", tables_dir)
+    target = target or _default_target(spark, "stream_score_writebacks")
     writes = stream_table(spark, tables_dir, "score_writebacks")
     newest = writes.groupBy("user_id", "item_id").agg(F.max(F.struct("written_at", "score")).alias("_w"))
     initial = T.read_stored_scores(spark, tables_dir).select("user_id", "item_id", "score")
