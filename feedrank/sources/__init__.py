@@ -9,6 +9,7 @@ from feedrank.sources.tables import (
     read_score_writebacks,
     read_stored_scores,
     read_table,
+    read_text_lines,
     read_tuning_grid,
     read_user_factors,
     table_path,
@@ -29,6 +30,7 @@ __all__ = [
     "read_score_writebacks",
     "read_stored_scores",
     "read_table",
+    "read_text_lines",
     "read_tuning_grid",
     "read_user_factors",
     "table_path",

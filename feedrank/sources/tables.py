@@ -69,3 +69,13 @@ def read_rank_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_tuning_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "als_grid")
+
+
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Raw text files as one ``value`` row per line.
+
+    Lines are split on ``\\n`` only, so a trailing carriage return stays in
+    the text (and makes a whole-line pattern fail) instead of being
+    silently dropped by the default line reader.
+    """
+    return spark.read.option("lineSep", "\n").text(path)

@@ -348,3 +348,13 @@ def test_ingest_hours_ignore_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert got == [1772409600000, None, None]
+
+
+def test_rating_lines_from_text_files_keep_carriage_returns(spark, tmp_path):
+    from feedrank.sources.tables import read_text_lines
+
+    # Made-up export: one good line, one with a Windows line ending, a header.
+    (tmp_path / "export.txt").write_bytes(b"user::item::rating\n1::2::2.5\n3::4::1.5\r\n")
+    lines = read_text_lines(spark, str(tmp_path / "export.txt"))
+    assert sorted(tuple(r) for r in parsing.parse_rating_lines(lines).collect()) == [(1, 2, 2.5)]
+    assert {r.value for r in parsing.rejected_rating_lines(lines).collect()} == {"user::item::rating", "3::4::1.5\r"}
