@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedrank.sources.tables import SCHEMAS
@@ -51,3 +52,71 @@ def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     """Write one micro-batch's rows to its own folder. A replayed batch
     rewrites the same folder, so output is written once per batch."""
     df.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+
+
+def _read_changes(spark: SparkSession, folder: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(folder)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc) or "does not exist" in str(exc):
+            return None
+        raise
+
+
+def current_table(
+    spark: SparkSession,
+    root: str,
+    key: list[str],
+    values: list[str],
+    initial: DataFrame | None,
+    schema: str,
+) -> DataFrame:
+    """The keyed table kept by a streaming upsert under ``root``.
+
+    It is the newest compacted version (or ``initial``) with every later
+    micro-batch's changes applied, the latest batch winning per key. Changes
+    are absolute values, so replaying a batch changes nothing.
+    """
+    from feedrank.sources.versioned import latest_version, read_published
+
+    compacted = f"{root}/compacted"
+    version = latest_version(spark, compacted)
+    if version is not None:
+        base = read_published(spark, compacted, "table", version)
+        through = read_published(spark, compacted, "meta", version).first()["through_batch"]
+    else:
+        base = initial if initial is not None else spark.createDataFrame([], schema)
+        through = -1
+    changes = _read_changes(spark, f"{root}/changes")
+    if changes is None:
+        return base.select(*key, *values)
+    latest = (
+        changes.filter(F.col("batch_id") > F.lit(through))
+        .groupBy(*key)
+        .agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
+        .select(*key, *[F.col(f"_v.{v}").alias(v) for v in values])
+    )
+    return base.select(*key, *values).join(latest.select(*key), key, "left_anti").unionByName(latest)
+
+
+def apply_changes(
+    spark: SparkSession,
+    root: str,
+    batch: DataFrame,
+    batch_id: int,
+    key: list[str],
+    values: list[str],
+    initial: DataFrame | None,
+    schema: str,
+    compact_every: int,
+) -> None:
+    """Record one micro-batch's changed keys; every ``compact_every`` batches
+    fold everything so far into a new compacted version. A micro-batch
+    costs work in proportion to its changes, not to the table."""
+    from feedrank.sources.versioned import publish_version
+
+    write_batch(batch.select(*key, *values), f"{root}/changes", batch_id)
+    if compact_every > 0 and (batch_id + 1) % compact_every == 0:
+        table = current_table(spark, root, key, values, initial, schema)
+        meta = spark.createDataFrame([(batch_id,)], "through_batch long")
+        publish_version(spark, {"table": table, "meta": meta}, f"{root}/compacted", sort_within={"table": key})

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from feedrank.operators import ingest, parsing, ranking
 from feedrank.sources import tables as T
-from feedrank.sources.versioned import latest_version, new_version_id, publish_version, read_published, run_folder
-from feedrank.streaming.common import run_to_end, start, stream_table, write_batch
+from feedrank.sources.versioned import new_version_id, run_folder
+from feedrank.streaming.common import apply_changes, current_table, run_to_end, start, stream_table, write_batch
 
+KEY = ["user_id", "item_id"]
 RATINGS_SCHEMA = "user_id int, item_id int, rating double"
 SCORES_SCHEMA = "user_id bigint, item_id bigint, score double"
 
@@ -20,34 +21,22 @@ def _default_target(spark: SparkSession, job: str) -> str:
     return f"{run_folder(spark, job)}/{new_version_id()}"
 
 
-def _upsert_version(spark: SparkSession, root: str, updates: DataFrame, initial: DataFrame | None, schema: str) -> None:
-    """Publish ``previous`` with ``updates`` (absolute values per key) applied
-    as a new version. Applying the same updates twice gives the same table."""
-    version = latest_version(spark, root)
-    if version is not None:
-        previous = read_published(spark, root, "table", version)
-    elif initial is not None:
-        previous = initial
-    else:
-        previous = spark.createDataFrame([], schema)
-    key = ["user_id", "item_id"]
-    merged = previous.join(updates.select(*key), key, "left_anti").unionByName(updates)
-    publish_version(spark, {"table": merged}, root, sort_within={"table": key})
-
-
 def stream_implicit_ratings(
     spark: SparkSession,
     tables_dir: str,
     target: str | None = None,
     dedupe_delay: str | None = None,
     trigger: dict | None = None,
+    compact_every: int = 10,
 ) -> DataFrame:
     """Keep the ratings table current as log rows arrive.
 
     Copies of a visit are dropped by a stateful de-duplication on
     ``(key, time)``, so a copy arriving in a later batch still counts once;
-    per-pair counts live in streaming state and each micro-batch upserts
-    the changed pairs' absolute counts into the published ratings table.
+    per-pair counts live in streaming state and each micro-batch records
+    the changed pairs' absolute counts; every ``compact_every`` batches they
+    are folded into a new complete version of the ratings table (see
+    :func:`feedrank.streaming.common.current_table`).
     Rejected rows go to a quarantine folder through a second query on the
     same source, with its own checkpoint. With
     ``dedupe_delay`` (e.g. ``"7 days"``) the de-duplication state is bounded
@@ -69,7 +58,9 @@ def stream_implicit_ratings(
     counts = counting.groupBy("user_id", "item_id").agg(F.count(F.lit(1)).cast("double").alias("rating"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        _upsert_version(spark, f"{target}/ratings", batch, None, RATINGS_SCHEMA)
+        apply_changes(
+            spark, f"{target}/ratings", batch, batch_id, KEY, ["rating"], None, RATINGS_SCHEMA, compact_every
+        )
 
     rejected = classified.filter(F.col("reason").isNotNull()).select(
         "key", "time", "user", "entity", "entity_2", "reason"
@@ -84,9 +75,7 @@ def stream_implicit_ratings(
             start(rejected, f"{target}/_checkpoints/rejected", quarantine, "append", trigger),
         ]
     )
-    if latest_version(spark, f"{target}/ratings") is None:
-        return spark.createDataFrame([], RATINGS_SCHEMA)
-    return read_published(spark, f"{target}/ratings", "table")
+    return current_table(spark, f"{target}/ratings", KEY, ["rating"], None, RATINGS_SCHEMA)
 
 
 def stream_parse_rating_lines(
@@ -146,14 +135,19 @@ def stream_rank_requests(
 
 
 def stream_score_writebacks(
-    spark: SparkSession, tables_dir: str, target: str | None = None, trigger: dict | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    target: str | None = None,
+    trigger: dict | None = None,
+    compact_every: int = 10,
 ) -> DataFrame:
     """Apply score write-backs to the stored score table as they arrive.
 
     The newest write per pair (latest ``written_at``, then greatest score)
     is kept in streaming state, so a late row never replaces a newer write;
-    each micro-batch upserts the changed pairs into the published table,
-    which starts from the stored scores."""
+    each micro-batch records the changed pairs, and every ``compact_every``
+    batches they are folded into a new complete version of the table, which
+    starts from the stored scores."""
     target = target or _default_target(spark, "stream_score_writebacks")
     writes = stream_table(spark, tables_dir, "score_writebacks")
     newest = writes.groupBy("user_id", "item_id").agg(F.max(F.struct("written_at", "score")).alias("_w"))
@@ -161,9 +155,7 @@ def stream_score_writebacks(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         updates = batch.select("user_id", "item_id", F.col("_w.score").alias("score"))
-        _upsert_version(spark, f"{target}/scores", updates, initial, SCORES_SCHEMA)
+        apply_changes(spark, f"{target}/scores", updates, batch_id, KEY, ["score"], initial, SCORES_SCHEMA, compact_every)
 
     run_to_end([start(newest, f"{target}/_checkpoints/writebacks", publish, "update", trigger)])
-    if latest_version(spark, f"{target}/scores") is None:
-        return initial
-    return read_published(spark, f"{target}/scores", "table")
+    return current_table(spark, f"{target}/scores", KEY, ["score"], initial, SCORES_SCHEMA)

@@ -112,3 +112,30 @@ def test_rerank_is_a_permutation_of_each_list(spark, tables_medium):
     pairs = reqs.join(ranked, ["request_id", "user_id"]).collect()
     assert len(pairs) == reqs.count()
     assert all(sorted(r.items) == sorted(r.ranked_items) for r in pairs)
+
+
+def test_stream_ratings_compaction_gives_the_same_table(spark, tmp_path):
+    from feedrank.sources.versioned import latest_version, read_published
+
+    tables, target = str(tmp_path / "tables"), str(tmp_path / "out")
+    land(spark, tables, "access_log", FIRST_WAVE)
+    jobs.stream_implicit_ratings(spark, tables, target=target, compact_every=1)
+    land(spark, tables, "access_log", SECOND_WAVE)
+    out = jobs.stream_implicit_ratings(spark, tables, target=target, compact_every=1)
+    batch = ingest.ratings_from_log(spark.createDataFrame(FIRST_WAVE + SECOND_WAVE, SCHEMAS["access_log"]))
+    assert rows_of(out) == rows_of(batch)
+    compacted = f"{target}/ratings/compacted"
+    assert read_published(spark, compacted, "meta", latest_version(spark, compacted)).first()["through_batch"] == 1
+    assert rows_of(read_published(spark, compacted, "table")) == rows_of(batch)
+
+
+def test_stream_writebacks_compaction_keeps_stored_scores(spark, tmp_path):
+    tables, target = str(tmp_path / "tables"), str(tmp_path / "out")
+    t1, t2 = dt.datetime(2026, 3, 2, 10, 0), dt.datetime(2026, 3, 2, 11, 0)
+    # Made-up stored scores and writes landing in two files.
+    land(spark, tables, "stored_scores", [(1, 1, 0.5), (1, 2, 0.7)])
+    land(spark, tables, "score_writebacks", [(1, 1, 3.0, t2)])
+    jobs.stream_score_writebacks(spark, tables, target=target, compact_every=1)
+    land(spark, tables, "score_writebacks", [(1, 1, 9.0, t1), (1, 3, 4.0, t1)])
+    out = rows_of(jobs.stream_score_writebacks(spark, tables, target=target, compact_every=1))
+    assert out == [(1, 1, 3.0), (1, 2, 0.7), (1, 3, 4.0)]
