@@ -46,13 +46,18 @@ def resolve_request_scores(
 ) -> DataFrame:
     """Per position of every (de-duplicated) request: score and tier.
 
-    The user's vector is joined once per request, before the list is
-    exploded, so a shuffle for that join moves requests rather than list
-    positions; the vectors are dropped as soon as the dot product exists.
+    Lists repeat items and users repeat searches, so scores are resolved
+    once per distinct ``(user_id, item_id)`` pair (a few times fewer rows
+    than positions) and joined back to the positions as narrow rows; only
+    the distinct pairs ever travel with a factor vector.
     """
-    reqs = with_user_factors(dedupe_requests(requests), user_factors)
-    positions = request_positions(reqs, keep_empty=keep_empty)
-    return resolve_scores(positions, stored, None, item_factors)
+    positions = request_positions(dedupe_requests(requests), keep_empty=keep_empty)
+    pairs = positions.filter(F.col("item_id").isNotNull()).select("user_id", "item_id").distinct()
+    resolved = resolve_scores(pairs, stored, user_factors, item_factors)
+    joined = positions.join(resolved, ["user_id", "item_id"], "left")
+    return joined.withColumn("score", F.coalesce("score", F.lit(0.0))).withColumn(
+        "tier", F.coalesce("tier", F.lit("default"))
+    )
 
 
 def _tier_rank(tier: Column) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import re
 from contextlib import redirect_stdout
 
 from feedrank.operators import evaluation, ingest
@@ -23,9 +24,19 @@ def test_rerank_has_no_python_and_no_product(spark, tables_small):
         assert node not in text, node
 
 
-def test_rerank_regroups_without_a_second_shuffle_when_lookups_broadcast(spark, tables_small):
+def test_rerank_resolves_scores_once_per_distinct_pair(spark, tables_small):
     text = plan_text(score_jobs.rerank_search_results(spark, tables_small), "simple")
-    assert text.count("Exchange hashpartitioning") == 1
+    lines = text.splitlines()
+    pair_agg = next(i for i, line in enumerate(lines) if "HashAggregate(keys=[user_id" in line and "item_id" in line)
+    user_join = next(i for i, line in enumerate(lines) if "BroadcastHashJoin [user_id" in line and "LeftOuter" in line)
+    # The user-factor lookup sits above (is printed before) the distinct pairs.
+    assert user_join < pair_agg
+    # With broadcast lookups no shuffle carries a factor vector.
+    formatted = plan_text(score_jobs.rerank_search_results(spark, tables_small)).splitlines()
+    exchange_inputs = [
+        formatted[i + 1] for i, line in enumerate(formatted[:-1]) if re.match(r"\(\d+\) Exchange\b", line)
+    ]
+    assert exchange_inputs and not any("features" in line for line in exchange_inputs)
 
 
 def test_ratings_scan_prunes_columns_and_pushes_null_tests(spark, tables_small):
