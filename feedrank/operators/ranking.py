@@ -109,12 +109,15 @@ def rerank_strict(requests: DataFrame, user_factors: DataFrame, item_factors: Da
     with that user, else ``ok``. Only ``ok`` rows carry ``ranked_items``,
     ordered by double score descending with ties in list order.
     """
-    reqs = with_user_factors(dedupe_requests(requests), user_factors)
-    positions = with_item_factors(request_positions(reqs, keep_empty=True), item_factors)
-    # Score once per position; the aggregate below reads it several times.
-    positions = positions.withColumn("_score", dot_or_zero("u_features", "i_features")).drop(
-        "u_features", "i_features"
+    positions = request_positions(dedupe_requests(requests), keep_empty=True)
+    # Score each distinct (user, item) pair once, then join the narrow scores
+    # back; the user's presence comes from a marker join without vectors.
+    pairs = positions.filter(F.col("item_id").isNotNull()).select("user_id", "item_id").distinct()
+    scored_pairs = with_item_factors(with_user_factors(pairs, user_factors), item_factors).select(
+        "user_id", "item_id", dot_or_zero("u_features", "i_features").alias("_score")
     )
+    known = user_factors.select("user_id", F.lit(True).alias("u_known"))
+    positions = positions.join(scored_pairs, ["user_id", "item_id"], "left").join(known, "user_id", "left")
     score = F.col("_score")
     has_item = F.col("position").isNotNull()
     entry = F.when(
