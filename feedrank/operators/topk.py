@@ -203,7 +203,7 @@ def top_k_candidates(
 
 
 def top_k_brute_force(users: DataFrame, items: DataFrame, k: int) -> DataFrame:
-    """Reference top-k that scores every scorable pair in SQL expressions and
+    """Brute-force top-k that scores every scorable pair in SQL expressions and
     ranks with a window; used to check :func:`top_k_scorable` on small data."""
     from feedrank.functions.vectors import dot_or_zero
 
