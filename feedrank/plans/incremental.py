@@ -36,9 +36,18 @@ def applied_days(spark: SparkSession, root: str) -> set[int]:
     return {int(r["day"]) for r in days}
 
 
+def day_filter(days: list[int], key: str = "key"):
+    """Rows of ``days`` as ranges of the hour key, which Parquet can push
+    down to skip row groups (a function of the key could not be pushed)."""
+    cond = F.lit(False)
+    for day in sorted(set(days)):
+        cond = cond | F.col(key).between(day * 100, day * 100 + 99)
+    return cond
+
+
 def day_contributions(log: DataFrame, days: list[int] | None = None) -> DataFrame:
     """Counting visits per (day, user, item) for ``days`` (all when None)."""
-    rows = log if days is None else log.filter(ingest_day().isin(days))
+    rows = log if days is None else log.filter(day_filter(days))
     visits = ingest.resolve_interactions(rows, extra=[ingest_day().alias("day")])
     return visits.groupBy("day", "user_id", "item_id").agg(F.count(F.lit(1)).alias("visits"))
 
@@ -80,15 +89,21 @@ def daily_incremental_ratings(
     tables_dir: str,
     target: str | None = None,
     days_per_job: int = 31,
+    days: list[int] | None = None,
 ) -> DataFrame:
     """Apply every ingest day not yet applied, oldest first, then return the
     ratings table. Days are applied in jobs of up to ``days_per_job`` days.
     Pass the same ``target`` again to resume at the first unapplied day
     after a stop, or to apply newly landed days; without one, a fresh
-    contributions folder is started under the shared checkpoint folder."""
+    contributions folder is started under the shared checkpoint folder.
+
+    A scheduler that knows which days landed passes ``days`` (``yyyymmdd``)
+    and skips scanning the log's keys to find them; those days are applied
+    (or re-applied, replacing their earlier contribution).
+    """
     root = target or f"{run_folder(spark, 'daily_ratings')}/{new_version_id()}/contributions"
     log = T.read_access_log(spark, tables_dir)
-    todo = pending_days(spark, log, root)
+    todo = sorted(set(days)) if days is not None else pending_days(spark, log, root)
     for start in range(0, len(todo), days_per_job):
         apply_days(log, root, todo[start : start + days_per_job])
     return ratings_from_contributions(spark, root)

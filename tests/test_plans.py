@@ -86,3 +86,12 @@ def test_every_job_is_runnable_by_name():
 
     jobs = available()
     assert len(jobs) == 53 and all(callable(f) for f in jobs.values())
+
+
+def test_daily_contributions_push_day_ranges_into_the_scan(spark, tables_small):
+    from feedrank.plans import incremental
+
+    log = T.read_access_log(spark, tables_small)
+    text = plan_text(incremental.day_contributions(log, [20260302, 20260303]))
+    pushed = next(line for line in text.splitlines() if "PushedFilters" in line)
+    assert "GreaterThanOrEqual(key,2026030200)" in pushed and "LessThanOrEqual(key,2026030399)" in pushed

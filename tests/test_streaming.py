@@ -139,3 +139,14 @@ def test_stream_writebacks_compaction_keeps_stored_scores(spark, tmp_path):
     land(spark, tables, "score_writebacks", [(1, 1, 9.0, t1), (1, 3, 4.0, t1)])
     out = rows_of(jobs.stream_score_writebacks(spark, tables, target=target, compact_every=1))
     assert out == [(1, 1, 3.0), (1, 2, 0.7), (1, 3, 4.0)]
+
+
+def test_daily_ratings_apply_named_days(spark, tmp_path):
+    tables, root = str(tmp_path / "tables"), str(tmp_path / "contributions")
+    land(spark, tables, "access_log", FIRST_WAVE + SECOND_WAVE)
+    first = incremental.daily_incremental_ratings(spark, tables, target=root, days=[20260302])
+    assert incremental.applied_days(spark, root) == {20260302}
+    assert rows_of(first) == [(1, 10, 2.0), (2, 11, 1.0)]
+    again = incremental.daily_incremental_ratings(spark, tables, target=root, days=[20260302, 20260303])
+    log = spark.read.schema(SCHEMAS["access_log"]).parquet(f"{tables}/access_log.parquet")
+    assert rows_of(again) == rows_of(ingest.ratings_from_log(log))
