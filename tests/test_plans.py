@@ -95,3 +95,8 @@ def test_daily_contributions_push_day_ranges_into_the_scan(spark, tables_small):
     text = plan_text(incremental.day_contributions(log, [20260302, 20260303]))
     pushed = next(line for line in text.splitlines() if "PushedFilters" in line)
     assert "GreaterThanOrEqual(key,2026030200)" in pushed and "LessThanOrEqual(key,2026030399)" in pushed
+
+
+def test_cohort_bound_reaches_the_factor_scan(spark, tables_small):
+    text = plan_text(score_jobs.select_score_cohort(spark, tables_small))
+    assert "LessThanOrEqual(user_id,10000)" in text
