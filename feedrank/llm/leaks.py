@@ -35,7 +35,6 @@ LEAST = 6
 #: Benchmark text that one pass over the documents looks for, in characters.
 BLOCK_CHARS = 8_000_000
 
-_BREAKS = np.array([x < 128 and not chr(x).isalnum() for x in range(256)])
 _BUCKETS = 22
 _FOUND = "doc_id long, item_id long, start long, length long, equal long"
 
@@ -100,7 +99,7 @@ class _Index:
 
 
 def _words_of(items: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    found = words.find_words(items.column("text").combine_chunks(), _BREAKS)
+    found = words.find_words(items.column("text").combine_chunks(), words.MARKS)
     return items.column("item_id").to_numpy(), found.hashes(lower=True), found.first
 
 
@@ -110,7 +109,7 @@ def _search(items):
         for batch in batches:
             rows = []
             for part in words.steps(batch, "text"):
-                found = words.find_words(part.column("text"), _BREAKS)
+                found = words.find_words(part.column("text"), words.MARKS)
                 hashes, ids = found.hashes(lower=True), part.column("doc_id")
                 best: dict[tuple[int, int], tuple[int, int, int]] = {}
                 for item, shift, doc in of.hits(hashes, found.first).tolist():

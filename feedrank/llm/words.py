@@ -20,6 +20,8 @@ _SLICE = 1 << 16
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+#: Bytes between words made of letters and digits alone; for ``find_words``.
+MARKS = np.array([x < 128 and not chr(x).isalnum() for x in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
