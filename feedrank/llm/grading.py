@@ -83,7 +83,7 @@ def telling(rows: Rows, positive: np.ndarray, most: int, least_rows: int = 5) ->
     return best[z[best] > 0]
 
 
-def fit(rows: Rows, grades: np.ndarray, n_grades: int, most_features: int = 2000, penalty: float = 2e-5, steps: int = 400) -> Grader:
+def fit(rows: Rows, grades: np.ndarray, n_grades: int, most_features: int = 2000, penalty: float = 2e-5, steps: int = 250) -> Grader:
     """Fit by gradient steps on the whole sample. A sample without rows gives a
     model that calls every grade above the lowest unlikely."""
     share = np.array([(grades > k).mean() if len(grades) else 0 for k in range(n_grades - 1)])
