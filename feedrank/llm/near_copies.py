@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from feedrank.llm import words
 from feedrank.llm.components import connected_components
-from feedrank.llm.tables import read_documents
+from feedrank.llm.tables import BROADCAST_IDS, read_documents
 
 BUCKETS = 256
 ROWS = 6
@@ -41,8 +41,6 @@ SIMILARITY = 80
 SLACK = 0.2
 #: Rounds in which a key's documents meet one leader only.
 LEADER_ROUNDS = 2
-#: Ids up to this many are sent to all executors to pick documents; more are joined.
-BROADCAST_IDS = 1_000_000
 
 _MANTISSA = 10
 _ORDER = np.argsort(words.mix(np.arange(BUCKETS * BUCKETS, dtype=np.uint64)).reshape(BUCKETS, BUCKETS), axis=1).astype(np.uint16)

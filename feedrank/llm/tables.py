@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -20,3 +21,22 @@ def unused_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+#: Ids up to this many are sent to all executors; more are joined.
+BROADCAST_IDS = 1_000_000
+
+
+def set_aside(df: DataFrame, *names: str) -> tuple[DataFrame, dict[str, str]]:
+    """``df`` with its own columns of these names renamed, and the way back."""
+    taken = {x.lower() for x in names}
+    back = {unused_name(df, f"own_{x}"): x for x in df.columns if x.lower() in taken}
+    return df.withColumnsRenamed({own: new for new, own in back.items()}), back
+
+
+def without_documents(docs: DataFrame, ids: DataFrame, id_column: str = "doc_id") -> DataFrame:
+    """The documents whose id is not in the only column of ``ids``. Documents
+    without an id stay."""
+    gone = ids.toDF(unused_name(docs, "gone")).distinct().checkpoint()
+    gone = F.broadcast(gone) if gone.count() <= BROADCAST_IDS else gone
+    return docs.join(gone, docs[id_column] == gone[gone.columns[0]], "left_anti")
