@@ -5,14 +5,17 @@ are dealt out over ``BUCKETS`` buckets; of each bucket's smallest hash the sketc
 keeps the number of leading zeros and ten bits of mantissa, 16 bits in all. An
 empty bucket takes the value of a filled one, by a fixed random order of its own.
 ``BANDS`` keys of ``ROWS`` registers each bring candidates together: sets with a
-similarity of 0.8 share a key but for 5 times in a million. The share of equal
+similarity of 0.8 share a key but for 8 times in a million. The share of equal
 registers, less what chance gives, then estimates the similarity; pairs far below
 the threshold go, and all others are compared on their full sets.
 
 Documents with equal sets are one candidate. Within a key, documents are first
-set against one leader instead of each other. What this leaves apart is compared
-in full in the last round, outside the key's largest group, so no link between
-groups is missed and a group of many copies costs a row per copy.
+set against one leader instead of each other, which links most copies. Documents
+that look alike by their sketches make a cloud. Where a cloud still has several
+groups, all documents outside the largest one are compared with the whole cloud,
+block by block inside tasks; only links leave a task. Documents of different
+clouds that share a key are compared pair by pair. So no link between groups is
+missed, and a cloud of many copies costs a few rows per copy.
 
 What holds in odd cases: a text with fewer words than a shingle is one shingle; a
 null text or one without words has no shingle and is linked with nothing; rows
@@ -23,6 +26,7 @@ text of the greatest digest standing for it; an empty table gives an empty one.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -33,12 +37,14 @@ from feedrank.llm import words
 from feedrank.llm.components import connected_components
 from feedrank.llm.tables import BROADCAST_IDS, read_documents
 
-BUCKETS = 256
-ROWS = 6
-BANDS = 40
+BUCKETS = 512
+ROWS = 8
+BANDS = 64
 SIMILARITY = 80
-#: Estimates are off by 0.03 or so; pairs this far below the threshold go.
-SLACK = 0.2
+#: Pairs go whose estimate is so many standard errors below the threshold.
+ERRORS = 5
+#: Shingles of a cloud's documents that one task holds at a time, or so.
+BLOCK_SHINGLES = 2_000_000
 #: Rounds in which a key's documents meet one leader only.
 LEADER_ROUNDS = 2
 
@@ -96,16 +102,20 @@ def _sketch(k: int):
     return run
 
 
-def _estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Similarity of two sketches: the share of equal registers, corrected for
-    those that are equal by chance."""
+def _estimate(similarity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs that may be similar enough. The share of equal registers, corrected
+    for those that are equal by chance, estimates the similarity; a small set
+    fills few registers, so its estimate is less exact."""
     for batch in batches:
         if batch.num_rows:
             a, b = (np.frombuffer(b"".join(batch.column(x).to_pylist()), np.uint16).reshape(-1, BUCKETS) for x in ("sketch_a", "sketch_b"))
             same = (a == b).mean(axis=1)
             # Two unrelated registers agree if leading zeros (1 in 3) and mantissa do.
             chance = 1 / 3 / (1 << _MANTISSA)
-            yield pa.record_batch([batch.column("a"), batch.column("b"), pa.array((same - chance) / (1 - chance))], ["a", "b", "similarity"])
+            found = (same - chance) / (1 - chance)
+            size = np.minimum(BUCKETS, np.minimum(batch.column("n_a").to_numpy(), batch.column("n_b").to_numpy()))
+            good = found >= similarity / 100 - ERRORS * np.sqrt(0.16 / size)
+            yield pa.record_batch([batch.column("a"), batch.column("b"), pa.array(found)], ["a", "b", "similarity"]).filter(pa.array(good))
 
 
 def _compare(similarity: int):
@@ -131,14 +141,66 @@ def _sets(k: int):
     return run
 
 
+def _shingle_sets(texts: DataFrame, ids: DataFrame, k: int) -> DataFrame:
+    """``(id, set)`` of the documents in ``ids``."""
+    ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+    return texts.join(ids, "id", "left_semi").mapInArrow(_sets(k), "id long, set binary")
+
+
 def _verify(pairs: DataFrame, texts: DataFrame, k: int, similarity: int) -> DataFrame:
     """The pairs whose full sets are similar enough."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = texts.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "id", "left_semi").mapInArrow(_sets(k), "id long, set binary")
+    sets = _shingle_sets(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), k)
     left, right = (sets.select(F.col("id").alias(x), F.col("set").alias(f"set_{x}")) for x in ("a", "b"))
     return pairs.select("a", "b").join(left, "a").join(right, "b").mapInArrow(_compare(similarity), "a long, b long").checkpoint()
 
 
+def _compare_blocks(similarity: int):
+    """Links between documents and others of the same cloud, one for each group
+    that a document is linked with."""
+
+    def run(outside: pa.Table, members: pa.Table) -> pa.Table:
+        a, b = [], []
+        if outside.num_rows and members.num_rows:
+            sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in members.column("set")]
+            sizes = np.array([len(x) for x in sets])
+            ids, groups = members.column("id").to_numpy(), members.column("component").to_numpy()
+            hashes, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+            order = np.argsort(hashes, kind="stable")
+            hashes, owner = hashes[order], owner[order]
+            for own, group, shingles in zip(outside.column("id").to_pylist(), outside.column("component").to_pylist(), outside.column("set"), strict=True):
+                mine = np.frombuffer(shingles.as_buffer(), np.uint64)
+                left, right = np.searchsorted(hashes, mine, "left"), np.searchsorted(hashes, mine, "right")
+                count = right - left
+                at = np.repeat(left - np.cumsum(count) + count, count) + np.arange(count.sum())
+                both = np.bincount(owner[at], minlength=len(sets))
+                found = np.flatnonzero((100 * both >= similarity * (len(mine) + sizes - both)) & (groups != group))
+                _, one = np.unique(groups[found], return_index=True)
+                a += [own] * len(one)
+                b += ids[found[one]].tolist()
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return run
+
+
+def _within_clouds(docs: DataFrame, texts: DataFrame, k: int, similarity: int) -> DataFrame:
+    """Links between the groups of each cloud; ``docs`` has id, n, component and
+    cloud."""
+    size = docs.groupBy("cloud", "component").agg(F.count("*").alias("count"), F.sum("n").alias("n"))
+    largest = F.max_by(F.struct("component", "n"), F.struct("count", "component"))
+    clouds = size.groupBy("cloud").agg(largest.alias("main"), F.sum("n").alias("n"), F.count("*").alias("groups")).where("groups > 1")
+    blocks = lambda n: F.ceil(n / BLOCK_SHINGLES).cast("int")
+    clouds = clouds.select("cloud", F.col("main.component").alias("main"), blocks(F.col("n")).alias("blocks"), blocks(F.col("n") - F.col("main.n")).alias("outside_blocks"))
+    docs = docs.join(clouds, "cloud").checkpoint()
+    docs = docs.join(_shingle_sets(texts, docs.select("id"), k), "id")
+    own = lambda n: F.pmod(F.xxhash64("id"), n).cast("int")
+    each = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
+    outside = docs.where("component != main").withColumn("i", own(F.col("outside_blocks"))).withColumn("j", each(F.col("blocks")))
+    members = docs.withColumn("j", own(F.col("blocks"))).withColumn("i", each(F.col("outside_blocks")))
+    columns = [F.col(x).alias(x) for x in ("cloud", "i", "j", "id", "component", "set")]  # new columns, as both sides come from one table
+    left, right = (x.select(*columns).groupBy("cloud", "i", "j") for x in (outside, members))
+    return left.cogroup(right).applyInArrow(_compare_blocks(similarity), "a long, b long").checkpoint()
+
+
 def _apart(keyed: DataFrame) -> DataFrame:
     """Pairs of different groups that share a key: each document outside the
     key's largest group with all that are in other groups."""
@@ -169,34 +231,37 @@ def group_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: s
     # A digest's smallest id stands for all documents with that set.
     sketches = sketches.groupBy("id").agg(F.max(F.struct("digest", "n", "sketch")).alias("x")).select("id", "x.*").checkpoint()
     first = sketches.where("digest is not null").groupBy("digest").agg(F.min("id").alias("origin"))
-    origins = sketches.join(first, sketches.id == first.origin, "left_semi").select("id", "sketch")
+    origins = sketches.join(first, sketches.id == first.origin, "left_semi").select("id", "n", "sketch")
     parts = [F.xxhash64(F.lit(i), F.substring("sketch", 2 * ROWS * i + 1, 2 * ROWS)) for i in range(BANDS)]
     keyed = origins.select("id", F.explode(F.array(*parts)).alias("key"))
     shared = keyed.groupBy("key").count().where("count > 1").select("key")
     keyed = keyed.join(shared, "key").checkpoint()
 
-    links, groups = None, None
-    for turn in range(LEADER_ROUNDS + 1):
-        now = keyed.withColumn("component", F.col("id"))
-        if groups is not None:
-            now = keyed.join(groups, keyed.id == groups.node, "left").select("key", "id", F.coalesce("component", "id").alias("component"))
-        pairs = _led(now, turn) if turn < LEADER_ROUNDS else _apart(now)
+    def alike(pairs: DataFrame) -> DataFrame:
         for x in ("a", "b"):
-            pairs = pairs.join(origins.select(F.col("id").alias(x), F.col("sketch").alias(f"sketch_{x}")), x)
-        likely = pairs.mapInArrow(_estimate, "a long, b long, similarity double").where(F.col("similarity") >= similarity / 100 - SLACK)
-        if turn < LEADER_ROUNDS:  # of several leaders, the one that is most alike
-            likely = likely.groupBy("a").agg(F.max_by("b", F.struct("similarity", "b")).alias("b"))
-        likely = likely.checkpoint()
-        if likely.isEmpty():
-            continue
-        found = _verify(likely, texts, shingle_words, similarity)
-        links = found if links is None else links.unionAll(found)
+            pairs = pairs.join(origins.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}")), x)
+        return pairs.mapInArrow(partial(_estimate, similarity), "a long, b long, similarity double")
+
+    def grouped(rows: DataFrame, groups: DataFrame, name: str) -> DataFrame:
+        groups = groups.select(F.col("node").alias("id"), F.col("component").alias(name))
+        return rows.join(groups, "id", "left").withColumn(name, F.coalesce(name, "id"))
+
+    looks, links = texts.sparkSession.createDataFrame([], "a long, b long"), texts.sparkSession.createDataFrame([], "a long, b long")
+    groups = connected_components(links)
+    for turn in range(LEADER_ROUNDS):
+        # Of several leaders, a document is compared with the most similar one.
+        likely = alike(_led(grouped(keyed, groups, "component"), turn)).groupBy("a").agg(F.max_by("b", F.struct("similarity", "b")).alias("b")).checkpoint()
+        looks = looks.unionAll(likely)
+        links = links.unionAll(_verify(likely, texts, shingle_words, similarity))
         groups = connected_components(links)
-
-    alike = sketches.select("id", "n", "digest").join(first, "digest", "left").select("id", "n", F.coalesce("origin", "id").alias("origin"))
-    if groups is None:
-        return alike.select("id", F.col("n").alias("n_shingles"), F.col("origin").alias("component"))
-    return alike.join(groups, alike.origin == groups.node, "left").select("id", F.col("n").alias("n_shingles"), F.coalesce("component", "origin").alias("component"))
+    clouds = connected_components(looks)
+    cloudy = origins.select("id", "n").join(clouds.select(F.col("node").alias("id"), F.col("component").alias("cloud")), "id")
+    links = links.unionAll(_within_clouds(grouped(cloudy, groups, "component"), texts, shingle_words, similarity))
+    apart = alike(_apart(grouped(keyed, clouds, "component"))).select("a", "b").checkpoint()
+    groups = connected_components(links.unionAll(_verify(apart, texts, shingle_words, similarity)))
+
+    copies = sketches.select("id", "n", "digest").join(first, "digest", "left").select("id", "n", F.coalesce("origin", "id").alias("origin"))
+    return copies.join(groups, copies.origin == groups.node, "left").select("id", F.col("n").alias("n_shingles"), F.coalesce("component", "origin").alias("component"))
 
 
 def near_copy_groups(spark: SparkSession, tables: str) -> DataFrame:
