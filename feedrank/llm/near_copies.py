@@ -45,8 +45,6 @@ SIMILARITY = 80
 ERRORS = 5
 #: Shingles of a cloud's documents that one task holds at a time, or so.
 BLOCK_SHINGLES = 2_000_000
-#: Rounds in which a key's documents meet one leader only.
-LEADER_ROUNDS = 2
 
 _MANTISSA = 10
 _ORDER = np.argsort(words.mix(np.arange(BUCKETS * BUCKETS, dtype=np.uint64)).reshape(BUCKETS, BUCKETS), axis=1).astype(np.uint16)
@@ -213,13 +211,11 @@ def _apart(keyed: DataFrame) -> DataFrame:
     return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _led(keyed: DataFrame, turn: int) -> DataFrame:
-    """Every document with the leader of each of its keys, which is the first
-    one in an order that each turn draws anew."""
-    order = F.struct(F.xxhash64("id", F.lit(turn)), "id", "component")
-    leader = keyed.groupBy("key").agg(F.min(order).alias("first")).select("key", F.col("first.id").alias("b"), F.col("first.component").alias("group_b"))
-    met = keyed.join(leader, "key").where("component != group_b")
-    return met.select(F.col("id").alias("a"), "b").distinct()
+def _led(keyed: DataFrame) -> DataFrame:
+    """Every document with the leader of each of its keys, which is the first in
+    an order drawn by hash."""
+    leader = keyed.groupBy("key").agg(F.min(F.struct(F.xxhash64("id"), "id")).alias("first")).select("key", F.col("first.id").alias("b"))
+    return keyed.join(leader, "key").where("id != b").select(F.col("id").alias("a"), "b").distinct()
 
 
 def group_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 5, similarity: int = SIMILARITY) -> DataFrame:
@@ -246,15 +242,10 @@ def group_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: s
         groups = groups.select(F.col("node").alias("id"), F.col("component").alias(name))
         return rows.join(groups, "id", "left").withColumn(name, F.coalesce(name, "id"))
 
-    looks, links = texts.sparkSession.createDataFrame([], "a long, b long"), texts.sparkSession.createDataFrame([], "a long, b long")
-    groups = connected_components(links)
-    for turn in range(LEADER_ROUNDS):
-        # Of several leaders, a document is compared with the most similar one.
-        likely = alike(_led(grouped(keyed, groups, "component"), turn)).groupBy("a").agg(F.max_by("b", F.struct("similarity", "b")).alias("b")).checkpoint()
-        looks = looks.unionAll(likely)
-        links = links.unionAll(_verify(likely, texts, shingle_words, similarity))
-        groups = connected_components(links)
-    clouds = connected_components(looks)
+    # Of several leaders, a document is compared with the most similar one.
+    looks = alike(_led(keyed)).groupBy("a").agg(F.max_by("b", F.struct("similarity", "b")).alias("b")).checkpoint()
+    links = _verify(looks, texts, shingle_words, similarity)
+    groups, clouds = connected_components(links), connected_components(looks)
     cloudy = origins.select("id", "n").join(clouds.select(F.col("node").alias("id"), F.col("component").alias("cloud")), "id")
     links = links.unionAll(_within_clouds(grouped(cloudy, groups, "component"), texts, shingle_words, similarity))
     apart = alike(_apart(grouped(keyed, clouds, "component"))).select("a", "b").checkpoint()
