@@ -25,6 +25,7 @@ text of the greatest digest standing for it; an empty table gives an empty one.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -46,6 +47,10 @@ ERRORS = 5
 #: Shingles of a cloud's documents that one task holds at a time, or so.
 BLOCK_SHINGLES = 2_000_000
 
+#: Documents that a task works on after the sketches, or so. The steps from there
+#: on are many and light; with more tasks, each would leave many tiny files.
+TASK_DOCUMENTS = 15_000
+
 _MANTISSA = 10
 _ORDER = np.argsort(words.mix(np.arange(BUCKETS * BUCKETS, dtype=np.uint64)).reshape(BUCKETS, BUCKETS), axis=1).astype(np.uint16)
 
@@ -226,16 +231,19 @@ def group_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: s
     sketches = texts.mapInArrow(_sketch(shingle_words), "id long, n long, digest binary, sketch binary")
     # A digest's smallest id stands for all documents with that set.
     sketches = sketches.groupBy("id").agg(F.max(F.struct("digest", "n", "sketch")).alias("x")).select("id", "x.*").checkpoint()
-    first = sketches.where("digest is not null").groupBy("digest").agg(F.min("id").alias("origin"))
-    origins = sketches.join(first, sketches.id == first.origin, "left_semi").select("id", "n", "sketch")
+    tasks = max(4, math.ceil(sketches.count() / TASK_DOCUMENTS))
+    sketches = sketches.coalesce(tasks)
+    first = sketches.where("digest is not null").groupBy("digest").agg(F.min("id").alias("origin")).coalesce(tasks).checkpoint()
+    origins = sketches.join(first, sketches.id == first.origin, "left_semi").select("id", "n", "sketch").coalesce(tasks).checkpoint()
     parts = [F.xxhash64(F.lit(i), F.substring("sketch", 2 * ROWS * i + 1, 2 * ROWS)) for i in range(BANDS)]
     keyed = origins.select("id", F.explode(F.array(*parts)).alias("key"))
     shared = keyed.groupBy("key").count().where("count > 1").select("key")
-    keyed = keyed.join(shared, "key").checkpoint()
+    keyed = keyed.join(shared, "key").coalesce(tasks).checkpoint()
 
     def alike(pairs: DataFrame) -> DataFrame:
         for x in ("a", "b"):
             pairs = pairs.join(origins.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}")), x)
+            pairs = pairs.coalesce(tasks)
         return pairs.mapInArrow(partial(_estimate, similarity), "a long, b long, similarity double")
 
     def grouped(rows: DataFrame, groups: DataFrame, name: str) -> DataFrame:
@@ -243,12 +251,12 @@ def group_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: s
         return rows.join(groups, "id", "left").withColumn(name, F.coalesce(name, "id"))
 
     # Of several leaders, a document is compared with the most similar one.
-    looks = alike(_led(keyed)).groupBy("a").agg(F.max_by("b", F.struct("similarity", "b")).alias("b")).checkpoint()
+    looks = alike(_led(keyed)).groupBy("a").agg(F.max_by("b", F.struct("similarity", "b")).alias("b")).coalesce(tasks).checkpoint()
     links = _verify(looks, texts, shingle_words, similarity)
     groups, clouds = connected_components(links), connected_components(looks)
     cloudy = origins.select("id", "n").join(clouds.select(F.col("node").alias("id"), F.col("component").alias("cloud")), "id")
     links = links.unionAll(_within_clouds(grouped(cloudy, groups, "component"), texts, shingle_words, similarity))
-    apart = alike(_apart(grouped(keyed, clouds, "component"))).select("a", "b").checkpoint()
+    apart = alike(_apart(grouped(keyed, clouds, "component").coalesce(tasks))).select("a", "b").checkpoint()
     groups = connected_components(links.unionAll(_verify(apart, texts, shingle_words, similarity)))
 
     copies = sketches.select("id", "n", "digest").join(first, "digest", "left").select("id", "n", F.coalesce("origin", "id").alias("origin"))

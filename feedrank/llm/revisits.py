@@ -102,5 +102,7 @@ def resolve_revisits(records: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFr
         F.when(F.col("good"), F.col("origin.record_id")).alias("origin_id"),
         F.when(F.col("good"), _merged(F.col("origin.headers"), F.col("revisit.headers"))).alias("headers"),
     )
+    # The second key spreads revisits without an origin over all tasks.
+    rows = rows.withColumn("spread", F.when(F.col("origin_id").isNull(), F.xxhash64("record_id")).otherwise(F.lit(0)))
     bodies = records.where((F.col("status") == FULL) & F.col("record_id").isNotNull()).groupBy(F.col("record_id").alias("origin_id")).agg(F.max("body").alias("body"))
-    return rows.join(bodies, "origin_id", "left").select("record_id", "url", "captured_at", "outcome", "origin_id", "headers", "body")
+    return rows.join(bodies.withColumn("spread", F.lit(0).cast("long")), ["origin_id", "spread"], "left").select("record_id", "url", "captured_at", "outcome", "origin_id", "headers", "body")
