@@ -23,10 +23,6 @@ def has_visible_char(c: Column | str) -> Column:
     return F.coalesce(c.rlike(VISIBLE_CHAR), F.lit(False))
 
 
-def is_id(c: Column | str) -> Column:
-    """True when the text is a valid 32-bit id; false for null."""
-    return to_id(c).isNotNull()
-
 
 def to_id(c: Column | str) -> Column:
     """The text as an int id, or null when it is not an id.

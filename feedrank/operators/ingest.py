@@ -26,13 +26,6 @@ REJECT_REASONS = ("blank_user", "blank_entity", "bad_user", "bad_entity")
 VISIT_KEY = ["key", "time"]
 
 
-def drop_blank_keys(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Keep rows whose ``cols`` all hold a character above U+0020."""
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & has_visible_char(c)
-    return df.filter(cond)
-
 
 def item_of(entity: Column | str = "entity", entity_2: Column | str = "entity_2") -> Column:
     """The visited item: ``entity_2`` when it is an id, else ``entity``."""

@@ -117,7 +117,7 @@ def rerank_strict(requests: DataFrame, user_factors: DataFrame, item_factors: Da
         "user_id", "item_id", dot_or_zero("u_features", "i_features").alias("_score")
     )
     known = user_factors.select("user_id", F.lit(True).alias("u_known"))
-    positions = positions.join(scored_pairs, ["user_id", "item_id"], "left").join(known, "user_id", "left")
+    positions = positions.join(scored_pairs, ["user_id", "item_id"], "left")
     score = F.col("_score")
     has_item = F.col("position").isNotNull()
     entry = F.when(
@@ -125,10 +125,12 @@ def rerank_strict(requests: DataFrame, user_factors: DataFrame, item_factors: Da
         F.struct(_descending(score).alias("s"), F.col("position").alias("p"), F.col("item_id").alias("item")),
     )
     grouped = positions.groupBy("request_id", "user_id").agg(
-        F.max(F.coalesce(F.col("u_known"), F.lit(False))).alias("_known"),
         F.max(has_item & score.isNull()).alias("_unscorable"),
         F.array_sort(F.collect_list(entry)).alias("_ranked"),
     )
+    # Lists are gathered per request before the join by user, so the requests of
+    # a busy user spread over many tasks.
+    grouped = grouped.join(known, "user_id", "left").withColumn("_known", F.coalesce("u_known", F.lit(False)))
     status = (
         F.when(~F.col("_known"), F.lit("unknown_user"))
         .when(F.coalesce(F.col("_unscorable"), F.lit(False)), F.lit("unknown_item"))

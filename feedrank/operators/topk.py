@@ -180,14 +180,12 @@ def top_k_candidates(
 
     # Lowest-id items that are not scorable with users of each vector length
     # (-1 stands for users without a usable vector, who score 0 everywhere).
-    if len(user_lengths) > 10_000:
-        raise ValueError(f"{len(user_lengths)} distinct vector lengths; factor tables look corrupt")
     ulen = F.when(is_usable("features"), F.size("features")).otherwise(F.lit(-1))
     ilen = F.when(is_usable("features"), F.size("features")).otherwise(F.lit(-2))
     lens = ci.sparkSession.createDataFrame([(n,) for n in user_lengths], "ulen int")
     by_len = Window.partitionBy("ulen").orderBy("item_id")
     fillers = (
-        F.broadcast(lens)
+        lens
         .join(ci.select("item_id", ilen.alias("len")), F.col("ulen") != F.col("len"))
         .withColumn("_r", F.row_number().over(by_len))
         .filter(F.col("_r") <= k)
@@ -195,7 +193,7 @@ def top_k_candidates(
     )
     zero = (
         cu.select("user_id", ulen.alias("ulen"))
-        .join(F.broadcast(fillers), "ulen")
+        .join(fillers, "ulen")
         .select("user_id", "item_id", F.lit(0.0).alias("score"))
     )
     both = scored.select("user_id", "item_id", "score").unionByName(zero)

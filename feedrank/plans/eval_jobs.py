@@ -69,12 +69,15 @@ def fold_ndcg_given_factors(
 def sample_fraction(population: int, target_error: float, z: float = 1.96, min_fraction: float = 0.1) -> float:
     """Share of users to sample so the mean of a [0, 1] metric lands within
     ``target_error`` with confidence ``z`` (worst-case spread 0.5, with the
-    finite-population correction), and never below ``min_fraction``."""
+    finite-population correction), and never below ``min_fraction``. A hash
+    draws the users, so their number varies; five standard deviations on top
+    keep it from falling short."""
     if population <= 0:
         return 1.0
     n0 = (z * 0.5 / target_error) ** 2
     needed = n0 / (1.0 + n0 / population)
-    return min(1.0, max(min_fraction, needed / population))
+    share = min(1.0, max(min_fraction, needed / population))
+    return min(1.0, share + 5 * (share * (1 - share) / population) ** 0.5)
 
 
 def sampled_ndcg_estimate(
@@ -91,46 +94,17 @@ def sampled_ndcg_estimate(
     The sample share follows from ``target_error`` and the number of rated
     users (:func:`sample_fraction`): large populations need a small share,
     small ones most of their users. Only the sampled users are scored
-    against the catalogue. The estimate is
-    post-stratified: users fall into strata by whether they have a usable
-    factor vector and by the power of two of their rated items, and each
-    stratum's sample mean is weighted by its share of all rated users, which
-    removes most of the sampling noise that those two traits cause.
+    against the catalogue, and the estimate is their plain mean.
     """
     ratings = materialized_ratings(spark, tables_dir)
     users, items = _factors(spark, tables_dir)
-    usable = users.filter(F.size("features") > 0).select(F.col("user_id").cast("int").alias("user_id"), F.lit(1).alias("_v"))
-    strata = (
-        ratings.groupBy("user_id")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .join(usable, "user_id", "left")
-        .select(
-            "user_id",
-            F.concat_ws(":", F.coalesce("_v", F.lit(0)).cast("string"), F.floor(F.log2("_n")).cast("string")).alias("stratum"),
-        )
-    )
-    population = strata.count()
-    fraction = sample_fraction(population, target_error, min_fraction=min_fraction)
-    sampled_users = strata.filter(evaluation.user_sample("user_id", fraction, seed))
-    sampled = ratings.join(sampled_users.select("user_id"), "user_id", "left_semi")
-    recs = evaluation.recommend_from_factors(ratings, users, items, k, users=sampled_users.select("user_id"))
-    per_user = evaluation.ndcg_per_user(recs, sampled, k, threshold).join(sampled_users, "user_id")
-    by_stratum = per_user.groupBy("stratum").agg(F.count(F.lit(1)).alias("sampled"), F.avg("ndcg").alias("mean"))
-    weights = strata.groupBy("stratum").agg(F.count(F.lit(1)).alias("population"))
-    joined = by_stratum.join(weights, "stratum")
-    return joined.agg(
-        F.sum("sampled").cast("bigint").alias("users"),
-        (F.sum(F.col("mean") * F.col("population")) / F.sum("population")).alias("ndcg"),
-    )
-
-
-def sample_sizes(ratings: DataFrame, fraction: float, seed: int = 0) -> DataFrame:
-    """Rated users and sampled users, to check the sample share."""
-    users = ratings.select("user_id").distinct()
-    return users.agg(
-        F.count(F.lit(1)).alias("users"),
-        F.count(F.when(evaluation.user_sample("user_id", fraction, seed), 1)).alias("sampled"),
-    )
+    rated = ratings.select("user_id").distinct()
+    fraction = sample_fraction(rated.count(), target_error, min_fraction=min_fraction)
+    sampled_users = rated.filter(evaluation.user_sample("user_id", fraction, seed))
+    sampled = ratings.join(sampled_users, "user_id", "left_semi")
+    recs = evaluation.recommend_from_factors(ratings, users, items, k, users=sampled_users)
+    per_user = evaluation.ndcg_per_user(recs, sampled, k, threshold)
+    return per_user.agg(F.count(F.lit(1)).cast("bigint").alias("users"), F.avg("ndcg").alias("ndcg"))
 
 
 def approx_top_k_recommendations(

@@ -25,15 +25,16 @@ def ingest_day(key: str = "key"):
     return (F.col(key) / F.lit(100)).cast("int")
 
 
-def applied_days(spark: SparkSession, root: str) -> set[int]:
-    """Days whose contribution is stored under ``root``."""
+def applied_days(spark: SparkSession, root: str) -> dict[int, int]:
+    """Days whose contribution is stored under ``root``, and the number of log
+    rows that each was made from."""
     try:
-        days = spark.read.parquet(root).select("day").distinct().collect()
+        days = spark.read.schema(CONTRIBUTION_SCHEMA).parquet(root).filter("user_id is null").groupBy("day").agg(F.max("visits").alias("rows")).collect()
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc) or "does not exist" in str(exc):
-            return set()
+            return {}
         raise
-    return {int(r["day"]) for r in days}
+    return {int(r["day"]): r["rows"] for r in days}
 
 
 def day_filter(days: list[int], key: str = "key"):
@@ -53,12 +54,20 @@ def day_contributions(log: DataFrame, days: list[int] | None = None) -> DataFram
 
 
 def apply_days(log: DataFrame, root: str, days: list[int]) -> None:
-    """Write the contributions of ``days``, replacing any earlier run of them."""
+    """Write the contributions of ``days``, replacing any earlier run of them.
+
+    Each day also gets a row without a user that holds the number of its log
+    rows. So a day without counting visits is replaced too, and a day whose rows
+    have changed since is known.
+    """
     if not days:
         return
+    asked = log.sparkSession.createDataFrame([(day,) for day in days], "day int")
+    rows = log.filter(day_filter(days)).groupBy(ingest_day().alias("day")).agg(F.count(F.lit(1)).alias("visits"))
+    marks = asked.join(rows, "day", "left").select("day", F.coalesce("visits", F.lit(0)).alias("visits"))
     # No repartition by day: one busy day must not land in a single task.
     (
-        day_contributions(log, days)
+        day_contributions(log, days).unionByName(marks, allowMissingColumns=True)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")
@@ -67,9 +76,11 @@ def apply_days(log: DataFrame, root: str, days: list[int]) -> None:
 
 
 def pending_days(spark: SparkSession, log: DataFrame, root: str) -> list[int]:
-    """Ingest days present in the log and not yet applied, oldest first."""
-    present = {int(r["day"]) for r in log.select(ingest_day().alias("day")).distinct().collect() if r["day"] is not None}
-    return sorted(present - applied_days(spark, root))
+    """Ingest days of the log that are not yet applied, or whose rows have
+    changed in number since, oldest first."""
+    present = {r["day"]: r["count"] for r in log.groupBy(ingest_day().alias("day")).count().collect() if r["day"] is not None}
+    applied = applied_days(spark, root)
+    return sorted(day for day, rows in present.items() if applied.get(day) != rows)
 
 
 def ratings_from_contributions(spark: SparkSession, root: str) -> DataFrame:
@@ -79,6 +90,7 @@ def ratings_from_contributions(spark: SparkSession, root: str) -> DataFrame:
     return (
         spark.read.schema(CONTRIBUTION_SCHEMA)
         .parquet(root)
+        .filter("user_id is not null")
         .groupBy("user_id", "item_id")
         .agg(F.sum("visits").cast("double").alias("rating"))
     )

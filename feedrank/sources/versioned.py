@@ -89,14 +89,14 @@ def publish_version(
 
 
 def latest_version(spark: SparkSession, root: str) -> str | None:
-    """Id of the newest committed version, or None when nothing is published."""
+    """Id of the version committed last, or None when nothing is published."""
     try:
         manifest = spark.read.parquet(f"{root}/{MANIFEST}")
     except Exception as exc:  # nothing published yet
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return None
         raise
-    top = manifest.agg(F.max("version").alias("v")).first()
+    top = manifest.agg(F.max_by("version", F.struct("committed_at", "version")).alias("v")).first()
     return None if top is None else top["v"]
 
 

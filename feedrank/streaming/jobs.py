@@ -25,7 +25,6 @@ def stream_implicit_ratings(
     spark: SparkSession,
     tables_dir: str,
     target: str | None = None,
-    dedupe_delay: str | None = None,
     trigger: dict | None = None,
     compact_every: int = 10,
 ) -> DataFrame:
@@ -38,23 +37,15 @@ def stream_implicit_ratings(
     are folded into a new complete version of the ratings table (see
     :func:`feedrank.streaming.common.current_table`).
     Rejected rows go to a quarantine folder through a second query on the
-    same source, with its own checkpoint. With
-    ``dedupe_delay`` (e.g. ``"7 days"``) the de-duplication state is bounded
-    by a watermark on the ingest hour, for logs that arrive roughly in order.
+    same source, with its own checkpoint. Visits may arrive in any order and
+    however late, so the de-duplication keeps the key of every visit.
     """
     target = target or _default_target(spark, "stream_implicit_ratings")
     log = stream_table(spark, tables_dir, "access_log")
     classified = ingest.classify_log(log)
 
     counting = classified.filter(F.col("reason").isNull()).select("key", "time", "user_id", "item_id")
-    if dedupe_delay:
-        counting = (
-            counting.withColumn("ingest_at", ingest.ingest_hour_start("key"))
-            .withWatermark("ingest_at", dedupe_delay)
-            .dropDuplicatesWithinWatermark(["key", "time"])
-        )
-    else:
-        counting = counting.dropDuplicates(["key", "time"])
+    counting = counting.dropDuplicates(["key", "time"])
     counts = counting.groupBy("user_id", "item_id").agg(F.count(F.lit(1)).cast("double").alias("rating"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -107,21 +98,16 @@ def _read_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
 
 
 def stream_rank_requests(
-    spark: SparkSession, tables_dir: str, target: str | None = None, dedupe_delay: str | None = None,
-    trigger: dict | None = None,
+    spark: SparkSession, tables_dir: str, target: str | None = None, trigger: dict | None = None,
 ) -> DataFrame:
     """Re-rank search requests as they arrive, against the published stored
     scores and factors (fixed during the run). A request that arrives twice
     is emitted once: new requests pass a stateful de-duplication on
     ``request_id`` before each micro-batch is re-ranked with the batch
-    operator. ``dedupe_delay`` bounds that state with a watermark on
-    ``requested_at``."""
+    operator."""
     target = target or _default_target(spark, "stream_rank_requests")
     requests = stream_table(spark, tables_dir, "rank_requests")
-    if dedupe_delay:
-        fresh = requests.withWatermark("requested_at", dedupe_delay).dropDuplicatesWithinWatermark(["request_id"])
-    else:
-        fresh = requests.dropDuplicates(["request_id"])
+    fresh = requests.dropDuplicates(["request_id"])
     stored = T.read_stored_scores(spark, tables_dir)
     users = T.read_user_factors(spark, tables_dir)
     items = T.read_item_factors(spark, tables_dir)
