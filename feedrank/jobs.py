@@ -25,7 +25,7 @@ _NAMES = (
     "rerank_write_back",
     "top_k_items_from_factors", "approx_top_k_recommendations", "ndcg_given_factors", "ndcg_per_user",
     "recommendations_with_truth", "fold_ndcg_given_factors", "sampled_ndcg_estimate", "model_coverage",
-    "train_als_implicit", "train_and_publish_factors", "predict_request_scores_from_model",
+    "train_als_implicit", "train_and_publish_factors", "train_publish_and_rerank", "predict_request_scores_from_model",
     "recommend_top_k_from_model", "tune_als_by_ndcg", "save_and_reload_tuned_model", "tuning_summary", "refit_best_and_publish",
     "daily_incremental_ratings",
     "stream_implicit_ratings", "stream_parse_rating_lines", "stream_rank_requests", "stream_score_writebacks",

@@ -70,8 +70,9 @@ def _descending(value: Column) -> Column:
     return -value + F.lit(0.0)
 
 
-def _ranked_lists(scored: DataFrame, extra: list[Column] | None = None) -> DataFrame:
-    """Gather scored positions back into one ranked list per request."""
+def _ranked_lists(scored: DataFrame, extra: list[Column] | None = None, with_scores: bool = False) -> DataFrame:
+    """Gather scored positions back into one ranked list per request, with the
+    score of each item if asked for."""
     tier = F.col("tier")
     tie = F.when(tier == "stored", F.col("item_id")).otherwise(F.col("position").cast("bigint"))
     entry = F.when(
@@ -82,14 +83,17 @@ def _ranked_lists(scored: DataFrame, extra: list[Column] | None = None) -> DataF
             tie.alias("tie"),
             F.col("position").alias("p"),
             F.col("item_id").alias("item"),
+            F.col("score"),
         ),
     )
-    ranked = F.transform(F.array_sort(F.collect_list(entry)), lambda e: e["item"])
-    return scored.groupBy("request_id", "user_id").agg(ranked.alias("ranked_items"), *(extra or []))
+    lists = scored.groupBy("request_id", "user_id").agg(F.array_sort(F.collect_list(entry)).alias("_ranked"), *(extra or []))
+    ranked = F.transform("_ranked", lambda e: e["item"]).alias("ranked_items")
+    scores = [F.transform("_ranked", lambda e: e["score"]).alias("scores")] if with_scores else []
+    return lists.select("request_id", "user_id", ranked, *scores, *(c for c in lists.columns[3:]))
 
 
 def rerank(
-    requests: DataFrame, stored: DataFrame, user_factors: DataFrame, item_factors: DataFrame
+    requests: DataFrame, stored: DataFrame, user_factors: DataFrame, item_factors: DataFrame, with_scores: bool = False
 ) -> DataFrame:
     """Each request's items ordered by resolved score, keeping every item.
 
@@ -98,7 +102,7 @@ def rerank(
     list position for the others. Empty lists stay empty.
     """
     scored = resolve_request_scores(requests, stored, user_factors, item_factors, keep_empty=True)
-    return _ranked_lists(scored)
+    return _ranked_lists(scored, with_scores=with_scores)
 
 
 def rerank_strict(requests: DataFrame, user_factors: DataFrame, item_factors: DataFrame) -> DataFrame:

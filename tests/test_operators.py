@@ -13,7 +13,7 @@ LOG_SCHEMA = "key int, time string, entity string, entity_2 string, session stri
 
 
 def log_rows(spark, triples):
-    """Made-up access-log rows from (user, entity, entity_2) triples, one visit each."""
+    """Worked-example access-log rows from (user, entity, entity_2) triples, one visit each."""
     rows = [(2026030200, f"t{i}", e, e2, None, "view", None, u) for i, (u, e, e2) in enumerate(triples)]
     return spark.createDataFrame(rows, LOG_SCHEMA)
 
@@ -51,7 +51,7 @@ def test_ratings_cases(spark, triples, expected):
 
 
 def test_copies_of_a_visit_count_once(spark):
-    # Made-up visit delivered three times, plus a second visit.
+    # Worked-example visit delivered three times, plus a second visit.
     rows = [(2026030200, "a", "5", None, None, "view", None, "1")] * 3 + [
         (2026030200, "b", "5", None, None, "view", None, "1")
     ]
@@ -89,7 +89,7 @@ def test_parse_lines_can_fail_on_partial_match(spark):
 
 
 def top2(spark, rows):
-    # Made-up predictions of one user.
+    # Worked-example predictions of one user.
     preds = spark.createDataFrame([(1, i, p) for i, p in rows], "user_id int, item_id int, prediction double")
     return [r.item_id for r in evaluation.top_k_items(preds, 2).orderBy("position").collect()]
 
@@ -128,7 +128,7 @@ def test_relevant_items_cases(spark, threshold, rows, expected):
 
 
 def f5_frames(spark, extra_user=False):
-    """Made-up predictions and held-out ratings of two (or three) users."""
+    """Worked-example predictions and held-out ratings of two (or three) users."""
     preds = [(1, 1, 100.0), (1, 2, 99.0), (1, 3, 1.0), (2, 1, 1.0), (2, 2, 100.0), (2, 3, 98.0)]
     truth = [(1, 1, 100.0), (1, 2, 99.0), (2, 1, 1.0), (2, 3, 100.0)]
     if extra_user:
@@ -198,7 +198,7 @@ def test_cohort_bound_is_inclusive(spark):
 
 
 def f7(spark):
-    """Made-up stored scores and factors of a few users and items."""
+    """Worked-example stored scores and factors of a few users and items."""
     stored = spark.createDataFrame(
         [(1, 1, 2.0), (1, 2, 3.0), (1, 4, 5.0), (2, 1, 3.0), (2, 4, 1.0)], "user_id bigint, item_id bigint, score double"
     )
@@ -226,7 +226,7 @@ def test_score_resolution_tiers(spark):
 
 
 def requests_df(spark, rows):
-    """Made-up search requests."""
+    """Worked-example search requests."""
     return spark.createDataFrame(
         [(rid, uid, items) for rid, uid, items in rows], "request_id bigint, user_id bigint, items array<bigint>"
     )
@@ -286,7 +286,7 @@ def test_dot_score_needs_equal_lengths(spark):
 
 
 def test_writebacks_latest_wins_and_upsert_is_idempotent(spark):
-    # Made-up scores and writes, with a late write, a tie and an exact copy.
+    # Worked-example scores and writes, with a late write, a tie and an exact copy.
     stored = spark.createDataFrame([(1, 1, 1.0), (1, 2, 2.0)], "user_id bigint, item_id bigint, score double")
     writes = spark.createDataFrame(
         [(1, 1, 5.0, "2026-03-02 00:00:02"), (1, 1, 9.0, "2026-03-02 00:00:01"), (1, 3, 4.0, "2026-03-02 00:00:01"),
@@ -353,7 +353,7 @@ def test_ingest_hours_ignore_the_session_time_zone(spark):
 def test_rating_lines_from_text_files_keep_carriage_returns(spark, tmp_path):
     from feedrank.sources.tables import read_text_lines
 
-    # Made-up export: one good line, one with a Windows line ending, a header.
+    # Worked-example export: one good line, one with a Windows line ending, a header.
     (tmp_path / "export.txt").write_bytes(b"user::item::rating\n1::2::2.5\n3::4::1.5\r\n")
     lines = read_text_lines(spark, str(tmp_path / "export.txt"))
     assert sorted(tuple(r) for r in parsing.parse_rating_lines(lines).collect()) == [(1, 2, 2.5)]

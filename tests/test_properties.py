@@ -44,7 +44,7 @@ def test_ndcg_lies_between_zero_and_one(spark, tables_medium):
 
 
 def planted_ratings(spark):
-    """Made-up ratings with two planted user groups: users 0-19 visit items
+    """Worked-example ratings with two planted user groups: users 0-19 visit items
     100-109 and users 20-39 visit items 200-209, each with a little noise."""
     rows = []
     for u in range(40):
@@ -133,7 +133,7 @@ def test_train_and_publish_on_the_counting_log(spark, tmp_path):
     from feedrank.sources.tables import SCHEMAS
     from feedrank.sources.versioned import read_published
 
-    # Made-up log: five visits of three users, one through a listing page.
+    # Worked-example log: five visits of three users, one through a listing page.
     rows = [("1", "2", None), ("1", "1", "2"), ("2", "1", None), ("2", "2", "1"), ("3", "4", None)]
     log = spark.createDataFrame(
         [(2026030200, f"t{i}", e, e2, None, "view", None, u) for i, (u, e, e2) in enumerate(rows)], SCHEMAS["access_log"]
