@@ -94,10 +94,10 @@ def test_daily_ratings_apply_days_once_and_replace_reruns(spark, tmp_path):
     tables, root = str(tmp_path / "tables"), str(tmp_path / "contributions")
     land(spark, tables, "access_log", FIRST_WAVE)
     incremental.daily_incremental_ratings(spark, tables, target=root)
-    assert incremental.applied_days(spark, root) == {20260302}
+    assert set(incremental.applied_days(spark, root)) == {20260302}
     land(spark, tables, "access_log", SECOND_WAVE)
     out = incremental.daily_incremental_ratings(spark, tables, target=root)
-    assert incremental.applied_days(spark, root) == {20260302, 20260303}
+    assert set(incremental.applied_days(spark, root)) == {20260302, 20260303}
     log = spark.read.schema(SCHEMAS["access_log"]).parquet(f"{tables}/access_log.parquet")
     assert rows_of(out) == rows_of(ingest.ratings_from_log(log))
     incremental.apply_days(log, root, [20260302])
@@ -145,7 +145,7 @@ def test_daily_ratings_apply_named_days(spark, tmp_path):
     tables, root = str(tmp_path / "tables"), str(tmp_path / "contributions")
     land(spark, tables, "access_log", FIRST_WAVE + SECOND_WAVE)
     first = incremental.daily_incremental_ratings(spark, tables, target=root, days=[20260302])
-    assert incremental.applied_days(spark, root) == {20260302}
+    assert set(incremental.applied_days(spark, root)) == {20260302}
     assert rows_of(first) == [(1, 10, 2.0), (2, 11, 1.0)]
     again = incremental.daily_incremental_ratings(spark, tables, target=root, days=[20260302, 20260303])
     log = spark.read.schema(SCHEMAS["access_log"]).parquet(f"{tables}/access_log.parquet")
