@@ -3,7 +3,9 @@
 A window is ``width`` consecutive words of one document. The smallest hash of
 ``anchor_words`` consecutive words inside it is its minimiser. Neighbouring
 windows mostly share one, so they travel as one packed string to the partition
-of that minimiser, where a sort brings equal windows together.
+of that minimiser, where a sort brings equal windows together. The string holds 32
+bits of each window's hash; with the 64 bits of the minimiser they tell windows
+apart.
 
 What holds in odd cases: a null or empty text has no words and stays as it is;
 a document without an id is neither changed nor compared; rows that share an id
