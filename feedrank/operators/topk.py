@@ -10,7 +10,7 @@ sizes of the two sides, so every task holds a bounded slice of each side
 whatever the skew of the data.
 
 Scores are exact: a matrix product sums in an unspecified order, so the
-candidates within a small band of the k-th best score are re-scored with a
+candidates within the rounding error of the k-th best score are re-scored with a
 left-to-right sum, the same double value as the plain dot product, and the
 final order (score descending, ``item_id`` ascending) uses those exact
 values. NaN scores count as 0.
@@ -35,21 +35,23 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TOPK_SCHEMA = "user_id long, item_id long, score double"
 
-# Relative width of the band re-scored exactly around the k-th best score.
-_BAND = 1e-9
-
-
 def _stack(col: pd.Series) -> np.ndarray:
     return np.stack([np.asarray(v, dtype=np.float64) for v in col.to_numpy()])
 
 
-def _exact(u: np.ndarray, items: np.ndarray) -> np.ndarray:
-    """Left-to-right dot products of one user vector with item rows."""
-    prods = items * u[None, :]
-    out = np.cumsum(prods, axis=1)[:, -1]
+def _exact(users: np.ndarray, items: np.ndarray, row: np.ndarray, col: np.ndarray) -> np.ndarray:
+    """Left-to-right dot products of the user ``row`` and item ``col`` of each pair."""
+    out = np.zeros(len(row))
+    for u, i in zip(np.ascontiguousarray(users.T), items.T, strict=True):
+        out += u[row] * i[col]
     return np.where(np.isnan(out), 0.0, out)
 
 
+def _size(vectors: np.ndarray) -> np.ndarray:
+    """An upper bound of each vector's norm, not finite if a value is not."""
+    return np.abs(vectors).max(axis=1) * np.sqrt(vectors.shape[1])
+
+
 def block_top_k(users: pd.DataFrame, items: pd.DataFrame, k: int, chunk: int = 512) -> pd.DataFrame:
     """Top ``k`` items per user of one block pair (pandas, in a task)."""
     if users.empty or items.empty:
@@ -58,11 +60,14 @@ def block_top_k(users: pd.DataFrame, items: pd.DataFrame, k: int, chunk: int = 5
         )
     order = np.argsort(items["item_id"].to_numpy(), kind="stable")
     item_ids = items["item_id"].to_numpy()[order].astype(np.int64)
-    imat = _stack(items["features"])[order]
+    imat = np.asfortranarray(_stack(items["features"])[order])
     umat = _stack(users["features"])
     user_ids = users["user_id"].to_numpy().astype(np.int64)
     n_items = len(item_ids)
     take = min(k, n_items)
+    sizes = _size(imat)
+    odd = ~np.isfinite(sizes)
+    width = 4 * imat.shape[1] * np.finfo(float).eps * sizes[~odd].max(initial=0.0)
     out_u, out_i, out_s = [], [], []
     for start in range(0, len(user_ids), chunk):
         block = umat[start : start + chunk]
@@ -72,18 +77,19 @@ def block_top_k(users: pd.DataFrame, items: pd.DataFrame, k: int, chunk: int = 5
             kth = np.partition(approx, n_items - take, axis=1)[:, n_items - take]
         else:
             kth = approx.min(axis=1)
-        scale = np.abs(approx).max(axis=1) + 1.0
-        floor = kth - _BAND * scale
-        # Infinite factors make the band meaningless: re-score the whole row.
+        # Two ways to sum a dot product differ by at most 2 * length * epsilon times
+        # both norms; the k-th best and its rival may both be off. Where a user's
+        # values are not finite, the band is not either: re-score the whole row.
+        floor = kth - width * _size(block)
         floor = np.where(np.isfinite(floor), floor, -np.inf)
-        keep = approx >= floor[:, None]
-        for r in range(block.shape[0]):
-            cand = np.flatnonzero(keep[r])
-            exact = _exact(block[r], imat[cand])
-            best = np.lexsort((item_ids[cand], -exact))[:take]
-            out_u.append(np.full(len(best), user_ids[start + r], dtype=np.int64))
-            out_i.append(item_ids[cand][best])
-            out_s.append(exact[best])
+        row, col = np.nonzero((approx >= floor[:, None]) | odd)
+        exact = _exact(block, imat, row, col)
+        order = np.lexsort((item_ids[col], -exact, row))
+        first = np.searchsorted(row, np.arange(len(block)))
+        best = order[np.arange(len(row)) - first[row] < take]
+        out_u.append(user_ids[start + row[best]])
+        out_i.append(item_ids[col[best]])
+        out_s.append(exact[best])
     return pd.DataFrame(
         {
             "user_id": np.concatenate(out_u),
@@ -116,7 +122,7 @@ def top_k_scorable(
     users: DataFrame,
     items: DataFrame,
     k: int,
-    users_per_block: int = 20_000,
+    users_per_block: int = 4_000,
     items_per_block: int = 20_000,
     sizes: dict[tuple[int, int], int] | None = None,
 ) -> DataFrame:
