@@ -17,13 +17,13 @@ _NAMES = (
     "import_implicit_ratings", "resolve_log_interactions", "rejected_log_rows", "rejected_log_summary",
     "duplicate_log_rows", "late_log_rows", "log_day_counts", "item_interaction_counts", "approx_item_reach",
     "user_activity_summary", "relevant_items", "candidate_pairs", "kfold_assignment",
-    "parse_rating_lines", "rejected_rating_lines",
+    "parse_rating_lines", "rejected_rating_lines", "train_on_rating_files",
     "dedupe_rank_requests", "lookup_stored_scores", "score_requested_pairs", "resolve_request_scores",
     "rerank_search_results", "rerank_strict", "flag_known_users", "select_score_cohort",
     "precompute_cohort_scores", "request_tier_summary", "rerank_impact_daily", "factor_length_audit",
     "stale_score_audit", "orphan_stored_scores", "writeback_conflicts", "merge_score_writebacks",
-    "rerank_write_back",
-    "top_k_items_from_factors", "approx_top_k_recommendations", "ndcg_given_factors", "ndcg_per_user",
+    "rerank_write_back", "refresh_score_table", "rerank_lift_from_visits",
+    "top_k_items_from_factors", "approx_top_k_recommendations", "approx_top_k_recall_report", "ndcg_given_factors", "ndcg_per_user",
     "recommendations_with_truth", "fold_ndcg_given_factors", "sampled_ndcg_estimate", "model_coverage",
     "train_als_implicit", "train_and_publish_factors", "train_publish_and_rerank", "predict_request_scores_from_model",
     "recommend_top_k_from_model", "tune_als_by_ndcg", "save_and_reload_tuned_model", "tuning_summary", "refit_best_and_publish",

@@ -118,6 +118,25 @@ def approx_top_k_recommendations(
     return approx_top_k(users, items, k, probe_fraction=probe_fraction)
 
 
+def approx_top_k_recall_report(spark: SparkSession, tables_dir: str, k: int = 10, probe_fraction: float = 0.1) -> DataFrame:
+    """Per vector length, how much of the exact top ``k`` the approximate search
+    finds with a probe budget of ``probe_fraction`` of the items."""
+    users, _ = _factors(spark, tables_dir)
+    exact = top_k_items_from_factors(spark, tables_dir, k).select("user_id", "item_id")
+    found = approx_top_k_recommendations(spark, tables_dir, k, probe_fraction).select("user_id", "item_id", F.lit(1).alias("hit"))
+    lists = exact.join(found, ["user_id", "item_id"], "left").groupBy("user_id").agg(F.count(F.lit(1)).alias("expected"), F.count("hit").alias("found"))
+    return (
+        lists.join(users.select("user_id", F.size("features").alias("length")), "user_id")
+        .groupBy("length")
+        .agg(
+            F.count(F.lit(1)).alias("users"),
+            F.sum("expected").alias("expected"),
+            F.sum("found").alias("found"),
+            F.avg(F.col("found") / F.col("expected")).alias("recall"),
+        )
+    )
+
+
 def model_coverage(spark: SparkSession, tables_dir: str, expected: int = 100) -> DataFrame:
     """Cold-start health: per kind, rated ids and how many the published
     factors cover with a row, a usable vector and the production length."""

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feedrank.operators import ranking, scoring, store
+from feedrank.operators import evaluation, ingest, ranking, scoring, store
 from feedrank.sources import tables as T
 from feedrank.sources.versioned import publish_version, read_published, run_folder
 
@@ -146,6 +147,32 @@ def merge_score_writebacks(
     return read_published(spark, target, "scores", version)
 
 
+def refresh_score_table(spark: SparkSession, tables_dir: str, target: str | None = None, max_user_id: int = 10000) -> DataFrame:
+    """Rebuild the score table from the current factors, so that no score of an
+    older model hides them: every cohort pair, and every pair that was stored or
+    written back. Pairs that cannot be scored any more are dropped."""
+    target = target or run_folder(spark, "refreshed_scores")
+    _, stored, users, items = _inputs(spark, tables_dir)
+    known = stored.select("user_id", "item_id").unionByName(T.read_score_writebacks(spark, tables_dir).select("user_id", "item_id"))
+    # Cohort users are scored with every item, so only the others' pairs are left.
+    others = scoring.score_pairs(known.filter(F.col("user_id") > max_user_id), users, items)
+    version = publish_version(
+        spark,
+        {"scores": cohort_scores(spark, tables_dir, max_user_id).unionByName(others)},
+        target,
+        range_partition={"scores": "user_id"},
+        sort_within={"scores": ["user_id", "item_id"]},
+    )
+    return read_published(spark, target, "scores", version)
+
+
+def rerank_lift_from_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily NDCG of the listed and the re-ranked order, judged by what users
+    visited within a day of their search."""
+    visits = ingest.classify_log(T.read_access_log(spark, tables_dir)).filter("reason IS NULL")
+    return evaluation.rerank_lift(*_inputs(spark, tables_dir), visits)
+
+
 def rerank_write_back(
     spark: SparkSession, tables_dir: str, target: str | None = None
 ) -> DataFrame:

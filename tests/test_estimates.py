@@ -32,6 +32,14 @@ def test_cluster_probing_recalls_the_exact_top_k(spark, tables_medium):
     assert approx.filter(F.col("position") > 10).count() == 0
 
 
+def test_recall_report_counts_exact_lists_and_is_full_without_a_budget(spark, tables_small):
+    exact = eval_jobs.top_k_items_from_factors(spark, tables_small)
+    report = eval_jobs.approx_top_k_recall_report(spark, tables_small, probe_fraction=1.0).collect()
+    assert sum(r.users for r in report) == exact.select("user_id").distinct().count()
+    assert sum(r.expected for r in report) == sum(r.found for r in report) == exact.count()
+    assert {r.recall for r in report} == {1.0}
+
+
 def test_sampled_ndcg_is_close_to_the_exact_mean(spark, tables_medium):
     exact = eval_jobs.ndcg_given_factors(spark, tables_medium).first()
     estimate = eval_jobs.sampled_ndcg_estimate(spark, tables_medium).first()

@@ -26,6 +26,8 @@ CASES = [
     ("writeback_conflicts", score_jobs.writeback_conflicts),
     ("merge_score_writebacks", score_jobs.merge_score_writebacks),
     ("rerank_write_back", score_jobs.rerank_write_back),
+    ("refresh_score_table", score_jobs.refresh_score_table),
+    ("rerank_lift_from_visits", score_jobs.rerank_lift_from_visits),
     ("parse_rating_lines", line_jobs.parse_rating_lines),
     ("rejected_rating_lines", line_jobs.rejected_rating_lines),
 ]
