@@ -125,7 +125,9 @@ def test_recommendations_from_a_model_have_no_repeats(spark):
 
 @pytest.mark.parametrize("population,expected", [(70, 0.97), (633, 0.79), (6039, 0.28), (10**7, 0.1)])
 def test_sample_fraction_follows_the_error_target(population, expected):
-    assert eval_jobs.sample_fraction(population, 0.02) == pytest.approx(expected, abs=0.01)
+    # Five standard deviations on top, as the number of users drawn by hash varies.
+    margin = 5 * (expected * (1 - expected) / population) ** 0.5
+    assert eval_jobs.sample_fraction(population, 0.02) == pytest.approx(min(1.0, expected + margin), abs=0.01)
 
 
 def test_train_and_publish_on_the_counting_log(spark, tmp_path):
