@@ -58,11 +58,16 @@ def block_top_k(users: pd.DataFrame, items: pd.DataFrame, k: int, chunk: int = 5
         return pd.DataFrame({"user_id": [], "item_id": [], "score": []}).astype(
             {"user_id": "int64", "item_id": "int64", "score": "float64"}
         )
-    order = np.argsort(items["item_id"].to_numpy(), kind="stable")
-    item_ids = items["item_id"].to_numpy()[order].astype(np.int64)
-    imat = np.asfortranarray(_stack(items["features"])[order])
-    umat = _stack(users["features"])
-    user_ids = users["user_id"].to_numpy().astype(np.int64)
+    ids = (x.to_numpy().astype(np.int64) for x in (users["user_id"], items["item_id"]))
+    return best_items(*ids, _stack(users["features"]), _stack(items["features"]), k, chunk)
+
+
+def best_items(
+    user_ids: np.ndarray, item_ids: np.ndarray, umat: np.ndarray, imat: np.ndarray, k: int, chunk: int = 512
+) -> pd.DataFrame:
+    """Top ``k`` items per user; row ``n`` of a matrix is the vector of id ``n``."""
+    order = np.argsort(item_ids, kind="stable")
+    item_ids, imat = item_ids[order], np.asfortranarray(imat[order])
     n_items = len(item_ids)
     take = min(k, n_items)
     sizes = _size(imat)
@@ -99,7 +104,7 @@ def block_top_k(users: pd.DataFrame, items: pd.DataFrame, k: int, chunk: int = 5
     )
 
 
-def _rank_within_user(candidates: DataFrame, k: int) -> DataFrame:
+def rank_within_user(candidates: DataFrame, k: int) -> DataFrame:
     w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id").asc())
     return (
         candidates.withColumn("position", F.row_number().over(w).cast("int"))
@@ -155,7 +160,7 @@ def top_k_scorable(
         .cogroup(i_blocks.groupBy("ub", "ib", "len"))
         .applyInPandas(score_group, TOPK_SCHEMA)
     )
-    return _rank_within_user(candidates, k).select("user_id", "position", "item_id", "score")
+    return rank_within_user(candidates, k).select("user_id", "position", "item_id", "score")
 
 
 def top_k_candidates(
@@ -203,7 +208,7 @@ def top_k_candidates(
         .select("user_id", "item_id", F.lit(0.0).alias("score"))
     )
     both = scored.select("user_id", "item_id", "score").unionByName(zero)
-    return _rank_within_user(both, k).select("user_id", "position", "item_id", "score")
+    return rank_within_user(both, k).select("user_id", "position", "item_id", "score")
 
 
 def top_k_brute_force(users: DataFrame, items: DataFrame, k: int) -> DataFrame:
@@ -214,6 +219,6 @@ def top_k_brute_force(users: DataFrame, items: DataFrame, k: int) -> DataFrame:
     u = users.select(F.col("user_id").cast("long").alias("user_id"), F.col("features").alias("uf"))
     i = items.select(F.col("item_id").cast("long").alias("item_id"), F.col("features").alias("itf"))
     pairs = u.crossJoin(i).select("user_id", "item_id", dot_or_zero("uf", "itf").alias("score"))
-    return _rank_within_user(pairs.filter(F.col("score").isNotNull()), k).select(
+    return rank_within_user(pairs.filter(F.col("score").isNotNull()), k).select(
         "user_id", "position", "item_id", "score"
     )

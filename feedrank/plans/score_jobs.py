@@ -81,14 +81,14 @@ def cohort_scores(spark: SparkSession, tables_dir: str, max_user_id: int = 10000
 def precompute_cohort_scores(
     spark: SparkSession, tables_dir: str, target: str | None = None, max_user_id: int = 10000
 ) -> DataFrame:
-    """Precompute and publish cohort scores, range-partitioned and sorted by
+    """Precompute and publish cohort scores, partitioned and sorted by
     user so that per-user lookups read few row groups."""
     target = target or run_folder(spark, "cohort_scores")
     version = publish_version(
         spark,
         {"scores": cohort_scores(spark, tables_dir, max_user_id)},
         target,
-        range_partition={"scores": "user_id"},
+        partition_by={"scores": "user_id"},
         sort_within={"scores": ["user_id", "item_id"]},
     )
     return read_published(spark, target, "scores", version)
@@ -141,7 +141,7 @@ def merge_score_writebacks(
         spark,
         {"scores": merged},
         target,
-        range_partition={"scores": "user_id"},
+        partition_by={"scores": "user_id"},
         sort_within={"scores": ["user_id", "item_id"]},
     )
     return read_published(spark, target, "scores", version)
@@ -160,7 +160,7 @@ def refresh_score_table(spark: SparkSession, tables_dir: str, target: str | None
         spark,
         {"scores": cohort_scores(spark, tables_dir, max_user_id).unionByName(others)},
         target,
-        range_partition={"scores": "user_id"},
+        partition_by={"scores": "user_id"},
         sort_within={"scores": ["user_id", "item_id"]},
     )
     return read_published(spark, target, "scores", version)
@@ -185,7 +185,7 @@ def rerank_write_back(
         spark,
         {"scores": store.write_back_computed(stored, resolved)},
         target,
-        range_partition={"scores": "user_id"},
+        partition_by={"scores": "user_id"},
         sort_within={"scores": ["user_id", "item_id"]},
     )
     return read_published(spark, target, "scores", version)

@@ -54,32 +54,21 @@ def publish_version(
     root: str,
     version: str | None = None,
     sort_within: dict[str, list[str]] | None = None,
-    range_partition: dict[str, str] | None = None,
+    partition_by: dict[str, str] | None = None,
 ) -> str:
     """Write ``tables`` as one new complete version under ``root``.
 
-    ``range_partition`` names a column per table to range-partition by, and
-    ``sort_within`` the columns to sort each file by, so lookups by that key
-    can skip row groups. Returns the version id.
+    ``partition_by`` names a column per table whose equal values go into one
+    file, and ``sort_within`` the columns to sort each file by, so lookups by
+    that key can skip row groups. Returns the version id.
     """
     version = version or new_version_id()
-    sort_within = sort_within or {}
-    range_partition = range_partition or {}
     for name, df in tables.items():
-        out = df
-        cached = None
-        if name in range_partition:
-            # Range partitioning samples its input in a separate job; caching
-            # the input keeps that job from computing the table twice.
-            cached = df.persist()
-            out = cached.repartitionByRange(F.col(range_partition[name]))
-        if name in sort_within:
-            out = out.sortWithinPartitions(*sort_within[name])
-        try:
-            out.write.mode("errorifexists").parquet(f"{root}/{version}/{name}")
-        finally:
-            if cached is not None:
-                cached.unpersist()
+        if name in (partition_by or {}):
+            df = df.repartition(partition_by[name])
+        if name in (sort_within or {}):
+            df = df.sortWithinPartitions(*sort_within[name])
+        df.write.mode("errorifexists").parquet(f"{root}/{version}/{name}")
     row = [(version, sorted(tables), _dt.datetime.now(_dt.timezone.utc))]
     manifest = spark.createDataFrame(
         row, "version string, tables array<string>, committed_at timestamp"
@@ -121,12 +110,12 @@ def write_factors(spark: SparkSession, users: DataFrame, items: DataFrame, root:
 
 
 def write_scores(spark: SparkSession, scores: DataFrame, root: str) -> str:
-    """Publish a score table as one new version, range-partitioned and
+    """Publish a score table as one new version, partitioned and
     sorted by user so per-user lookups read few row groups."""
     return publish_version(
         spark,
         {"scores": scores},
         root,
-        range_partition={"scores": "user_id"},
+        partition_by={"scores": "user_id"},
         sort_within={"scores": ["user_id", "item_id"]},
     )

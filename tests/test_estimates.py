@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from feedrank.operators import topk
+from feedrank.operators.approx import approx_top_k
 from feedrank.plans import eval_jobs, log_jobs
+from feedrank.sources import tables as T
 
 
 def test_item_reach_estimate_within_five_percent(spark, tables_medium):
@@ -45,3 +48,14 @@ def test_sampled_ndcg_is_close_to_the_exact_mean(spark, tables_medium):
     estimate = eval_jobs.sampled_ndcg_estimate(spark, tables_medium).first()
     assert abs(estimate["ndcg"] - exact["ndcg"]) <= 0.02
     assert estimate["users"] >= 0.1 * exact["users"]
+
+
+def test_probing_gives_full_lists_and_exact_scores(spark, tables_small):
+    users, items = T.read_user_factors(spark, tables_small), T.read_item_factors(spark, tables_small)
+    k = 60
+    exact = topk.top_k_scorable(users, items, k)
+    for probe_fraction in (0.01, 1.0):
+        found = approx_top_k(users, items, k, probe_fraction=probe_fraction, users_per_block=20, items_per_block=70)
+        counts = lambda df: {r["user_id"]: r["count"] for r in df.groupBy("user_id").count().collect()}
+        assert counts(found) == counts(exact)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, exact.collect()))

@@ -30,3 +30,15 @@ def test_a_version_without_its_manifest_row_stays_invisible(spark, tmp_path):
 
 def test_nothing_published_yet(spark, tmp_path):
     assert versioned.latest_version(spark, str(tmp_path / "empty")) is None
+
+
+def test_score_files_are_sorted_and_hold_whole_users(spark, tmp_path):
+    # Made-up scores of 50 users, written in mixed order.
+    scores = spark.range(1000).selectExpr("id * 7 % 50 user_id", "id item_id", "id / 3D score").repartition(6)
+    versioned.write_scores(spark, scores, str(tmp_path))
+    rows = versioned.read_published(spark, str(tmp_path), "scores").selectExpr("input_file_name() f", "user_id", "item_id").collect()
+    files = {}
+    for r in rows:
+        files.setdefault(r.f, []).append((r.user_id, r.item_id))
+    assert len(rows) == 1000 and all(x == sorted(x) for x in files.values())
+    assert sum(len({u for u, _ in x}) for x in files.values()) == 50
