@@ -14,6 +14,8 @@ INLINE = {
 }
 #: Elements that lay out a page; all others belong to the part around them.
 PARTS = {"html", "body", "div", "section", "article", "main", "nav", "header", "footer", "aside", "form", "dialog"}
+#: Elements that hold entries; they are parts too, inside the one around them.
+LISTS = {"ul", "ol", "dl", "menu", "table"}
 #: Parts that surround an article, and words that name such parts.
 AROUND = {"nav", "footer", "aside", "form", "dialog"}
 AROUND_NAMES = {
@@ -79,7 +81,7 @@ class Page(HTMLParser):
         inside = self.article[up] or tag in ("article", "main")
         around = tag in AROUND or tag not in ("html", "body", "main") and bool(names & AROUND_NAMES)
         around = around or not inside and (tag == "header" or "header" in names and tag != "body")
-        if tag in PARTS or around:
+        if tag in PARTS or tag in LISTS or around:
             self.labels.append(f"{tag}.{css}" if css else tag)
             self.parents.append(up)
             self.around.append(around or self.around[up])
@@ -103,31 +105,3 @@ class Page(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._unread:
             self._text.append(data)
-
-
-def match_trees(labels: list[str], parents: list[int], others: list[str], other_parents: list[int]) -> list[tuple[int, int]]:
-    """Simple tree matching: the largest set of pairs of equally labelled nodes
-    that keeps parents and the order of children."""
-    kids, other_kids = ([[] for _ in x] for x in (labels, others))
-    for all_kids, up in ((kids, parents), (other_kids, other_parents)):
-        for node, parent in enumerate(up):
-            if parent >= 0:
-                all_kids[parent].append(node)
-
-    def match(a: int, b: int) -> list[tuple[int, int]]:
-        if labels[a] != others[b]:
-            return []
-        row: list[list[tuple[int, int]]] = [[] for _ in range(len(other_kids[b]) + 1)]
-        for x in kids[a]:
-            new = [row[0]]
-            for j, y in enumerate(other_kids[b]):
-                best = max(row[j + 1], new[j], key=len)
-                if labels[x] == others[y]:
-                    both = match(x, y)
-                    if len(row[j]) + len(both) > len(best):
-                        best = row[j] + both
-                new.append(best)
-            row = new
-        return [(a, b), *row[-1]]
-
-    return match(0, 0)

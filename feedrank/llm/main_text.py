@@ -1,72 +1,79 @@
 """Take the main text out of web pages, with a template learned for each host.
 
-All pages of a host are aligned with one of them by simple tree matching. Parts
-whose text is the same on most pages belong to the host's template; parts whose
-text varies are slots for content. A page's main text is that of its article;
-where it marks none, it is what stands in the slots. Menus, adverts, forms and
-other parts that go with a page are left out by their names.
+A host's template is the text that most of its pages have at the same place: whole
+parts, and single blocks of some length inside parts that otherwise vary. A place
+is the path of parts that leads to it, so no page has to stand for the others. What
+is in the template is left out of every page, and so are menus, adverts, forms and
+other parts that go with a page by their names. Of the rest, a page's main text is
+that of its article, or all of it where no article is marked.
 
 What holds in odd cases: a null, empty or broken page gives what text it has, or
-an empty one; a page without a host is read without a template; every row gets
-its own result, also where ids are null or repeated.
+an empty one; a page without a host is read without a template; pages that say the
+same count once for the template, and those that say nothing do not count; every
+row gets its own result, also where ids are null or repeated.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedrank.llm.html_tree import Page, match_trees
+from feedrank.llm.html_tree import Page
 from feedrank.llm.tables import read_table, unused_name
 
-#: A part is constant if this share of a host's pages has the same text in it.
+#: Text is constant if this share of a host's pages has it at the same place.
 CONSTANT_SHARE = 0.6
 #: Hosts with fewer pages say nothing about what is constant.
 LEAST_PAGES = 3
+#: Shorter blocks, such as headings, recur in articles too; they go with their part.
+LEAST_BLOCK_WORDS = 4
 #: Templates of up to this many hosts are sent to all executors; more are joined.
 BROADCAST_HOSTS = 50_000
 
-_TREE = "labels array<string>, parents array<int>, texts array<string>"
-
 
 def host_of(url: Column) -> Column:
     """The host of a URL in lower case; null if it has none."""
     return F.nullif(F.lower(F.regexp_extract(url, "^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
 
 
-def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each page's parts, with a digest of the text right inside them."""
-    from hashlib import blake2b
+def _digest(*values: str) -> int:
+    return int.from_bytes(blake2b("\0".join(values).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
+def _keys(page: Page) -> list[tuple[int, int]]:
+    """For each block, what stands for its whole part and for the block alone, each
+    with its place. A short block has no key but that of its part."""
+    paths: list[str] = []
+    for label, parent in zip(page.labels, page.parents, strict=True):
+        paths.append(str(_digest(paths[parent] if parent >= 0 else "", label)))
+    inside: dict[int, list[str]] = {}
+    for node, text in page.blocks:
+        inside.setdefault(node, []).append(text)
+    whole = {node: _digest(paths[node], *texts) for node, texts in inside.items()}
+    return [(whole[node], _digest(paths[node], text) if text.count(" ") >= LEAST_BLOCK_WORDS - 1 else whole[node]) for node, text in page.blocks]
+
+
+def _main_blocks(page: Page, constant: Container[int] = ()) -> str:
+    """Text outside the template; that of the article, where it has any."""
+    keys = _keys(page) if constant else [(0, 0)] * len(page.blocks)
+    left = [(node, text) for (node, text), (part, block) in zip(page.blocks, keys, strict=True) if not page.around[node] and part not in constant and block not in constant]
+    return " ".join(text for node, text in left if page.article[node]) or " ".join(text for _, text in left)
 
+
+def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What each page says, as a digest, and the keys of its text."""
     for batch in batches:
         for i in range(0, batch.num_rows, 200):
-            part, out = batch.slice(i, 200), []
-            for html in part.column("html").to_pylist():
-                page = Page(html or "")
-                texts = [""] * len(page.labels)
-                for node, text in page.blocks:
-                    texts[node] += text + "\n"
-                out.append((page.labels, page.parents, [blake2b(x.encode("utf-8", "replace"), digest_size=8).hexdigest() if x else "" for x in texts]))
-            labels, parents, texts = zip(*out, strict=True)
-            kinds = pa.list_(pa.string()), pa.list_(pa.int32()), pa.list_(pa.string())
-            yield pa.record_batch([part.column("host"), *map(pa.array, (labels, parents, texts), kinds)], ["host", "labels", "parents", "texts"])
-
-
-def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each part of the host's first page: whether a page has it, and with
-    the same text."""
-    for batch in batches:
-        rows = []
-        for row in batch.to_pylist():
-            first = row["first"]
-            for mine, theirs in match_trees(row["labels"], row["parents"], first["labels"], first["parents"]):
-                rows.append((row["host"], theirs, int(row["texts"][mine] == first["texts"][theirs] != "")))
-        columns = list(zip(*rows, strict=True)) or [()] * 3
-        yield pa.record_batch([pa.array(columns[0], pa.string()), pa.array(columns[1], pa.int32()), pa.array(columns[2], pa.int32())], ["host", "part", "same"])
+            part = batch.slice(i, 200)
+            pages = [Page(html) for html in part.column("html").to_pylist()]
+            says = pa.array([_digest(_main_blocks(page)) for page in pages], pa.int64())
+            keys = pa.array([sorted({key for both in _keys(page) for key in both}) for page in pages], pa.list_(pa.int64()))
+            yield pa.record_batch([part.column("host"), says, keys], ["host", "says", "keys"])
 
 
 def _small(df: DataFrame, hosts: int) -> DataFrame:
@@ -74,31 +81,20 @@ def _small(df: DataFrame, hosts: int) -> DataFrame:
 
 
 def learn_templates(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> tuple[DataFrame, int]:
-    """``(host, labels, parents, constant)`` from all pages of each host, and
-    the number of hosts."""
+    """``(host, constant)`` from all pages of each host, and the number of hosts."""
     rows = pages.select(host_of(F.col(url_column)).alias("host"), F.col(html_column).alias("html")).where("host is not null and html is not null")
-    outlines = rows.mapInArrow(_outline, f"host string, {_TREE}").checkpoint()
-    whole = F.struct("labels", "parents", "texts")
-    first = outlines.groupBy("host").agg(F.min(whole).alias("first"), F.count("*").alias("pages")).where(f"pages >= {LEAST_PAGES}").checkpoint()
-    hosts = first.count()
-    aligned = outlines.join(_small(first, hosts), "host").select("host", "labels", "parents", "texts", "first").mapInArrow(_align, "host string, part int, same int")
-    counts = aligned.groupBy("host", "part").agg(F.sum("same").alias("same"))
-    constant = counts.join(_small(first.select("host", "pages"), hosts), "host").where(F.col("same") >= CONSTANT_SHARE * F.col("pages"))
-    constant = constant.groupBy("host").agg(F.collect_list("part").alias("constant"))
-    return constant.join(first, "host").select("host", "first.labels", "first.parents", "constant").checkpoint(), hosts
-
-
-def main_text(html: str, template: dict | None = None) -> str:
-    """The main text of one page."""
-    page = Page(html)
-    marked = {node for node, _ in page.blocks if page.article[node] and not page.around[node]}
-    if marked:
-        return " ".join(text for node, text in page.blocks if node in marked)
-    constant: set[int] = set()
-    if template:
-        known = set(template["constant"])
-        constant = {mine for mine, theirs in match_trees(page.labels, page.parents, template["labels"], template["parents"]) if theirs in known}
-    return " ".join(text for node, text in page.blocks if not page.around[node] and node not in constant)
+    outlines = rows.mapInArrow(_outline, "host string, says long, keys array<long>").where("size(keys) > 0")
+    outlines = outlines.groupBy("host", "says").agg(F.min("keys").alias("keys")).checkpoint()
+    sizes = outlines.groupBy("host").agg(F.count("*").alias("pages")).where(f"pages >= {LEAST_PAGES}").checkpoint()
+    hosts = sizes.count()
+    counts = outlines.select("host", F.explode("keys").alias("key")).groupBy("host", "key").agg(F.count("*").alias("same"))
+    constant = counts.join(_small(sizes, hosts), "host").where(F.col("same") >= CONSTANT_SHARE * F.col("pages"))
+    return constant.groupBy("host").agg(F.collect_list("key").alias("constant")).checkpoint(), hosts
+
+
+def main_text(html: str, constant: Container[int] = ()) -> str:
+    """The main text of one page, given the keys of its host's template."""
+    return _main_blocks(Page(html), constant)
 
 
 def _extract(html: int, template: int, schema: list[str]):
@@ -107,7 +103,7 @@ def _extract(html: int, template: int, schema: list[str]):
             for i in range(0, batch.num_rows, 200):
                 part = batch.slice(i, 200)
                 pages, templates = part.column(html).to_pylist(), part.column(template).to_pylist()
-                texts = [main_text(page or "", known) for page, known in zip(pages, templates, strict=True)]
+                texts = [main_text(page or "", frozenset(known or ())) for page, known in zip(pages, templates, strict=True)]
                 rest = [x for j, x in enumerate(part.columns) if j != template]
                 yield pa.record_batch([*rest, pa.array(texts, pa.string())], schema)
 
@@ -120,7 +116,7 @@ def extract_main_text(pages: DataFrame, url_column: str = "url", html_column: st
     pages = pages.drop("text")
     templates, hosts = learn_templates(pages, url_column, html_column)
     host, template = unused_name(pages, "host"), unused_name(pages, "template")
-    templates = templates.select(F.col("host").alias(host), F.struct("labels", "parents", "constant").alias(template))
+    templates = templates.select(F.col("host").alias(host), F.col("constant").alias(template))
     joined = pages.join(_small(templates, hosts), host_of(pages[url_column]) == templates[host], "left").drop(host)
     schema = T.StructType([*pages.schema.fields, T.StructField("text", T.StringType())])
     return joined.mapInArrow(_extract(pages.columns.index(html_column), len(pages.columns), schema.names), schema)

@@ -191,6 +191,15 @@ def test_main_text(spark):
     assert main_text("<header>H</header><article><header>Title</header>a<script>x</script><aside>b</aside></article><p>c") == "Title a"
 
 
+def test_recurring_text_inside_articles_is_left_out(spark):
+    """Made-up pages; no name gives away the notice, the links or the box."""
+    extra = "<p>Read more stories in our app</p><ul><li>Home<li>News</ul><div class='x'>Box</div>"
+    pages = [(i, f"http://a.org/{i}", f"<article><h2>Summary</h2><p>story {i}</p>{extra}</article>") for i in range(6)]
+    pages += [(i, f"http://copies.org/{i}", f"<p>{i}</p><article><p>one text on every page</p></article>") for i in range(6, 10)]
+    got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {**{i: f"Summary story {i}" for i in range(6)}, **dict.fromkeys(range(6, 10), "one text on every page")}
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     rows, draw = [], random.Random(3)
     for i in range(300):
