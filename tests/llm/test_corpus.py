@@ -200,6 +200,15 @@ def test_recurring_text_inside_articles_is_left_out(spark):
     assert got == {**{i: f"Summary story {i}" for i in range(6)}, **dict.fromkeys(range(6, 10), "one text on every page")}
 
 
+def test_empty_and_odd_pages_do_not_hide_the_template(spark):
+    """Made-up pages; the first of them in any order lack the recurring box."""
+    box = "<div class='z'>Our site</div>"
+    pages = [(i, f"http://a.org/{i}", f"<div class='c'>text {i}</div>{box}") for i in range(6)]
+    pages += [(6, "http://a.org/6", ""), (7, "http://a.org/7", "<p>bare"), (8, "http://a.org/8", "<div class='a'>other</div>")]
+    got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {**{i: f"text {i}" for i in range(6)}, 6: "", 7: "bare", 8: "other"}
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     rows, draw = [], random.Random(3)
     for i in range(300):
