@@ -26,6 +26,10 @@ from feedrank.llm.repeats import remove_repeats
 from feedrank.llm.tables import read_documents, read_table, set_aside, without_documents
 from feedrank.sources.versioned import run_folder
 
+#: Benchmark items of fewer words are names or everyday phrases; a document that
+#: holds one is no copy of the benchmark.
+LEAST_LEAKED_WORDS = 3
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that the quality classifiers reject."""
@@ -50,7 +54,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that hold benchmark passages."""
-    return without_documents(docs, find_leaks(docs, read_table(spark, tables, "benchmark")).select("doc_id"))
+    leaks = find_leaks(docs, read_table(spark, tables, "benchmark"))
+    return without_documents(docs, leaks.where(F.col("length") >= LEAST_LEAKED_WORDS).select("doc_id"))
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

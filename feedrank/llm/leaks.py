@@ -1,17 +1,19 @@
 """Find benchmark passages in training documents, changed words included.
 
-A mask picks some places of ``SPAN`` consecutive words. The words at those
+A mask picks some places of up to ``SPAN`` consecutive words. The words at those
 places, hashed, are a seed; words at the other places may differ. Each seed that
 a document shares with a benchmark item sets one against the other, and the
 words around it are compared one by one. A leak is a stretch of ``STRETCH``
 words (or the whole item, if shorter) of which at least ``SHARE`` are equal.
+Whichever of its words are changed, one of the masks fits between them, so each
+leak shares a seed and none is missed.
 
 Words are runs of letters and digits, with A-Z as a-z, so other punctuation or
 spacing does not hide a passage.
 
 What holds in odd cases: null and empty texts hold no words and match nothing;
-items of fewer than ``SPAN`` words must stand in a document word for word, those
-of fewer than ``LEAST`` words are not looked for; equal items are found alike.
+items of fewer than ``SPAN`` words, down to a single one, must stand in a document
+word for word; equal items are found alike.
 """
 
 from __future__ import annotations
@@ -27,15 +29,16 @@ from pyspark.sql import functions as F
 from feedrank.llm import words
 from feedrank.llm.tables import read_documents, read_table
 
-MASKS = ("110110101101", "111010011011", "101101110011", "110011101101")
+MASKS = ("110100111", "1110111", "1111101", "111000001011", "1101010011", "10011111", "110110000011", "11100100011")
 SPAN = 12
 STRETCH = 16
 SHARE = 0.75
-LEAST = 6
 #: Benchmark text that one pass over the documents looks for, in characters.
 BLOCK_CHARS = 8_000_000
 
 _BUCKETS = 22
+#: Shared seeds whose surroundings are compared at once.
+_AT_ONCE = 1 << 16
 _FOUND = "doc_id long, item_id long, start long, length long, equal long"
 
 
@@ -54,13 +57,15 @@ class _Index:
 
     def __init__(self, ids: np.ndarray, hashes: np.ndarray, first: np.ndarray):
         self.ids, self.hashes, self.first = ids, hashes, first
-        counts = np.diff(first)
-        self.masks = [*MASKS, *("1" * int(n) for n in np.unique(counts) if LEAST <= n < SPAN)]
+        self.counts = np.diff(first)
+        short = [int(n) for n in np.unique(self.counts) if 0 < n < SPAN]
+        self.masks = [*((mask, False) for mask in MASKS), *(("1" * n, True) for n in short)]
         self.tables = []
-        for mask in self.masks:
+        for mask, whole in self.masks:
             at, seeds = _seeds(self.hashes, self.first, mask)
-            if len(mask) < SPAN:
-                at, seeds = (x[np.isin(at, self.first[:-1][counts == len(mask)])] for x in (at, seeds))
+            size = self.counts[np.searchsorted(self.first, at, "right") - 1]
+            use = size == len(mask) if whole else size >= SPAN
+            at, seeds = at[use], seeds[use]
             order = np.argsort(seeds, kind="stable")
             full = np.zeros(1 << _BUCKETS, bool)
             full[seeds >> np.uint64(64 - _BUCKETS)] = True
@@ -69,7 +74,7 @@ class _Index:
     def hits(self, hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Distinct (item, document's word less item's word, document)."""
         out = [np.zeros((0, 3), np.int64)]
-        for mask, (known, origin, full) in zip(self.masks, self.tables, strict=True):
+        for (mask, whole), (known, origin, full) in zip(self.masks, self.tables, strict=True):
             at, seeds = _seeds(hashes, first, mask)
             maybe = full[seeds >> np.uint64(64 - _BUCKETS)]
             at, seeds = at[maybe], seeds[maybe]
@@ -78,9 +83,24 @@ class _Index:
             mine = np.repeat(at, count)
             theirs = origin[np.repeat(left, count) + np.arange(len(mine)) - np.repeat(np.cumsum(count) - count, count)]
             item, doc = (np.searchsorted(x, y, "right") - 1 for x, y in ((self.first, theirs), (first, mine)))
-            out.append(np.stack([item, mine - theirs, doc], axis=1))
+            if whole:  # the first place in each document stands for all
+                use = np.unique(doc * len(self.counts) + item, return_index=True)[1]
+            else:
+                parts = range(0, len(mine), _AT_ONCE)
+                use = np.concatenate([np.zeros(0, np.int64), *(i + self._alike(hashes, first, *(x[i : i + _AT_ONCE] for x in (mine, theirs, doc, item))) for i in parts)])
+            out.append(np.stack([item, mine - theirs, doc], axis=1)[use])
         return np.unique(np.concatenate(out), axis=0)
 
+    def _alike(self, hashes: np.ndarray, first: np.ndarray, mine: np.ndarray, theirs: np.ndarray, doc: np.ndarray, item: np.ndarray) -> np.ndarray:
+        """Which of the shared seeds lie in a stretch with enough equal words."""
+        low = np.maximum(first[doc] - mine, self.first[item] - theirs)
+        high = np.minimum(first[doc + 1] - mine, self.first[item + 1] - theirs)
+        total = np.zeros((2 * STRETCH, len(mine)), np.int8)
+        for row, j in enumerate(range(1 - STRETCH, STRETCH), 1):
+            same = hashes.take(mine + j, mode="clip") == self.hashes.take(theirs + j, mode="clip")
+            total[row] = total[row - 1] + (same & (j >= low) & (j < high))
+        return np.flatnonzero((total[STRETCH:] - total[:-STRETCH]).max(axis=0) >= SHARE * np.minimum(STRETCH, self.counts[item]))
+
     def compare(self, hashes: np.ndarray, begin: int, end: int, item: int, shift: int) -> tuple[int, int, int] | None:
         """The stretch of a document's words that the item covers: start,
         length and number of equal words; None if too few are equal."""

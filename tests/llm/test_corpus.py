@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import re
@@ -122,6 +123,17 @@ def test_leaks_are_found_with_changed_words(spark, docs):
     assert {(r.doc_id, r.item_id) for r in got.collect()} == {(1, 7), (1, 11), (2, 7), (2, 11), (5, 10)}
 
 
+def test_leaks_are_found_whichever_words_are_changed(spark):
+    """All ways to change a quarter of the words, and items of one to five words."""
+    rows, items = [], [(n, " ".join(some_words(40 + n, n))) for n in (1, 3, 5, 12, 16)]
+    for n, text in items:
+        for places in itertools.combinations(range(n), n // 4 if n >= 12 else 0):
+            rows.append((n * 10_000 + len(rows), " ".join(["before", *("other" if i in places else w for i, w in enumerate(text.split())), "after"])))
+    got = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in got if r.doc_id // 10_000 == r.item_id} == {(i, i // 10_000) for i, _ in rows}
+    assert len(rows) == 3 + 220 + 1820
+
+
 def test_suffix_automaton_matches_brute_force():
     draw = random.Random(1)
     for _ in range(100):
