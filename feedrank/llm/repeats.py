@@ -3,9 +3,9 @@
 A window is ``width`` consecutive words of one document. The smallest hash of
 ``anchor_words`` consecutive words inside it is its minimiser. Neighbouring
 windows mostly share one, so they travel as one packed string to the partition
-of that minimiser, where a sort brings equal windows together. The string holds 32
-bits of each window's hash; with the 64 bits of the minimiser they tell windows
-apart.
+of that minimiser, where a sort brings equal windows together. The string holds a
+64-bit hash of each window, so that different ones stay apart even where very many
+share a minimiser.
 
 What holds in odd cases: a null or empty text has no words and stays as it is;
 a document without an id is neither changed nor compared; rows that share an id
@@ -90,8 +90,8 @@ def _pack(width: int, anchor_words: int):
                 count = np.diff(np.append(begin, len(at)))
                 send = np.add.reduceat(~known, begin, dtype=np.int64) > 0
                 rows, sizes = begin[send], count[send]
-                packed = (codes >> np.uint64(32)).astype(np.uint32)[np.repeat(send, count)]
-                yield _rows(anchors[place[rows]], ids[rows], start[rows], sizes, words.binary_rows(packed.view(np.uint8), np.append(0, np.cumsum(sizes)) * 4))
+                packed = codes[np.repeat(send, count)]
+                yield _rows(anchors[place[rows]], ids[rows], start[rows], sizes, words.binary_rows(packed.view(np.uint8), np.append(0, np.cumsum(sizes)) * 8))
                 if not send.all():
                     i, s, n = _spans(np.repeat(~send, count), ids, start)
                     yield _rows(words.mix((i + s).astype(np.uint64)), i, s, n, pa.nulls(len(i), pa.binary()))
@@ -121,11 +121,10 @@ def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         same = anchor[1:] == anchor[:-1]
         use = np.append(same, True) | np.append(anchor[0] == last, same) | (anchor == anchor[-1])
         bounds = np.frombuffer(packed.buffers()[1], np.int32)[packed.offset : packed.offset + len(packed) + 1]
-        codes = np.frombuffer(packed.buffers()[2], np.uint8)[bounds[0] : bounds[-1]].view(np.uint32)[np.repeat(use, count)]
+        codes = np.frombuffer(packed.buffers()[2], np.uint8)[bounds[0] : bounds[-1]].view(np.uint64)[np.repeat(use, count)]
         anchor, ids, start, count = anchor[use], ids[use], start[use], count[use]
         each = np.repeat(np.arange(len(count)), count)
         place = start[each] + np.arange(len(each)) - np.repeat(np.cumsum(count) - count, count)
-        codes = words.mix(anchor.view(np.uint64)[each] ^ (codes.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)))
         if anchor[0] != last:
             seen = [x[:0] for x in seen]
         n = len(seen[0])

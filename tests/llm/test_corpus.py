@@ -72,6 +72,18 @@ def test_repeated_passages_match_brute_force(docs):
     assert got[0].start == 7
 
 
+def test_windows_with_half_a_hash_in_common_are_no_repeats(spark):
+    """One passage with many different words after it; those kept here agree in
+    the upper half of their window's hash."""
+    passage = " ".join(some_words(9, 19))
+    texts = [f"{passage} x{i}" for i in range(300_000)]
+    codes = words.runs_hash(words.find_words(pa.array(texts)).hashes(), 20)[::20] >> np.uint64(32)
+    _, group, count = np.unique(codes, return_inverse=True, return_counts=True)
+    rows = [(int(i), texts[i]) for i in np.flatnonzero(count[group] > 1)]
+    assert len(rows) > 4
+    assert {r.n_removed for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()} == {0}
+
+
 def test_near_copies_match_brute_force(spark, docs):
     for k in (2, 5):
         sets = {}
