@@ -28,6 +28,9 @@ BOILERPLATE = (
     "accept (all )?cookies|we use cookies|privacy policy|terms of (use|service)|all rights reserved"
     "|subscribe to our newsletter|click here to|enable javascript|share (this )?on (facebook|twitter)|powered by wordpress"
 )
+#: A line is boilerplate if such phrases make up at least this share of its words;
+#: prose may mention them.
+PHRASE_SHARE = 0.2
 #: A document is dropped when lines with over this share of its words fail.
 LOST_SHARE = 0.5
 LEAST_WORDS = 50
@@ -78,7 +81,9 @@ def line_fails(line: Column) -> Column:
     words = F.regexp_count(line, F.lit("[^ \\x09-\\x0D]+"))
     marked = F.regexp_count(line, F.lit("[#*$%&<>~^=_{}]{2,}|[!?]{2,}"))
     bars = _count(line, "|")
-    return (marked > words * MARKED_SHARE) | ((bars >= MENU_BARS) & (bars * 5 >= words)) | F.lower(line).rlike(BOILERPLATE)
+    phrases = F.array_join(F.regexp_extract_all(F.lower(line), F.lit(f"({BOILERPLATE})"), F.lit(0)), " ")
+    boilerplate = F.lower(line).rlike(BOILERPLATE) & (F.regexp_count(phrases, F.lit("[^ \\x09-\\x0D]+")) >= words * PHRASE_SHARE)
+    return (marked > words * MARKED_SHARE) | ((bars >= MENU_BARS) & (bars * 5 >= words)) | boilerplate
 
 
 def judge_lines(docs: DataFrame, text_column: str = "text") -> DataFrame:

@@ -179,6 +179,13 @@ def test_line_rules(docs, spark):
     assert got[1].kept and got[3].kept and not got[2].kept and got[3].clean_text == prose and got[2].n_dup_lines == 19
 
 
+def test_prose_may_mention_boilerplate_phrases(spark):
+    prose = f"{' '.join(some_words(31, 60))} changed its privacy policy {' '.join(some_words(32, 20))}."
+    footer = "Copyright Example Press. All rights reserved. Privacy policy"
+    row = judge_lines(spark.createDataFrame([(1, f"{prose}\n{footer}")], "doc_id long, text string")).first()
+    assert row.kept and row.clean_text == prose
+
+
 def test_packing_is_an_exact_round_trip(docs):
     from tokenizers import Tokenizer
 
