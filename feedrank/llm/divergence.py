@@ -18,42 +18,59 @@ gives an empty result.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedrank.llm import words
 from feedrank.llm.tables import BROADCAST_IDS, read_documents
 
-#: Runs of ASCII letters and of characters beyond ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 LEAST_DOCUMENTS = 10
 TOP = 10
 SHARES = 1_000_000_000
 #: Shares that one task compares at a time, or so.
-BLOCK_SHARES = 2_000_000
+BLOCK_SHARES = 500_000
+#: Text whose terms are counted together before they leave a task.
+STEP_BYTES = 8 << 20
 
-_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+#: Terms are made of ASCII letters and of characters beyond ASCII.
+_BETWEEN = np.array([x < 128 and not chr(x).isalpha() for x in range(256)])
 _GROUP, _KEY = ["lang", "source"], ["digest", "spelling"]
 
 
-def _terms(text: Column) -> Column:
-    return F.regexp_extract_all(F.translate(text, _CAPITALS, _CAPITALS.lower()), F.lit(TERM), F.lit(0))
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in words.steps(batch, "text", STEP_BYTES):
+            lang, source = (part.column(x).dictionary_encode() for x in _GROUP)
+            group = lang.indices.to_numpy().astype(np.int64) * len(source.dictionary) + source.indices.to_numpy()
+            order = np.argsort(group, kind="stable")
+            part, group = part.take(pa.array(order)), group[order]
+            found = words.find_words(part.column("text"), _BETWEEN)
+            terms = found.texts(lower=True).dictionary_encode()
+            order = np.argsort(terms.indices.to_numpy(), kind="stable")
+            # Equal terms now lie together, and among them those of one group and document.
+            term, doc = terms.indices.to_numpy()[order], found.documents()[order]
+            differs = lambda x: np.append(True, x[1:] != x[:-1])[: len(x)]
+            new = differs(term) | differs(group[doc])
+            at = np.flatnonzero(new)
+            docs = np.add.reduceat((new | differs(doc)).astype(np.int64), at) if len(at) else at
+            owner = pa.array(doc[at])
+            columns = [part.column("lang").take(owner), part.column("source").take(owner), terms.dictionary.take(pa.array(term[at])), pa.array(np.diff(np.append(at, len(term)))), pa.array(docs)]
+            yield pa.record_batch(columns, [*_GROUP, "term", "n", "docs"])
 
 
-def _tally(docs: DataFrame, terms: Column) -> DataFrame:
-    """Each group's terms with their number and that of the documents that hold
-    them. A document's terms are sorted, so that the first of its kind is known."""
-    rows = docs.select(*_GROUP, F.sort_array(terms).alias("terms")).select(*_GROUP, "terms", F.posexplode("terms").alias("at", "term"))
-    first = (F.col("at") == 0) | (F.col("term") != F.col("terms")[F.greatest(F.col("at") - 1, F.lit(0))])
-    return rows.select(*_GROUP, "term", first.cast("long").alias("first")).groupBy(*_GROUP, "term").agg(F.count("*").alias("n"), F.sum("first").alias("docs"))
+def _tally(docs: DataFrame) -> DataFrame:
+    """Terms of each group with their number and that of the documents that hold
+    them, added up for a few megabytes of text at a time."""
+    return docs.select("text", *_GROUP).mapInArrow(_count, "lang string, source string, term string, n long, docs long")
 
 
-def _small(rows: DataFrame) -> DataFrame | None:
-    """``rows`` to be sent to all executors, if there are few enough."""
-    return F.broadcast(rows) if rows.count() <= BROADCAST_IDS else None
+def _join(rows: DataFrame, other: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join with a table that is sent to all executors if it is small enough."""
+    return rows.join(F.broadcast(other) if other.count() <= BROADCAST_IDS else other, on, how)
 
 
 def count_terms(docs: DataFrame, least: int = LEAST_DOCUMENTS, digest: Callable[[Column], Column] = F.xxhash64) -> tuple[DataFrame, DataFrame]:
@@ -62,20 +79,22 @@ def count_terms(docs: DataFrame, least: int = LEAST_DOCUMENTS, digest: Callable[
     First ``(lang, source, digest, spelling, n)``, where ``spelling`` is empty unless
     other terms have the same digest; then ``(digest, text)`` for the empty ones.
     """
-    counts = _tally(docs, F.transform(_terms(F.col("text")), lambda term: digest(term))).withColumnRenamed("term", "digest").checkpoint()
+    added = [F.sum(x).alias(x) for x in ("n", "docs")]
+    tally = _tally(docs).withColumn("digest", digest(F.col("term")))
+    counts = tally.groupBy(*_GROUP, "digest").agg(*added).checkpoint()
     kept = counts.groupBy("lang", "digest").agg(F.sum("docs").alias("docs")).where(F.col("docs") >= least).select("lang", "digest").checkpoint()
     digests = kept.select("digest").distinct().checkpoint()
-    texts = docs.select(F.explode(F.array_distinct(_terms(F.col("text")))).alias("text")).select(digest(F.col("text")).alias("digest"), "text")
-    few = _small(digests)
-    texts = texts.distinct().join(digests, "digest", "left_semi") if few is None else texts.join(few, "digest", "left_semi").distinct()
+    whole = docs.select("text", *(F.lit("").alias(x) for x in _GROUP))
+    texts = _tally(whole).select(digest(F.col("term")).alias("digest"), F.col("term").alias("text"))
+    # Where the digests are too many to be sent, fewer texts should meet them.
+    texts = texts if digests.count() <= BROADCAST_IDS else texts.distinct()
+    texts = _join(texts, digests, "digest", "left_semi").distinct()
     texts = texts.groupBy("digest").agg(F.min("text").alias("text"), F.max("text").alias("last")).checkpoint()
     shared = texts.where("text != last").select("digest").checkpoint()
     counts = counts.join(kept, ["lang", "digest"], "left_semi").select(*_GROUP, "digest", F.lit("").alias("spelling"), "n", "docs")
     if not shared.isEmpty():
-        few = _small(shared)
-        among = lambda rows: rows.join(shared if few is None else few, "digest", "left_semi")
-        again = _tally(docs, _terms(F.col("text"))).select(*_GROUP, digest(F.col("term")).alias("digest"), F.col("term").alias("spelling"), "n", "docs")
-        counts = counts.join(shared, "digest", "left_anti").unionByName(among(again))
+        again = _join(tally, shared, "digest", "left_semi").groupBy(*_GROUP, "digest", F.col("term").alias("spelling")).agg(*added)
+        counts = counts.join(shared, "digest", "left_anti").unionByName(again)
         counts = counts.withColumn("held", F.sum("docs").over(Window.partitionBy("lang", *_KEY))).where(F.col("held") >= least)
     return counts.select(*_GROUP, *_KEY, "n").checkpoint(), texts.where("text = last").select("digest", "text")
 
@@ -109,12 +128,12 @@ def _compare(table: pa.Table) -> pa.Table:
 
 def _between_sources(shares: DataFrame, groups: DataFrame) -> DataFrame:
     """The difference of every two sources of a language, over all its terms."""
-    sizes = groups.groupBy("lang").agg(F.greatest(F.ceil(F.count("*") * F.max("terms") / BLOCK_SHARES), F.lit(1)).cast("int").alias("blocks"))
+    sizes = groups.groupBy("lang").agg(F.greatest(F.ceil(F.count("*") * F.max("terms") / BLOCK_SHARES), F.lit(1)).cast("int").alias("blocks")).checkpoint()
     block = F.pmod(F.xxhash64(*_KEY), F.col("blocks")).cast("int")
-    held = shares.join(sizes, "lang").select(*_GROUP, F.concat_ws(" ", F.col("digest").cast("string"), "spelling").alias("term"), "share", block.alias("block"))
+    held = _join(shares, sizes, "lang").select(*_GROUP, F.concat_ws(" ", F.col("digest").cast("string"), "spelling").alias("term"), "share", block.alias("block"))
     lacked = _share(F.lit(0), F.col("total"), F.col("terms"))
-    lacking = groups.join(sizes, "lang").select(*_GROUP, F.lit(None).cast("string").alias("term"), lacked.alias("share"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-    parts = held.unionByName(lacking).groupBy("lang", "block").applyInArrow(_compare, "lang string, source string, item string, value long")
+    lacking = _join(groups, sizes, "lang").select(*_GROUP, F.lit(None).cast("string").alias("term"), lacked.alias("share"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    parts = held.unionByName(lacking).repartition("lang", "block").groupBy("lang", "block").applyInArrow(_compare, "lang string, source string, item string, value long")
     return parts.where("source != item").groupBy(*_GROUP, "item").agg(F.sum("value").alias("value"))
 
 
@@ -142,7 +161,7 @@ def audit_sources(docs: DataFrame, least: int = LEAST_DOCUMENTS, top: int = TOP,
     languages = in_language.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("n").alias("all"))
     groups = docs.select(*_GROUP).distinct().join(counts.groupBy(*_GROUP).agg(F.sum("n").alias("total")), _GROUP, "left").join(languages.select("lang", "terms"), "lang", "left")
     groups = groups.fillna(0, ["total", "terms"]).checkpoint()
-    shares = counts.join(groups, _GROUP).select(*_GROUP, *_KEY, _share(F.col("n"), F.col("total"), F.col("terms")).alias("share")).checkpoint()
+    shares = _join(counts, groups, _GROUP).select(*_GROUP, *_KEY, _share(F.col("n"), F.col("total"), F.col("terms")).alias("share")).checkpoint()
     in_language = in_language.join(languages, "lang").withColumn("usual", _share(F.col("n"), F.col("all"), F.col("terms")))
     rank = F.row_number().over(Window.partitionBy(*_GROUP).orderBy(F.desc("value"), "item"))
     pairs = _between_sources(shares, groups).withColumn("rank", rank)

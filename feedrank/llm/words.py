@@ -89,6 +89,15 @@ class Words:
             i = j
         return mix(out)
 
+    def texts(self, lower: bool = False) -> pa.Array:
+        """The words as strings; ``lower`` takes A-Z as a-z."""
+        edges = np.zeros(len(self.data) + 1, np.int8)
+        edges[self.starts] += 1
+        edges[self.ends] -= 1
+        data = self.data[np.cumsum(edges[:-1], dtype=np.int8).astype(bool)]
+        bounds = np.append(0, np.cumsum(self.ends - self.starts)).astype(np.int32)
+        return pa.Array.from_buffers(pa.string(), len(self.starts), [None, pa.py_buffer(bounds), pa.py_buffer(_LOWER[data] if lower else data)])
+
 
 def find_words(texts: pa.Array, breaks: np.ndarray = _SPACE) -> Words:
     """The words of each text; a null text has none. ``breaks`` says which
