@@ -21,6 +21,13 @@ def is_usable(v: Column | str) -> Column:
     return F.coalesce(F.size(v) > 0, F.lit(False))
 
 
+def is_current(v: Column | str, length: int) -> Column:
+    """Of the current model's length, with finite values only."""
+    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
+    v = _col(v)
+    return F.coalesce((F.size(v) == length) & F.forall(v, finite), F.lit(False))
+
+
 def vector_length(v: Column | str) -> Column:
     """Length of a usable vector, else null."""
     v = _col(v)

@@ -132,6 +132,13 @@ def ingest_hour_start(key: Column | str = "key") -> Column:
     )
 
 
+def ingest_day(key: Column | str = "key") -> Column:
+    """The date part of an hour key ``yyyymmddhh``, or null if it is no date."""
+    key = F.col(key) if isinstance(key, str) else key
+    day = F.substring(key.cast("string"), 1, 8)
+    return F.when(key.cast("string").rlike(r"\A[0-9]{10}\z"), F.try_to_timestamp(F.concat(day, F.lit("+0000")), F.lit("yyyyMMddZ")).cast("date"))
+
+
 def late_visits(log: DataFrame, max_lateness_ms: int = 3_600_000) -> DataFrame:
     """Visits whose client time lies more than ``max_lateness_ms`` before the
     start of the ingest hour they were filed under."""
