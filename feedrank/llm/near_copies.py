@@ -13,9 +13,9 @@ Documents with equal sets are one candidate. Within a key, documents are first
 set against one leader instead of each other, which links most copies. Documents
 that look alike by their sketches make a cloud. Where a cloud still has several
 groups, all documents outside the largest one are compared with the whole cloud,
-block by block inside tasks; only links leave a task. Documents of different
-clouds that share a key are compared pair by pair. So no link between groups is
-missed, and a cloud of many copies costs a few rows per copy.
+block by block inside tasks; only links leave a task. Documents that share a key with
+another cloud are compared with that whole cloud in the same way. So no link between
+groups is missed, and a cloud of many copies costs a few rows per copy.
 
 What holds in odd cases: a text with fewer words than a shingle is one shingle; a
 null text or one without words has no shingle and is linked with nothing; rows
@@ -185,37 +185,42 @@ def _compare_blocks(similarity: int):
     return run
 
 
-def _within_clouds(docs: DataFrame, texts: DataFrame, k: int, similarity: int) -> DataFrame:
-    """Links between the groups of each cloud; ``docs`` has id, n, component and
-    cloud."""
+def _visits(keyed: DataFrame) -> DataFrame:
+    """``(id, cloud)`` of documents and other clouds that they share a key with. Of
+    two clouds, the documents of one visit the other; the largest of a key is only
+    ever visited."""
+    size = keyed.groupBy("key", "cloud").count()
+    main = size.groupBy("key").agg(F.max_by("cloud", F.struct("count", "cloud")).alias("main"), F.count("*").alias("clouds")).where("clouds > 1").select("key", "main").checkpoint()
+    outside = keyed.join(main, "key").where("cloud != main")
+    others = size.join(main.select("key"), "key", "left_semi").select("key", F.col("cloud").alias("other"))
+    met = outside.join(others, "key").where("other = main or cloud < other")
+    return met.select("id", F.col("other").alias("cloud")).distinct()
+
+
+def _compare_clouds(docs: DataFrame, visits: DataFrame, texts: DataFrame, k: int, similarity: int) -> DataFrame:
+    """Links between the groups of each cloud, and with the documents that visit it;
+    ``docs`` has id, n, component and cloud."""
     size = docs.groupBy("cloud", "component").agg(F.count("*").alias("count"), F.sum("n").alias("n"))
     largest = F.max_by(F.struct("component", "n"), F.struct("count", "component"))
-    clouds = size.groupBy("cloud").agg(largest.alias("main"), F.sum("n").alias("n"), F.count("*").alias("groups")).where("groups > 1")
-    blocks = lambda n: F.ceil(n / BLOCK_SHINGLES).cast("int")
-    clouds = clouds.select("cloud", F.col("main.component").alias("main"), blocks(F.col("n")).alias("blocks"), blocks(F.col("n") - F.col("main.n")).alias("outside_blocks"))
-    docs = docs.join(clouds, "cloud").checkpoint()
-    docs = docs.join(_shingle_sets(texts, docs.select("id"), k), "id")
+    visitors = visits.join(docs.select("id", "n", "component"), "id").checkpoint()
+    clouds = size.groupBy("cloud").agg(largest.alias("main"), F.sum("n").alias("n"), F.count("*").alias("groups"))
+    clouds = clouds.join(visitors.groupBy("cloud").agg(F.sum("n").alias("visiting")), "cloud", "left").where("groups > 1 or visiting is not null")
+    blocks = lambda n: F.greatest(F.ceil(n / BLOCK_SHINGLES), F.lit(1)).cast("int")
+    outside_n = F.col("n") - F.col("main.n") + F.coalesce("visiting", F.lit(0))
+    clouds = clouds.select("cloud", F.col("main.component").alias("main"), blocks(F.col("n")).alias("blocks"), blocks(outside_n).alias("outside_blocks")).checkpoint()
+    columns = ["cloud", "id", "component", "main", "blocks", "outside_blocks"]
+    members = docs.join(clouds, "cloud").select(*columns).checkpoint()
+    outside = members.where("component != main").unionAll(visitors.join(clouds, "cloud").select(*columns))
+    sets = _shingle_sets(texts, members.select("id").unionAll(visitors.select("id")).distinct().checkpoint(), k)
     own = lambda n: F.pmod(F.xxhash64("id"), n).cast("int")
     each = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
-    outside = docs.where("component != main").withColumn("i", own(F.col("outside_blocks"))).withColumn("j", each(F.col("blocks")))
-    members = docs.withColumn("j", own(F.col("blocks"))).withColumn("i", each(F.col("outside_blocks")))
+    outside = outside.withColumn("i", own(F.col("outside_blocks"))).withColumn("j", each(F.col("blocks")))
+    members = members.withColumn("j", own(F.col("blocks"))).withColumn("i", each(F.col("outside_blocks")))
     columns = [F.col(x).alias(x) for x in ("cloud", "i", "j", "id", "component", "set")]  # new columns, as both sides come from one table
-    left, right = (x.select(*columns).groupBy("cloud", "i", "j") for x in (outside, members))
+    left, right = (x.join(sets, "id").select(*columns).groupBy("cloud", "i", "j") for x in (outside, members))
     return left.cogroup(right).applyInArrow(_compare_blocks(similarity), "a long, b long").checkpoint()
 
 
-def _apart(keyed: DataFrame) -> DataFrame:
-    """Pairs of different groups that share a key: each document outside the
-    key's largest group with all that are in other groups."""
-    size = keyed.groupBy("key", "component").count()
-    main = size.groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("groups")).where("groups > 1")
-    members = keyed.join(main, "key")
-    a = members.where("component != main").select("key", F.col("id").alias("a"), F.col("component").alias("group_a"))
-    b = members.select("key", F.col("id").alias("b"), F.col("component").alias("group_b"), "main")
-    met = a.join(b, "key").where("group_a != group_b and (group_b = main or a < b)")
-    return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
 def _led(keyed: DataFrame) -> DataFrame:
     """Every document with the leader of each of its keys, which is the first in
     an order drawn by hash."""
@@ -254,10 +259,9 @@ def group_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: s
     looks = alike(_led(keyed)).groupBy("a").agg(F.max_by("b", F.struct("similarity", "b")).alias("b")).coalesce(tasks).checkpoint()
     links = _verify(looks, texts, shingle_words, similarity)
     groups, clouds = connected_components(links), connected_components(looks)
-    cloudy = origins.select("id", "n").join(clouds.select(F.col("node").alias("id"), F.col("component").alias("cloud")), "id")
-    links = links.unionAll(_within_clouds(grouped(cloudy, groups, "component"), texts, shingle_words, similarity))
-    apart = alike(_apart(grouped(keyed, clouds, "component").coalesce(tasks))).select("a", "b").checkpoint()
-    groups = connected_components(links.unionAll(_verify(apart, texts, shingle_words, similarity)))
+    in_clouds = grouped(grouped(origins.select("id", "n"), clouds, "cloud"), groups, "component").coalesce(tasks).checkpoint()
+    visits = _visits(keyed.join(in_clouds.select("id", "cloud"), "id").coalesce(tasks).checkpoint())
+    groups = connected_components(links.unionAll(_compare_clouds(in_clouds, visits, texts, shingle_words, similarity)))
 
     copies = sketches.select("id", "n", "digest").join(first, "digest", "left").select("id", "n", F.coalesce("origin", "id").alias("origin"))
     return copies.join(groups, copies.origin == groups.node, "left").select("id", F.col("n").alias("n_shingles"), F.coalesce("component", "origin").alias("component"))

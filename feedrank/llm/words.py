@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,8 @@ import pyarrow.compute as pc
 
 #: Bytes of text that one step works on; a longer document makes a step alone.
 STEP_BYTES = 2 << 20
+#: Words of more bytes get a cryptographic hash.
+LONG_WORD = 64
 _SLICE = 1 << 16
 
 _SPACE = np.zeros(256, bool)
@@ -87,7 +90,12 @@ class Words:
             a, b = self.starts[i:j] - at, self.ends[i:j] - at
             out[i:j] = (total[b] - total[a]) * down[a]
             i = j
-        return mix(out)
+        out = mix(out)
+        # Sums of powers can agree for long words that repeat a pattern.
+        for i in np.flatnonzero(self.ends - self.starts > LONG_WORD).tolist():
+            word = self.data[self.starts[i] : self.ends[i]]
+            out[i] = int.from_bytes(blake2b(_LOWER[word] if lower else word, digest_size=8).digest(), "little")
+        return out
 
     def texts(self, lower: bool = False) -> pa.Array:
         """The words as strings; ``lower`` takes A-Z as a-z."""

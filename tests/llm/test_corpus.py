@@ -56,6 +56,24 @@ def test_words_and_hashes():
     assert len(set(zip(expected, hashes, strict=True))) == len(set(expected)) == len(set(hashes))
 
 
+def test_long_words_of_one_pattern_differ():
+    """Doubling patterns (ab, abba, abbabaab...) defeat sums of powers."""
+    a, b = "a", "b"
+    for _ in range(11):
+        a, b = a + b, b + a
+        one, other, upper, lower = words.find_words(pa.array([a, b, a.upper(), a])).hashes(lower=True).tolist()
+        assert one != other and one == upper == lower
+
+
+def test_visits_grow_with_the_rows_of_a_key(spark):
+    """A cloud of many copies is visited, not paired with row by row."""
+    from feedrank.llm.near_copies import _visits
+
+    rows = lambda n: spark.createDataFrame([(i, 1, 0) for i in range(n)] + [(10_000 + i, 1, 10_000 + i % 3) for i in range(9)], "id long, key long, cloud long")
+    few, many = (_visits(rows(n)).collect() for n in (50, 5_000))
+    assert sorted(few) == sorted(many) and len(many) == 9 + 2 * 3 + 3
+
+
 def test_repeated_passages_match_brute_force(docs):
     got = {r.doc_id: r for r in remove_repeats(docs).collect() if r.doc_id is not None}
     seen: set[tuple] = set()
