@@ -83,9 +83,10 @@ def telling(rows: Rows, positive: np.ndarray, most: int, least_rows: int = 5) ->
     return best[z[best] > 0]
 
 
-def fit(rows: Rows, grades: np.ndarray, n_grades: int, most_features: int = 2000, penalty: float = 2e-5, steps: int = 250) -> Grader:
+def fit(rows: Rows, grades: np.ndarray, n_grades: int, most_features: int = 2000, penalty: float = 2e-5, steps: int = 250, start: np.ndarray | float = 0.0) -> Grader:
     """Fit by gradient steps on the whole sample. A sample without rows gives a
-    model that calls every grade above the lowest unlikely."""
+    model that calls every grade above the lowest unlikely. Where another model has
+    scored the rows already (``start``), this one learns what to add."""
     share = np.array([(grades > k).mean() if len(grades) else 0 for k in range(n_grades - 1)])
     cuts = -np.log((share + 1e-3) / (1 - share + 1e-3))
     cuts = np.maximum.accumulate(cuts + 1e-2 * np.arange(len(cuts)))
@@ -106,7 +107,7 @@ def fit(rows: Rows, grades: np.ndarray, n_grades: int, most_features: int = 2000
     for step in range(1, steps + 1):
         w, gaps = free[: len(used)], np.exp(free[len(used) + 1 :])
         cuts = free[len(used)] + np.append(0, np.cumsum(gaps))
-        chance = _logistic(np.bincount(row, w[at], len(rows))[:, None] - cuts)
+        chance = _logistic((start + np.bincount(row, w[at], len(rows)))[:, None] - cuts)
         bounds = np.hstack([np.ones((len(rows), 1)), chance, np.zeros((len(rows), 1))])
         upper, lower = bounds[each, grades], bounds[each, grades + 1]
         by_score = (1 - upper - lower) / len(rows)
@@ -138,9 +139,21 @@ def rows_of(lists: pa.ChunkedArray) -> Rows:
     return Rows(np.append(0, np.cumsum([len(x) for x in parts])).astype(np.int64), np.concatenate([np.zeros(0, np.int32), *parts]))
 
 
-def labelled(docs: DataFrame, labels: DataFrame, column: str, most: int, id_column: str = "doc_id") -> DataFrame:
-    """At most ``most`` documents with a label, drawn by the hash of their id.
+def rows_in(lists: pa.Array) -> Rows:
+    """The same inside a task, without a copy; null lists are empty."""
+    bounds = np.frombuffer(lists.buffers()[1], np.int32)[lists.offset : lists.offset + len(lists) + 1].astype(np.int64)
+    data = lists.buffers()[2]
+    return Rows((bounds - bounds[0]) // 4, np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]].view(np.int32) if data else np.zeros(0, np.int32))
+
+
+def draw_labels(labels: DataFrame, column: str, most: int) -> DataFrame:
+    """At most ``most`` labels ``(labelled_id, label)``, drawn by the hash of the id.
     Where labels of a document disagree, the greatest holds."""
     drawn = labels.where(F.col("doc_id").isNotNull() & F.col(column).isNotNull()).groupBy(F.col("doc_id").alias("labelled_id")).agg(F.max(F.col(column)).cast("int").alias("label"))
-    drawn = drawn.orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(most)
+    return drawn.orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(most)
+
+
+def labelled(docs: DataFrame, labels: DataFrame, column: str, most: int, id_column: str = "doc_id") -> DataFrame:
+    """The documents with one of at most ``most`` labels."""
+    drawn = draw_labels(labels, column, most)
     return docs.join(F.broadcast(drawn), docs[id_column] == F.col("labelled_id")).drop("labelled_id")

@@ -2,10 +2,14 @@
 
 One view is the content: words and runs of marks. The other is the metadata:
 language, source, length and layout (line length, capitals, marks, how much
-recurs). Both start from the labelled documents. In
-each round, either view labels the unlabelled ones of which it is surest, for the
-other to learn from. At the end each view's score is calibrated on labelled
-documents that it was not fitted on, and both are added up as log-odds.
+recurs). Both start from the labelled documents. In each round, all unlabelled
+documents are scored. Of those that one view is sure of, the other learns: tasks add
+up in how many good and bad ones each feature stands, and the weights of naive Bayes
+follow from these numbers. A logistic regression on the labelled documents then
+corrects these weights. Only the numbers, and the telling features of the bounded
+labelled sample, reach the driver, however large the corpus is. Each view's score is
+calibrated on labelled documents that it did not learn from; at the end both are
+added up as log-odds.
 
 What holds in odd cases: a null or empty text, and null metadata, are features
 like any other; every row gets its own result, also where ids are null or
@@ -15,6 +19,7 @@ repeated; without labels all documents count as good.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +30,14 @@ from pyspark.sql import types as T
 from feedrank.llm import grading, words
 from feedrank.llm.tables import read_documents, read_table, unused_name
 
-#: Labelled documents used at most, and unlabelled ones, drawn by hash.
+#: Labelled documents used at most, drawn by hash.
 SAMPLE = 8_000
-POOL = 8_000
 ROUNDS = 3
-#: Pseudo-labels need this confidence; each round hands over so many per class.
+#: A view teaches the other what it is so sure of.
 SURE = 0.95
-HANDED = 500
+#: Features that a view goes by, and how many standard errors they must differ.
+MOST_FEATURES = 2_000
+ERRORS = 4
 #: Documents whose chance of being good is below this are rejected.
 KEPT_FROM = 0.3
 
@@ -55,30 +61,89 @@ def metadata(text: Column, lang: Column, source: Column) -> Column:
     return F.concat_ws(" ", *(F.concat(F.lit(name), F.regexp_replace(x.cast("string"), "[^0-9A-Za-z]", "0")) for name, x in values.items()))
 
 
-class _View:
-    """One classifier, and what it has to learn from."""
+@dataclass
+class View:
+    """What one view goes by: ``slope * sum of weights + shift`` are log-odds."""
 
-    def __init__(self, known: grading.Rows, labels: np.ndarray, pool: grading.Rows):
-        self.known, self.labels, self.pool = known, labels, pool
-        self.taught = np.full(len(pool), -1)
-
-    def fit(self) -> None:
-        use = np.flatnonzero(self.taught >= 0)
-        extra = self.pool.take(use)
-        rows = grading.Rows(np.append(self.known.first, extra.first[1:] + self.known.first[-1]), np.append(self.known.index, extra.index))
-        self.model = grading.fit(rows, np.append(self.labels, self.taught[use]), 2)
+    weights: np.ndarray
+    slope: float = 1.0
+    shift: float = 0.0
 
     def chances(self, rows: grading.Rows) -> np.ndarray:
-        return self.model.above(rows.sums(self.model.weights))[:, 0]
+        return 1 / (1 + np.exp(-np.clip(self.slope * rows.sums(self.weights) + self.shift, -40, 40)))
+
+
+_FEATURES = 1 << grading.BITS
+_VIEWS = ("content", "about")
+
+
+def _find_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in words.steps(batch, "text"):
+            found = [grading.text_features(part.column(x)) for x in ("text", "about")]
+            lists = [words.binary_rows(x.index.astype(np.int32).view(np.uint8), x.first * 4) for x in found]
+            yield pa.record_batch([part.column("label"), part.column("held"), *lists], ["label", "held", *_VIEWS])
+
+
+def _count(views: list[View] | None):
+    """For each view, how many documents of either label have each feature; the
+    last place counts documents. True labels and taught ones are kept apart."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((2, 2, 2, _FEATURES + 1), np.int64)
+        for batch in batches:
+            rows = [grading.rows_in(batch.column(x)) for x in _VIEWS]
+            label = batch.column("label").to_numpy()
+            for v, own in enumerate(rows):
+                chance = views[1 - v].chances(rows[1 - v]) if views else np.full(len(label), 0.5)
+                taught = np.where(chance >= SURE, 1, np.where(chance <= 1 - SURE, 0, -1))
+                for known, given in enumerate((np.where(label < 0, taught, -1), label)):
+                    for k in (0, 1):
+                        at = np.flatnonzero(given == k)
+                        total[v, known, k, :-1] += np.bincount(own.take(at).index, minlength=_FEATURES)
+                        total[v, known, k, -1] += len(at)
+        place = np.flatnonzero(total)
+        yield pa.record_batch([pa.array(place), pa.array(total.ravel()[place])], ["place", "count"])
+
+    return run
+
+
+def _keep_features(used: list[np.ndarray]):
+    """Cut the features of documents down to those in use."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = []
+            for name, use in zip(_VIEWS, used, strict=True):
+                rows = grading.rows_in(batch.column(name))
+                keep = use[rows.index]
+                first = np.append(0, np.cumsum(keep))[rows.first]
+                lists.append(words.binary_rows(rows.index[keep].view(np.uint8), first * 4))
+            yield pa.record_batch([batch.column("label"), batch.column("held"), *lists], ["label", "held", *_VIEWS])
+
+    return run
+
+
+def feature_weights(taught: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Naive Bayes weights of the most telling features, from the numbers of bad and
+    good documents. Labelled ones count for at least as much as all others."""
+    taught, known = taught.astype(np.float64), known.astype(np.float64)
+    documents = known[:, -1]
+    total = taught + known * max(1.0, taught[:, -1].sum() / max(documents.sum(), 1))
+    bad, good = (total[:, :-1] + 0.5) / (total[:, -1:] + 1)
+    share = (bad + good) / 2
+    z = np.abs(good - bad) / np.sqrt(share * (1 - share) * (1 / documents.clip(1)).sum())
+    weights = np.log(good / bad) - np.log((1 - good) / (1 - bad))
+    weights[np.argsort(-z, kind="stable")[MOST_FEATURES:]] = 0
+    return np.where((z >= ERRORS) & (documents.min() > 0), weights, 0)
 
 
-def _surest(chances: np.ndarray, free: np.ndarray, base: float) -> list[tuple[np.ndarray, int]]:
-    """Free rows with a confident label, in the proportion of the classes."""
-    out = []
-    for label, sure, share in ((1, chances, base), (0, 1 - chances, 1 - base)):
-        best = np.argsort(-np.where(free, sure, -1), kind="stable")[: max(1, round(HANDED * share))]
-        out.append((best[free[best] & (sure[best] >= SURE)], label))
-    return out
+def _fit_view(weights: np.ndarray, rows: grading.Rows, label: np.ndarray, held: np.ndarray) -> View:
+    fitted, tested = (np.flatnonzero(x) for x in (~held, held))
+    own = rows.take(fitted)
+    slope, shift = _calibrate(rows.take(tested).sums(weights), label[tested])
+    weights = slope * weights + grading.fit(own, label[fitted], 2, start=slope * own.sums(weights) + shift).weights
+    return View(weights, *_calibrate(rows.take(tested).sums(weights), label[tested]))
 
 
 def _calibrate(scores: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
@@ -97,42 +162,27 @@ def _calibrate(scores: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return float(a[0] / width), float(a[1] - a[0] * center / width)
 
 
-def co_train(views: list[tuple[grading.Rows, grading.Rows]], labels: np.ndarray, rounds: int = ROUNDS) -> tuple[list[np.ndarray], float]:
-    """Weights of each view and the shift that give log-odds of good quality.
-    Each view is its labelled rows and its unlabelled ones."""
-    held = np.arange(len(labels)) % 4 == 0
-    fitted, tested = np.flatnonzero(~held), np.flatnonzero(held)
-    base = float(labels.mean()) if len(labels) else 1.0
-    both = [_View(known.take(fitted), labels[fitted], pool) for known, pool in views]
-    for turn in range(rounds + 1):
-        for view in both:
-            view.fit()
-        if turn < rounds:
-            for view, other in (both, both[::-1]):
-                for rows, label in _surest(view.chances(view.pool), other.taught < 0, base):
-                    other.taught[rows] = label
-    prior = np.log((labels.sum() + 1) / ((1 - labels).sum() + 1))
-    weights, shift = [], prior
-    for view, (known, _) in zip(both, views, strict=True):
-        slope, add = _calibrate(known.take(tested).sums(view.model.weights), labels[tested])
-        weights.append(view.model.weights * slope)
-        shift += add - prior  # each view's log-odds hold the prior once
-    return weights, float(shift)
-
-
-def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, pool: int = POOL) -> tuple[list[np.ndarray], float]:
-    """Fit on at most ``sample`` labelled and ``pool`` other documents."""
-    rows = docs.select("doc_id", "text", metadata(F.col("text"), F.col("lang"), F.col("source")).alias("about"))
-    known = grading.labelled(rows, labels, "quality", sample)
-    other = docs.where("doc_id is not null").join(labels.select("doc_id"), "doc_id", "left_anti").select("doc_id").distinct()
-    other = other.orderBy(F.xxhash64("doc_id"), "doc_id").limit(pool)
-    other = rows.join(F.broadcast(other), "doc_id", "left_semi").withColumn("label", F.lit(-1))
-    drawn = known.select("text", "about", "label").unionAll(other.select("text", "about", "label"))
-    table = grading.with_features(drawn, "text").select("about", "label", "features").toArrow()
-    label = table.column("label").to_numpy()
-    content, about = grading.rows_of(table.column("features")), grading.text_features(table.column("about").combine_chunks())
-    a, b = np.flatnonzero(label >= 0), np.flatnonzero(label < 0)
-    return co_train([(x.take(a), x.take(b)) for x in (content, about)], np.minimum(label[a], 1))
+def fit_quality(docs: DataFrame, labels: DataFrame, most: int = SAMPLE, rounds: int = ROUNDS) -> tuple[list[np.ndarray], float]:
+    """Weights of each view and the shift that give log-odds of good quality, from
+    at most ``most`` labels and all other documents."""
+    drawn = grading.draw_labels(labels, "quality", most)
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), metadata(F.col("text"), F.col("lang"), F.col("source")).alias("about"))
+    rows = rows.join(F.broadcast(drawn), F.col("doc_id") == F.col("labelled_id"), "left")
+    held = F.col("label").isNotNull() & (F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0)
+    rows = rows.select("text", "about", F.least(F.coalesce("label", F.lit(-1)), F.lit(1)).alias("label"), held.alias("held"))
+    rows = rows.mapInArrow(_find_features, "label int, held boolean, content binary, about binary").checkpoint()
+    views = None
+    for _ in range(rounds + 1):
+        counts = rows.where("not held").mapInArrow(_count(views), "place long, count long").groupBy("place").agg(F.sum("count").alias("count")).toArrow()
+        total = np.zeros((2, 2, 2, _FEATURES + 1), np.int64)
+        total.ravel()[counts.column("place").to_numpy()] = counts.column("count").to_numpy()
+        weights = [feature_weights(*own) for own in total]
+        used = [(w != 0) | (feature_weights(0 * known, known) != 0) for w, (_, known) in zip(weights, total, strict=True)]
+        sample = rows.where("label >= 0").mapInArrow(_keep_features(used), "label int, held boolean, content binary, about binary").toArrow()
+        label, held = (sample.column(x).to_numpy() for x in ("label", "held"))
+        views = [_fit_view(w, grading.rows_of(sample.column(x)), label, held) for x, w in zip(_VIEWS, weights, strict=True)]
+    prior = np.log(((label == 1).sum() + 1) / ((label == 0).sum() + 1))  # each view's log-odds hold the prior once
+    return [view.weights * view.slope for view in views], float(sum(view.shift for view in views) - prior)
 
 
 def _score(model, text: int, about: int, schema: list[str]):
