@@ -1,11 +1,14 @@
-"""Take the main text out of web pages, with a template learned for each host.
+"""Take the main text out of web pages, with a wrapper learned for each host.
 
-A host's template is the text that most of its pages have at the same place: whole
-parts, and single blocks of some length inside parts that otherwise vary. A place
-is the path of parts that leads to it, so no page has to stand for the others. What
-is in the template is left out of every page, and so are menus, adverts, forms and
-other parts that go with a page by their names. Of the rest, a page's main text is
-that of its article, or all of it where no article is marked.
+The parts of a page form a tree. All pages of a host are aligned with the host's most
+frequent tree by simple tree matching, so that parts with the same role lie at the
+same place; parts without a counterpart keep the path that leads to them. Text that
+most pages have at one place is the host's template: whole parts, and single blocks
+of some length inside parts that otherwise vary. What varies is content.
+
+The template is left out of every page, and so are menus, adverts, forms and other
+parts that go with a page by their names. Of the rest, a page's main text is that of
+its article where this is a fair share, or else all of it.
 
 What holds in odd cases: a null, empty or broken page gives what text it has, or
 an empty one; a page without a host is read without a template; pages that say the
@@ -23,13 +26,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedrank.llm.html_tree import Page
+from feedrank.llm.html_tree import Page, Tree, align
 from feedrank.llm.tables import read_table, unused_name
 
 #: Text is constant if this share of a host's pages has it at the same place.
 CONSTANT_SHARE = 0.6
-#: Hosts with fewer pages say nothing about what is constant.
-LEAST_PAGES = 3
+#: Text that fewer pages share may as well be a story that was printed twice.
+LEAST_PAGES = 4
+#: Marked articles with less of a page's text are cards that lead elsewhere.
+ARTICLE_SHARE = 0.3
 #: Shorter blocks, such as headings, recur in articles too; they go with their part.
 LEAST_BLOCK_WORDS = 4
 #: Templates of up to this many hosts are sent to all executors; more are joined.
@@ -45,35 +50,62 @@ def _digest(*values: str) -> int:
     return int.from_bytes(blake2b("\0".join(values).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
 
 
-def _keys(page: Page) -> list[tuple[int, int]]:
-    """For each block, what stands for its whole part and for the block alone, each
-    with its place. A short block has no key but that of its part."""
-    paths: list[str] = []
-    for label, parent in zip(page.labels, page.parents, strict=True):
-        paths.append(str(_digest(paths[parent] if parent >= 0 else "", label)))
+def _places(page: Tree, usual: Tree | None) -> list[str]:
+    """Where each part lies: its counterpart in the host's usual tree, or else the
+    path of parts that leads to it."""
+    counterpart = align(page, usual) if usual else [-1] * len(page.labels)
+    places: list[str] = []
+    for label, up, other in zip(page.labels, page.parents, counterpart, strict=True):
+        places.append(str(other) if other >= 0 else f"{places[up] if up >= 0 else ''}/{_digest(label)}")
+    return places
+
+
+def _keys(blocks: list[tuple[int, int, bool]], places: list[str]) -> list[tuple[int, int]]:
+    """For each block ``(part, digest, is long)``, what stands for its whole part and
+    for the block alone, each with its place. A short block has no key of its own."""
     inside: dict[int, list[str]] = {}
-    for node, text in page.blocks:
-        inside.setdefault(node, []).append(text)
-    whole = {node: _digest(paths[node], *texts) for node, texts in inside.items()}
-    return [(whole[node], _digest(paths[node], text) if text.count(" ") >= LEAST_BLOCK_WORDS - 1 else whole[node]) for node, text in page.blocks]
+    for part, text, _ in blocks:
+        inside.setdefault(part, []).append(str(text))
+    whole = {part: _digest(places[part], *texts) for part, texts in inside.items()}
+    return [(whole[part], _digest(places[part], str(text)) if long else whole[part]) for part, text, long in blocks]
+
+
+def _digests(page: Page) -> list[tuple[int, int, bool]]:
+    return [(part, _digest(text), text.count(" ") >= LEAST_BLOCK_WORDS - 1) for part, text in page.blocks]
 
 
-def _main_blocks(page: Page, constant: Container[int] = ()) -> str:
-    """Text outside the template; that of the article, where it has any."""
-    keys = _keys(page) if constant else [(0, 0)] * len(page.blocks)
-    left = [(node, text) for (node, text), (part, block) in zip(page.blocks, keys, strict=True) if not page.around[node] and part not in constant and block not in constant]
-    return " ".join(text for node, text in left if page.article[node]) or " ".join(text for _, text in left)
+def _main_blocks(page: Page, constant: Container[int] = (), usual: Tree | None = None) -> str:
+    """Text outside the template; that of the article, if it has a fair share."""
+    keys = _keys(_digests(page), _places(Tree(page.labels, page.parents), usual)) if constant else [(0, 0)] * len(page.blocks)
+    left = [(part, text) for (part, text), (whole, block) in zip(page.blocks, keys, strict=True) if not page.around[part] and whole not in constant and block not in constant]
+    inside = [text for part, text in left if page.article[part]]
+    enough = sum(map(len, inside)) >= ARTICLE_SHARE * sum(len(text) for _, text in left)
+    return " ".join(inside if enough and inside else (text for _, text in left))
+
+
+_OUTLINE = "host string, says long, labels array<string>, parents array<int>, blocks array<struct<part: int, text: long, long: boolean>>"
 
 
 def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What each page says, as a digest, and the keys of its text."""
+    """What each page says, as a digest, its tree, and digests of its text."""
+    kinds = [pa.string(), pa.int64(), pa.list_(pa.string()), pa.list_(pa.int32()), pa.list_(pa.struct([("part", pa.int32()), ("text", pa.int64()), ("long", pa.bool_())]))]
     for batch in batches:
         for i in range(0, batch.num_rows, 200):
             part = batch.slice(i, 200)
             pages = [Page(html) for html in part.column("html").to_pylist()]
-            says = pa.array([_digest(_main_blocks(page)) for page in pages], pa.int64())
-            keys = pa.array([sorted({key for both in _keys(page) for key in both}) for page in pages], pa.list_(pa.int64()))
-            yield pa.record_batch([part.column("host"), says, keys], ["host", "says", "keys"])
+            blocks = [[{"part": p, "text": t, "long": x} for p, t, x in _digests(page)] for page in pages]
+            columns = [part.column("host").to_pylist(), [_digest(_main_blocks(page)) for page in pages], [page.labels for page in pages], [page.parents for page in pages], blocks]
+            yield pa.record_batch([pa.array(x, kind) for x, kind in zip(columns, kinds, strict=True)], ["host", "says", "labels", "parents", "blocks"])
+
+
+def _place_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The keys of each page's text, once it is aligned with the host's usual tree."""
+    for batch in batches:
+        keys = []
+        for row in batch.select(["labels", "parents", "blocks", "usual"]).to_pylist():
+            places = _places(Tree(row["labels"], row["parents"]), Tree(**row["usual"]))
+            keys.append(sorted({key for both in _keys([(x["part"], x["text"], x["long"]) for x in row["blocks"]], places) for key in both}))
+        yield pa.record_batch([batch.column("host"), pa.array(keys, pa.list_(pa.int64()))], ["host", "keys"])
 
 
 def _small(df: DataFrame, hosts: int) -> DataFrame:
@@ -81,20 +113,23 @@ def _small(df: DataFrame, hosts: int) -> DataFrame:
 
 
 def learn_templates(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> tuple[DataFrame, int]:
-    """``(host, constant)`` from all pages of each host, and the number of hosts."""
+    """``(host, usual, constant)`` from all pages of each host, and the number of
+    hosts: the most frequent tree, and the keys of constant text."""
     rows = pages.select(host_of(F.col(url_column)).alias("host"), F.col(html_column).alias("html")).where("host is not null and html is not null")
-    outlines = rows.mapInArrow(_outline, "host string, says long, keys array<long>").where("size(keys) > 0")
-    outlines = outlines.groupBy("host", "says").agg(F.min("keys").alias("keys")).checkpoint()
-    sizes = outlines.groupBy("host").agg(F.count("*").alias("pages")).where(f"pages >= {LEAST_PAGES}").checkpoint()
+    outlines = rows.mapInArrow(_outline, _OUTLINE).where("size(blocks) > 0")
+    outlines = outlines.groupBy("host", "says").agg(F.min(F.struct("labels", "parents", "blocks")).alias("page")).select("host", "page.*").checkpoint()
+    trees = outlines.groupBy("host", F.struct("labels", "parents").alias("usual")).agg(F.count("*").alias("same"))
+    sizes = trees.groupBy("host").agg(F.max_by("usual", F.struct("same", "usual")).alias("usual"), F.sum("same").alias("pages")).where(f"pages >= {LEAST_PAGES}").checkpoint()
     hosts = sizes.count()
-    counts = outlines.select("host", F.explode("keys").alias("key")).groupBy("host", "key").agg(F.count("*").alias("same"))
+    placed = outlines.join(_small(sizes, hosts), "host").mapInArrow(_place_text, "host string, keys array<long>")
+    counts = placed.select("host", F.explode("keys").alias("key")).groupBy("host", "key").agg(F.count("*").alias("same")).where(F.col("same") >= LEAST_PAGES)
     constant = counts.join(_small(sizes, hosts), "host").where(F.col("same") >= CONSTANT_SHARE * F.col("pages"))
-    return constant.groupBy("host").agg(F.collect_list("key").alias("constant")).checkpoint(), hosts
+    return constant.groupBy("host").agg(F.first("usual").alias("usual"), F.collect_list("key").alias("constant")).checkpoint(), hosts
 
 
-def main_text(html: str, constant: Container[int] = ()) -> str:
-    """The main text of one page, given the keys of its host's template."""
-    return _main_blocks(Page(html), constant)
+def main_text(html: str, constant: Container[int] = (), usual: Tree | None = None) -> str:
+    """The main text of one page, given its host's usual tree and template."""
+    return _main_blocks(Page(html), constant, usual)
 
 
 def _extract(html: int, template: int, schema: list[str]):
@@ -103,7 +138,7 @@ def _extract(html: int, template: int, schema: list[str]):
             for i in range(0, batch.num_rows, 200):
                 part = batch.slice(i, 200)
                 pages, templates = part.column(html).to_pylist(), part.column(template).to_pylist()
-                texts = [main_text(page or "", frozenset(known or ())) for page, known in zip(pages, templates, strict=True)]
+                texts = [main_text(page or "", frozenset(known["constant"]), Tree(**known["usual"])) if known else main_text(page or "") for page, known in zip(pages, templates, strict=True)]
                 rest = [x for j, x in enumerate(part.columns) if j != template]
                 yield pa.record_batch([*rest, pa.array(texts, pa.string())], schema)
 
@@ -116,7 +151,7 @@ def extract_main_text(pages: DataFrame, url_column: str = "url", html_column: st
     pages = pages.drop("text")
     templates, hosts = learn_templates(pages, url_column, html_column)
     host, template = unused_name(pages, "host"), unused_name(pages, "template")
-    templates = templates.select(F.col("host").alias(host), F.col("constant").alias(template))
+    templates = templates.select(F.col("host").alias(host), F.struct("usual", "constant").alias(template))
     joined = pages.join(_small(templates, hosts), host_of(pages[url_column]) == templates[host], "left").drop(host)
     schema = T.StructType([*pages.schema.fields, T.StructField("text", T.StringType())])
     return joined.mapInArrow(_extract(pages.columns.index(html_column), len(pages.columns), schema.names), schema)

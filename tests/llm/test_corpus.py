@@ -14,6 +14,7 @@ import pytest
 
 from feedrank.llm import grading, words
 from feedrank.llm.components import connected_components
+from feedrank.llm.html_tree import Tree, align
 from feedrank.llm.leaks import find_leaks
 from feedrank.llm.licences import SuffixAutomaton, find_licences
 from feedrank.llm.line_rules import judge_lines
@@ -249,6 +250,66 @@ def test_recurring_text_inside_articles_is_left_out(spark):
     assert got == {**{i: f"Summary story {i}" for i in range(6)}, **dict.fromkeys(range(6, 10), "one text on every page")}
 
 
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ("<div class='layout has-sidebar'><article><p>a story</article><div class='sidebar'>links</div></div>", "a story"),
+        ("<div class='sidebar-layout'><article><p>a story</article><aside><article>a card</article></aside></div>", "a story"),
+        ("<form action='/page'><nav>menu</nav><div><p>a story</div></form>", "a story"),
+        ("<form><article>a story</article></form><form>name <input></form>", "a story"),
+        ("<article class='post no-comments'>a story</article>", "a story"),
+        ("<article>a card</article><div><p>a long story that has no mark of its own</div>", "a card a long story that has no mark of its own"),
+        ("<article></article><div class='ad'>buy</div><nav>menu</nav>", ""),
+    ],
+)
+def test_layout_and_cards_do_not_hide_the_story(html, text):
+    """Made-up pages."""
+    assert main_text(html) == text
+
+
+def test_a_story_that_two_pages_share_survives(spark):
+    story = "<p>it was a dark and stormy night<p>the rain fell in torrents<p>except at occasional intervals"
+    pages = [(i, f"http://a.org/{i}", f"<div>{story if i < 2 else 'another one'}<p>page {i}</div>") for i in range(3)]
+    got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got[0].startswith("it was a dark and stormy night the rain") and got[1].endswith("intervals page 1")
+
+
+def test_alignment_matches_brute_force():
+    """Small random trees; the number of pairs is found by trying all alignments."""
+    draw = random.Random(4)
+
+    def most(a, b, x, y):
+        pairs = [(i, j) for i in a.children[x] for j in b.children[y] if a.labels[i] == b.labels[j]]
+        best = 0
+        for n in range(len(pairs) + 1):
+            for chosen in itertools.combinations(pairs, n):
+                if all(p[0] < q[0] and p[1] < q[1] for p, q in itertools.pairwise(chosen)):
+                    best = max(best, sum(1 + most(a, b, i, j) for i, j in chosen))
+        return best
+
+    for _ in range(200):
+        a, b = (Tree([draw.choice("ab") if i else "page" for i in range(n)], [draw.randrange(i) if i else -1 for i in range(n)]) for n in (draw.randint(1, 7), draw.randint(1, 7)))
+        found = align(a, b)
+        used = [x for x in found if x >= 0]
+        assert len(used) == len(set(used)) == 1 + most(a, b, 0, 0)
+        assert all(other < 0 or a.labels[i] == b.labels[other] and (i == 0 or found[a.parents[i]] == b.parents[other]) for i, other in enumerate(found))
+
+
+def test_deep_pages_can_be_aligned():
+    deep = Tree(["page"] + ["div"] * 5000, list(range(-1, 5000)))
+    assert align(deep, Tree(deep.labels[:4000], deep.parents[:4000])) == [*range(4000), *[-1] * 1001]
+    assert main_text("<div>" * 5000 + "a story") == "a story"
+
+
+def test_template_without_telling_names(spark):
+    """Made-up pages whose box moves, as some have a list before it; by its path
+    alone it could not be told from the story."""
+    page = lambda i: f"<div>{'<ul><li>extra ' + str(i) + '</ul>' if i % 3 == 0 else ''}<div>story {i}</div><div>Our site</div></div>"
+    pages = [(i, f"http://a.org/{i}", page(i)) for i in range(9)]
+    got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"extra {i} story {i}" if i % 3 == 0 else f"story {i}" for i in range(9)}
+
+
 def test_empty_and_odd_pages_do_not_hide_the_template(spark):
     """Made-up pages; the first of them in any order lack the recurring box."""
     box = "<div class='z'>Our site</div>"
