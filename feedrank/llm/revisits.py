@@ -22,6 +22,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedrank.llm.tables import BROADCAST_IDS
+
 FULL, NOT_MODIFIED = 200, 304
 #: Headers that a 304 answer must not change.
 KEPT_HEADERS = (
@@ -32,6 +34,8 @@ KEPT_HEADERS = (
 TRACKING = "utm_[a-z]+|fbclid|gclid|sessionid|phpsessid|jsessionid"
 #: Records that one task should order at most; a busy URL is cut up by time.
 SLICE_ROWS = 1_000_000
+#: Revisits of one response that a task should give their body at most.
+BODY_ROWS = 100_000
 
 
 def canonical_url(url: Column) -> Column:
@@ -62,9 +66,9 @@ def latest_responses(records: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFr
     """``(revisit, origin)``: each revisit's columns and those of the latest
     earlier full response, without bodies; ``origin`` is null if there is none.
 
-    Records are ordered within a URL and a slice of time. What was last seen in
-    earlier slices is carried over one row per slice, so a URL with a great share
-    of all records is spread over many tasks.
+    Records are dealt out by URL and time. Where a URL's records lie in several
+    slices, what was last seen in earlier ones is carried over, one row per slice.
+    So a URL with a great share of all records is spread over many tasks.
     """
     rows = records.where(F.col("status").isin(FULL, NOT_MODIFIED)).select(
         canonical_url(F.col("url")).alias("key"),
@@ -73,15 +77,18 @@ def latest_responses(records: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFr
     )
     usable = rows.where("key is not null and at is not null")
     slices = math.ceil(usable.count() / slice_rows)
-    cuts = usable.approxQuantile("at", [i / slices for i in range(1, slices)], 0.1 / slices) if slices > 1 else []
-    part = sum((F.when(F.col("at") >= int(x), 1).otherwise(0) for x in sorted(set(cuts))), F.lit(0))
+    part = F.lit(0)
+    if slices > 1:
+        # Where slices begin is found by sampling, so it must not be worked out twice.
+        usable = usable.repartitionByRange(slices, "key", "at").withColumn("part", F.spark_partition_id()).checkpoint()
+        part = F.col("part")
     full = F.when(F.col("record.status") == FULL, F.struct("at", F.col("record.record_id").alias("id"), F.col("record.headers").alias("headers")))
     # Maps have no order, so the headers ride along as a sorted array.
     full = F.when(full.isNotNull(), F.struct(full["at"].alias("at"), full["id"].alias("id"), F.array_sort(F.map_entries(full["headers"])).alias("headers")))
     sliced = usable.withColumn("part", part).withColumn("full", full)
     earlier = Window.partitionBy("key", "part").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
     inside = sliced.withColumn("near", F.max("full").over(earlier)).where(F.col("record.status") == NOT_MODIFIED)
-    if len(cuts):
+    if slices > 1:
         ends = sliced.groupBy("key", "part").agg(F.max("full").alias("last"))
         before = Window.partitionBy("key").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
         carried = ends.select("key", "part", F.max("last").over(before).alias("carried"))
@@ -91,7 +98,7 @@ def latest_responses(records: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFr
     return found.unionByName(lost.select("record"), allowMissingColumns=True).withColumnRenamed("record", "revisit")
 
 
-def resolve_revisits(records: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
+def resolve_revisits(records: DataFrame, slice_rows: int = SLICE_ROWS, body_rows: int = BODY_ROWS) -> DataFrame:
     """A row for each revisit: its id, URL and time, the ``outcome``, and, where
     that is ``resolved`` or ``unchecked``, the full response it stands for."""
     found = latest_responses(records, slice_rows)
@@ -102,7 +109,13 @@ def resolve_revisits(records: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFr
         F.when(F.col("good"), F.col("origin.record_id")).alias("origin_id"),
         F.when(F.col("good"), _merged(F.col("origin.headers"), F.col("revisit.headers"))).alias("headers"),
     )
-    # The second key spreads revisits without an origin over all tasks.
-    rows = rows.withColumn("spread", F.when(F.col("origin_id").isNull(), F.xxhash64("record_id")).otherwise(F.lit(0)))
+    # The second key spreads revisits without an origin, and those of a busy response.
+    counts = found.where("good").groupBy(F.col("origin.record_id").alias("origin_id")).agg(F.count("*").alias("n"))
+    busy = counts.where(F.col("n") > body_rows).select("origin_id", F.ceil(F.col("n") / body_rows).cast("int").alias("shares")).checkpoint()
+    busy = F.broadcast(busy) if busy.count() <= BROADCAST_IDS else busy
+    shares, own = F.coalesce("shares", F.lit(1)), F.xxhash64("record_id", "captured_at", "url")
+    rows = rows.join(busy, "origin_id", "left").withColumn("spread", F.when(F.col("origin_id").isNull(), own).otherwise(F.pmod(own, shares)))
     bodies = records.where((F.col("status") == FULL) & F.col("record_id").isNotNull()).groupBy(F.col("record_id").alias("origin_id")).agg(F.max("body").alias("body"))
-    return rows.join(bodies.withColumn("spread", F.lit(0).cast("long")), ["origin_id", "spread"], "left").select("record_id", "url", "captured_at", "outcome", "origin_id", "headers", "body")
+    each = F.explode(F.sequence(F.lit(0).cast("long"), shares.cast("long") - 1)).alias("spread")
+    bodies = bodies.join(busy, "origin_id", "left").select("origin_id", "body", each)
+    return rows.join(bodies, ["origin_id", "spread"], "left").select("record_id", "url", "captured_at", "outcome", "origin_id", "headers", "body")

@@ -327,8 +327,10 @@ def test_revisits_take_the_latest_earlier_response(spark):
     rows += [(900, None, 5, 304, None), (901, "http://a.org/p?x=1", 10_000, 304, None), (902, "http://new.org", 5, 304, {"etag": "a"})]
     records = spark.createDataFrame([(*r, f"body {r[0]}" if r[3] == 200 else None) for r in rows], "record_id long, url string, at long, status int, headers map<string,string>, body string")
     records = records.selectExpr("record_id", "url", "timestamp_seconds(at) captured_at", "status", "headers", "body")
-    for slice_rows in (1_000_000, 40):
-        for row in resolve_revisits(records, slice_rows).collect():
+    for slice_rows, body_rows in ((1_000_000, 100_000), (40, 3)):
+        found = resolve_revisits(records, slice_rows, body_rows).collect()
+        assert len(found) == sum(r[3] == 304 for r in rows)
+        for row in found:
             _, url, at, _, headers = next(r for r in rows if r[0] == row.record_id)
             same = lambda x: x and url and ("a.org" in x.lower()) == ("a.org" in url.lower()) and "new" not in url
             full = max(((r[2], r[0], r[4]) for r in rows if r[3] == 200 and same(r[1]) and r[2] < at), default=None)
@@ -341,6 +343,15 @@ def test_revisits_take_the_latest_earlier_response(spark):
                 assert row.headers["content-length"] == str(full[1]) and row.headers["n"] == (headers or full[2])["n"]
 
 
+def test_revisits_in_thousands_of_slices(spark):
+    """Made-up records of one URL, captured every second, a slice for each."""
+    records = spark.range(5_000).selectExpr(
+        "id record_id", "'http://a.org/' url", "timestamp_seconds(id) captured_at", "if(id % 7 = 0, 200, 304) status", "cast(null as map<string,string>) headers", "if(id % 7 = 0, concat('body ', id), null) body"
+    )
+    got = resolve_revisits(records, slice_rows=1).selectExpr("count(*)", "sum(int(origin_id = record_id - record_id % 7 and body = concat('body ', origin_id)))").first()
+    assert tuple(got) == (4_285, 4_285)
+
+
 def test_classifiers_on_held_out_rows(spark):
     """Made-up insults and junk marks; the labels of half the rows are held out."""
     rows, labels = [], []
