@@ -115,7 +115,8 @@ def resolve_revisits(records: DataFrame, slice_rows: int = SLICE_ROWS, body_rows
     busy = F.broadcast(busy) if busy.count() <= BROADCAST_IDS else busy
     shares, own = F.coalesce("shares", F.lit(1)), F.xxhash64("record_id", "captured_at", "url")
     rows = rows.join(busy, "origin_id", "left").withColumn("spread", F.when(F.col("origin_id").isNull(), own).otherwise(F.pmod(own, shares)))
-    bodies = records.where((F.col("status") == FULL) & F.col("record_id").isNotNull()).groupBy(F.col("record_id").alias("origin_id")).agg(F.max("body").alias("body"))
     each = F.explode(F.sequence(F.lit(0).cast("long"), shares.cast("long") - 1)).alias("spread")
-    bodies = bodies.join(busy, "origin_id", "left").select("origin_id", "body", each)
+    bodies = records.where((F.col("status") == FULL) & F.col("record_id").isNotNull()).select(F.col("record_id").alias("origin_id"), "body")
+    # Grouped by both keys of the join, so that bodies are shuffled once.
+    bodies = bodies.join(busy, "origin_id", "left").select("origin_id", "body", each).groupBy("origin_id", "spread").agg(F.max("body").alias("body"))
     return rows.join(bodies, ["origin_id", "spread"], "left").select("record_id", "url", "captured_at", "outcome", "origin_id", "headers", "body")
