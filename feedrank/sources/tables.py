@@ -43,6 +43,12 @@ def read_access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "access_log")
 
 
+def read_log(spark: SparkSession, path: str, format: str = "parquet", **options: str) -> DataFrame:
+    """A visit log from any folder and in any format that Spark reads, with the
+    declared schema; jobs take it as ``log``."""
+    return spark.read.format(format).schema(SCHEMAS["access_log"]).options(**options).load(path)
+
+
 def read_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "log_lines")
 

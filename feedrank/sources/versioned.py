@@ -59,13 +59,14 @@ def publish_version(
     """Write ``tables`` as one new complete version under ``root``.
 
     ``partition_by`` names a column per table whose equal values go into one
-    file, and ``sort_within`` the columns to sort each file by, so lookups by
-    that key can skip row groups. Returns the version id.
+    file, unless there are so many that adaptive execution splits them, and
+    ``sort_within`` the columns to sort each file by, so lookups by that key can
+    skip row groups. Returns the version id.
     """
     version = version or new_version_id()
     for name, df in tables.items():
         if name in (partition_by or {}):
-            df = df.repartition(partition_by[name])
+            df = df.hint("rebalance", partition_by[name])
         if name in (sort_within or {}):
             df = df.sortWithinPartitions(*sort_within[name])
         df.write.mode("errorifexists").parquet(f"{root}/{version}/{name}")

@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+from feedrank.operators import ingest
 from feedrank.operators.training import suggested_blocks
 from feedrank.plans import incremental, model_jobs
 from feedrank.sources import tables as T
@@ -28,6 +29,24 @@ def test_ranking_reads_the_published_model_and_writes_back(spark, scratch):
     assert stored == {(1, 10, 5.0), (1, 11, 2.0), (2, 10, 3.0), (2, 11, 1.0)}
 
 
+def test_ranking_reads_the_version_it_is_given(spark, scratch):
+    """Another job may publish in between."""
+    request = spark.createDataFrame([(1, 1, [10, 11])], "request_id bigint, user_id bigint, items array<bigint>")
+    users = spark.createDataFrame([(1, [1.0])], "user_id bigint, features array<double>")
+    scores = spark.createDataFrame([], "user_id bigint, item_id bigint, score double")
+    items = [spark.createDataFrame([(10, [x]), (11, [-x])], "item_id bigint, features array<double>") for x in (-1.0, 1.0)]
+    first, _ = (publish_version(spark, {"user_factors": users, "item_factors": x, "scores": scores}, scratch) for x in items)
+    assert model_jobs.rerank_published(spark, request, scratch, first).first().ranked_items == [11, 10]
+
+
+def test_the_log_can_come_from_elsewhere(spark, tables_small, scratch):
+    T.read_access_log(spark, tables_small).where("key < 2026040100").write.json(f"{scratch}/log", timestampFormat="yyyy")
+    log = T.read_log(spark, f"{scratch}/log", "json")
+    factors = model_jobs.train_and_publish_factors(spark, "no such folder", f"{scratch}/model", log=log)
+    users = {r.id for r in factors.where("kind = 'user'").collect()}
+    assert users == {r.user_id for r in ingest.ratings_from_log(log).select("user_id").distinct().collect()}
+
+
 def test_train_publish_and_rerank(spark, tables_small):
     listed = {r.request_id: r["items"] for r in T.read_rank_requests(spark, tables_small).collect()}
     got = model_jobs.train_publish_and_rerank(spark, tables_small).collect()

@@ -42,3 +42,17 @@ def test_score_files_are_sorted_and_hold_whole_users(spark, tmp_path):
         files.setdefault(r.f, []).append((r.user_id, r.item_id))
     assert len(rows) == 1000 and all(x == sorted(x) for x in files.values())
     assert sum(len({u for u, _ in x}) for x in files.values()) == 50
+
+
+def test_a_busy_user_is_written_by_several_tasks(spark, tmp_path):
+    """Made-up scores, a third of them of one user."""
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "200k")
+    try:
+        scores = spark.range(0, 300_000, 1, 12).selectExpr("if(id % 3 = 0, 1, id % 5000) user_id", "id item_id", "rand(1) score")
+        versioned.write_scores(spark, scores, str(tmp_path))
+    finally:
+        spark.conf.set(size, before)
+    read = versioned.read_published(spark, str(tmp_path), "scores")
+    assert read.count() == 300_000 and read.where("user_id = 1").selectExpr("input_file_name()").distinct().count() > 3
