@@ -56,6 +56,24 @@ def classify_log(
     )
 
 
+def counting(user: str = "user", entity: str = "entity", entity_2: str = "entity_2") -> Column:
+    """Whether a row counts; the null tests come first, as scans can use them."""
+    return (
+        F.col(user).isNotNull()
+        & F.col(entity).isNotNull()
+        & has_visible_char(user)
+        & has_visible_char(entity)
+        & to_id(user).isNotNull()
+        & item_of(entity, entity_2).isNotNull()
+    )
+
+
+def visited_pairs(log: DataFrame) -> DataFrame:
+    """``(user_id, item_id)`` of every counting row. Copies of a visit are still in
+    it: for jobs that only ask which ids occur."""
+    return log.filter(counting()).select(to_id("user").alias("user_id"), item_of().alias("item_id"))
+
+
 def resolve_interactions(
     log: DataFrame,
     user: str = "user",
@@ -65,21 +83,13 @@ def resolve_interactions(
 ) -> DataFrame:
     """Counting rows as ``key, time, user_id, item_id`` plus ``extra`` columns,
     one row per visit (copies sharing ``(key, time)`` collapse)."""
-    counting = (
-        F.col(user).isNotNull()
-        & F.col(entity).isNotNull()
-        & has_visible_char(user)
-        & has_visible_char(entity)
-        & to_id(user).isNotNull()
-        & item_of(entity, entity_2).isNotNull()
-    )
     cols = [
         F.col("key"),
         F.col("time"),
         to_id(user).alias("user_id"),
         item_of(entity, entity_2).alias("item_id"),
     ] + list(extra or [])
-    return log.filter(counting).select(*cols).dropDuplicates(VISIT_KEY)
+    return log.filter(counting(user, entity, entity_2)).select(*cols).dropDuplicates(VISIT_KEY)
 
 
 def rejected_visits(
@@ -174,20 +184,7 @@ def approx_item_reach(log: DataFrame, rsd: float = 0.01) -> DataFrame:
     Copies of a visit name the same user, so no copy removal is needed and the
     only shuffle carries small sketches per item and partition.
     """
-    counting = (
-        F.col("user").isNotNull()
-        & F.col("entity").isNotNull()
-        & has_visible_char("user")
-        & has_visible_char("entity")
-        & to_id("user").isNotNull()
-        & item_of().isNotNull()
-    )
-    return (
-        log.filter(counting)
-        .select(to_id("user").alias("user_id"), item_of().alias("item_id"))
-        .groupBy("item_id")
-        .agg(F.approx_count_distinct("user_id", rsd=rsd).alias("users"))
-    )
+    return visited_pairs(log).groupBy("item_id").agg(F.approx_count_distinct("user_id", rsd=rsd).alias("users"))
 
 
 def user_activity(ratings: DataFrame) -> DataFrame:

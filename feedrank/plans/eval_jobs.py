@@ -142,6 +142,6 @@ def model_coverage(spark: SparkSession, tables_dir: str, expected: int = 100) ->
     factors cover with a row, a usable vector and the production length."""
     from feedrank.operators.scoring import model_coverage as coverage
 
-    ratings = ingest.ratings_from_log(T.read_access_log(spark, tables_dir))
+    visited = ingest.visited_pairs(T.read_access_log(spark, tables_dir))
     users, items = _factors(spark, tables_dir)
-    return coverage(ratings, users, items, expected)
+    return coverage(visited, users, items, expected)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedrank.operators import evaluation, ingest, ranking, scoring, store
+from feedrank.operators import evaluation, ingest, monitoring, ranking, scoring, store
 from feedrank.sources import tables as T
 from feedrank.sources.versioned import publish_version, read_published, run_folder
 
@@ -189,3 +189,10 @@ def rerank_write_back(
         sort_within={"scores": ["user_id", "item_id"]},
     )
     return read_published(spark, target, "scores", version)
+
+
+def score_drift_between_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the current factors' scores are spread, next to the stored scores of the
+    same pairs, to notice when a new model shifts or stretches them."""
+    _, stored, users, items = _inputs(spark, tables_dir)
+    return monitoring.score_drift(stored, users, items)
