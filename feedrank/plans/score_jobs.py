@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedrank.operators import evaluation, ingest, monitoring, ranking, scoring, store
+from feedrank.operators import evaluation, ingest, monitoring, position_bias, ranking, scoring, store
 from feedrank.sources import tables as T
 from feedrank.sources.versioned import publish_version, read_published, run_folder
 
@@ -173,6 +173,24 @@ def rerank_lift_from_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.rerank_lift(*_inputs(spark, tables_dir), visits)
 
 
+def _judged_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    visits = ingest.classify_log(T.read_access_log(spark, tables_dir)).filter("reason IS NULL")
+    return position_bias.listed_items(T.read_rank_requests(spark, tables_dir), visits).checkpoint()
+
+
+def position_bias_from_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely users are to look at each place of a result list, so that visits can
+    be judged fairly."""
+    return position_bias.position_bias(_judged_lists(spark, tables_dir))
+
+
+def rerank_lift_corrected_for_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, whether re-ranking puts visited results higher, allowing for the fact
+    that users mostly visit what the search had put on top."""
+    listed = _judged_lists(spark, tables_dir)
+    return position_bias.corrected_lift(listed, rerank_search_results(spark, tables_dir), position_bias.position_bias(listed))
+
+
 def rerank_write_back(
     spark: SparkSession, tables_dir: str, target: str | None = None
 ) -> DataFrame:
