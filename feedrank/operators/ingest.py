@@ -68,10 +68,10 @@ def counting(user: str = "user", entity: str = "entity", entity_2: str = "entity
     )
 
 
-def visited_pairs(log: DataFrame) -> DataFrame:
-    """``(user_id, item_id)`` of every counting row. Copies of a visit are still in
-    it: for jobs that only ask which ids occur."""
-    return log.filter(counting()).select(to_id("user").alias("user_id"), item_of().alias("item_id"))
+def visited_pairs(log: DataFrame, *extra: str) -> DataFrame:
+    """``(user_id, item_id)`` and ``extra`` columns of every counting row. Copies of a
+    visit are still in it: for jobs that only ask which ids occur."""
+    return log.filter(counting()).select(to_id("user").alias("user_id"), item_of().alias("item_id"), *extra)
 
 
 def resolve_interactions(

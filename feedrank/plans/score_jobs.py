@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedrank.operators import evaluation, ingest, monitoring, position_bias, ranking, scoring, store
+from feedrank.operators import evaluation, ingest, monitoring, position_bias, ranking, related, scoring, store
 from feedrank.sources import tables as T
 from feedrank.sources.versioned import publish_version, read_published, run_folder
 
@@ -191,6 +191,12 @@ def rerank_lift_corrected_for_position(spark: SparkSession, tables_dir: str) ->
     return position_bias.corrected_lift(listed, rerank_search_results(spark, tables_dir), position_bias.position_bias(listed))
 
 
+def rerank_unknown_users_by_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Search results of users without factors, ordered by what they visited before."""
+    visits = ingest.visited_pairs(T.read_access_log(spark, tables_dir), "unix_time")
+    return related.rerank_by_visits(T.read_rank_requests(spark, tables_dir), visits, T.read_user_factors(spark, tables_dir))
+
+
 def rerank_write_back(
     spark: SparkSession, tables_dir: str, target: str | None = None
 ) -> DataFrame:
