@@ -29,7 +29,7 @@ _NAMES = (
     "recommend_top_k_from_model", "tune_als_by_ndcg", "save_and_reload_tuned_model", "tuning_summary", "refit_best_and_publish",
     "promote_tuned_model", "fold_in_new_users", "backtest_model_by_week", "compare_trained_with_published",
     "rolling_active_users", "score_drift_between_versions", "position_bias_from_visits", "rerank_lift_corrected_for_position",
-    "related_items_from_visits", "rerank_unknown_users_by_visits",
+    "explain_recommendations", "related_items_from_visits", "rerank_unknown_users_by_visits",
     "daily_incremental_ratings",
     "stream_implicit_ratings", "stream_parse_rating_lines", "stream_rank_requests", "stream_score_writebacks",
 )

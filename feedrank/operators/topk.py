@@ -63,9 +63,11 @@ def block_top_k(users: pd.DataFrame, items: pd.DataFrame, k: int, chunk: int = 5
 
 
 def best_items(
-    user_ids: np.ndarray, item_ids: np.ndarray, umat: np.ndarray, imat: np.ndarray, k: int, chunk: int = 512
+    user_ids: np.ndarray, item_ids: np.ndarray, umat: np.ndarray, imat: np.ndarray, k: int, chunk: int = 512,
+    barred: list[np.ndarray] | None = None,
 ) -> pd.DataFrame:
-    """Top ``k`` items per user; row ``n`` of a matrix is the vector of id ``n``."""
+    """Top ``k`` items per user; row ``n`` of a matrix is the vector of id ``n``.
+    ``barred`` lists, per user, ids among ``item_ids`` that must not be chosen."""
     order = np.argsort(item_ids, kind="stable")
     item_ids, imat = item_ids[order], np.asfortranarray(imat[order])
     n_items = len(item_ids)
@@ -78,6 +80,10 @@ def best_items(
         block = umat[start : start + chunk]
         approx = block @ imat.T
         approx = np.where(np.isnan(approx), 0.0, approx)
+        allowed = np.ones(approx.shape, bool)
+        for n, own in enumerate((barred or [])[start : start + chunk]):
+            allowed[n, np.searchsorted(item_ids, own)] = False
+        approx[~allowed] = -np.inf
         if take < n_items:
             kth = np.partition(approx, n_items - take, axis=1)[:, n_items - take]
         else:
@@ -87,7 +93,7 @@ def best_items(
         # values are not finite, the band is not either: re-score the whole row.
         floor = kth - width * _size(block)
         floor = np.where(np.isfinite(floor), floor, -np.inf)
-        row, col = np.nonzero((approx >= floor[:, None]) | odd)
+        row, col = np.nonzero(((approx >= floor[:, None]) | odd) & allowed)
         exact = _exact(block, imat, row, col)
         order = np.lexsort((item_ids[col], -exact, row))
         first = np.searchsorted(row, np.arange(len(block)))
@@ -163,6 +169,31 @@ def top_k_scorable(
     return rank_within_user(candidates, k).select("user_id", "position", "item_id", "score")
 
 
+def top_k_unseen(
+    users: DataFrame, items: DataFrame, seen: DataFrame, k: int, users_per_block: int = 4_000, items_per_block: int = 20_000
+) -> DataFrame:
+    """Per user, the ``k`` best items that are not in ``seen`` (``user_id, item_id``):
+    ``user_id, position, item_id, score``. All vectors have one length, and all seen
+    items are in ``items``. A user's seen items travel to the block that holds them."""
+    n_user_blocks = max(1, math.ceil(users.count() / users_per_block))
+    n_item_blocks = max(1, math.ceil(items.count() / items_per_block))
+    block = lambda column, n: F.pmod(F.xxhash64(F.col(column).cast("long")), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    barred = seen.groupBy("user_id", block("item_id", n_item_blocks).alias("ib")).agg(F.collect_set(F.col("item_id").cast("long")).alias("seen"))
+    left = users.select("user_id", "features", block("user_id", n_user_blocks).alias("ub"), every(n_item_blocks).alias("ib"))
+    left = left.join(barred, ["user_id", "ib"], "left").withColumn("seen", F.coalesce("seen", F.array().cast("array<long>")))
+    right = items.select("item_id", "features", block("item_id", n_item_blocks).alias("ib"), every(n_user_blocks).alias("ub"))
+
+    def score(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        if left.empty or right.empty:
+            return block_top_k(left, right, k)
+        ids = left["user_id"].to_numpy(), right["item_id"].to_numpy()
+        return best_items(*ids, _stack(left["features"]), _stack(right["features"]), k, barred=list(left["seen"]))
+
+    found = left.groupBy("ub", "ib").cogroup(right.groupBy("ub", "ib")).applyInPandas(score, TOPK_SCHEMA)
+    return rank_within_user(found, k).select("user_id", "position", "item_id", "score")
+
+
 def top_k_candidates(
     users: DataFrame,
     items: DataFrame,
