@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from feedrank.operators import topk
-from feedrank.operators.approx import approx_top_k
+from feedrank.operators.approx import approx_top_k, blocks_of, lay_out, pick_clusters
 from feedrank.plans import eval_jobs, log_jobs
 from feedrank.sources import tables as T
 
@@ -59,3 +60,20 @@ def test_probing_gives_full_lists_and_exact_scores(spark, tables_small):
         counts = lambda df: {r["user_id"]: r["count"] for r in df.groupBy("user_id").count().collect()}
         assert counts(found) == counts(exact)
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, exact.collect()))
+
+
+def test_users_travel_only_to_the_blocks_they_probe():
+    draw = np.random.default_rng(0)
+    regions = draw.normal(size=(10, 8)) * 10
+    centres = np.repeat(regions, 20, axis=0) + draw.normal(size=(200, 8))
+    sizes = draw.integers(1, 100, 200)
+    sizes[5] = 2_500
+    first, spans = lay_out(centres, sizes, 500)
+    held = np.zeros((first + spans).max())
+    for cluster, (start, n) in enumerate(zip(first, spans)):
+        held[start : start + n] += sizes[cluster] / n
+    assert held.max() <= 500 and spans[5] == 5
+    probed = pick_clusters(draw.normal(size=(300, 8)), centres, sizes, int(0.1 * sizes.sum()))
+    copies = [len(blocks_of(own, first, spans)) for own in probed]
+    assert all(set(first[own]) <= set(blocks_of(own, first, spans)) for own in probed)
+    assert np.mean(copies) <= 0.35 * len(held)
