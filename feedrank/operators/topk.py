@@ -240,16 +240,3 @@ def top_k_candidates(
     )
     both = scored.select("user_id", "item_id", "score").unionByName(zero)
     return rank_within_user(both, k).select("user_id", "position", "item_id", "score")
-
-
-def top_k_brute_force(users: DataFrame, items: DataFrame, k: int) -> DataFrame:
-    """Brute-force top-k that scores every scorable pair in SQL expressions and
-    ranks with a window; used to check :func:`top_k_scorable` on small data."""
-    from feedrank.functions.vectors import dot_or_zero
-
-    u = users.select(F.col("user_id").cast("long").alias("user_id"), F.col("features").alias("uf"))
-    i = items.select(F.col("item_id").cast("long").alias("item_id"), F.col("features").alias("itf"))
-    pairs = u.crossJoin(i).select("user_id", "item_id", dot_or_zero("uf", "itf").alias("score"))
-    return rank_within_user(pairs.filter(F.col("score").isNotNull()), k).select(
-        "user_id", "position", "item_id", "score"
-    )

@@ -4,7 +4,9 @@ a brute-force ranking over every pair."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from feedrank.functions.vectors import dot_or_zero
 from feedrank.operators import topk
 from feedrank.plans import eval_jobs
 from feedrank.plans.sql import reference_sql
@@ -21,6 +23,14 @@ CASES = [
 ]
 
 
+def top_k_brute_force(users, items, k):
+    """Score every scorable pair and rank with a window."""
+    u = users.select(F.col("user_id").cast("long").alias("user_id"), F.col("features").alias("uf"))
+    i = items.select(F.col("item_id").cast("long").alias("item_id"), F.col("features").alias("itf"))
+    pairs = u.crossJoin(i).select("user_id", "item_id", dot_or_zero("uf", "itf").alias("score"))
+    return topk.rank_within_user(pairs.where("score IS NOT NULL"), k).select("user_id", "position", "item_id", "score")
+
+
 @pytest.mark.parametrize("name,job", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, tables_medium, name, job):
     assert_same(job(spark, tables_medium), run_sql(tables_medium, reference_sql(name)))
@@ -31,7 +41,7 @@ def test_blocked_top_k_equals_brute_force(spark, tables_small, blocks):
     users = T.read_user_factors(spark, tables_small)
     items = T.read_item_factors(spark, tables_small)
     got = topk.top_k_scorable(users, items, 3, users_per_block=blocks[0], items_per_block=blocks[1])
-    want = topk.top_k_brute_force(users, items, 3).toPandas()
+    want = top_k_brute_force(users, items, 3).toPandas()
     assert_same(got, want, digits=9)
 
 
