@@ -80,10 +80,12 @@ def best_items(
         block = umat[start : start + chunk]
         approx = block @ imat.T
         approx = np.where(np.isnan(approx), 0.0, approx)
-        allowed = np.ones(approx.shape, bool)
-        for n, own in enumerate((barred or [])[start : start + chunk]):
-            allowed[n, np.searchsorted(item_ids, own)] = False
-        approx[~allowed] = -np.inf
+        allowed = True
+        if barred is not None:
+            allowed = np.ones(approx.shape, bool)
+            for n, own in enumerate(barred[start : start + chunk]):
+                allowed[n, np.searchsorted(item_ids, own)] = False
+            approx[~allowed] = -np.inf
         if take < n_items:
             kth = np.partition(approx, n_items - take, axis=1)[:, n_items - take]
         else:
