@@ -1,4 +1,4 @@
-"""Leaks and line counts against brute force, with long texts and repeated rows."""
+"""Leaks, line counts and licence phrases against brute force, with long texts and repeated rows."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import random
 import re
 
 from feedrank.llm.leaks import SHARE, SPAN, STRETCH, find_leaks
+from feedrank.llm.licences import licence_labels
 from feedrank.llm.line_rules import judge_lines
 
 
@@ -69,3 +70,26 @@ def test_base_counts_match_a_plain_count(spark):
     assert len(got) == len(texts) + 1
     assert [(r.doc_id, tuple(r)[1:7]) for r in got if tuple(r)[1:7] != counts(texts[r.doc_id])] == []
     assert not any(r.kept and r.base_failed for r in got)
+
+
+def phrases(text: str | None) -> tuple:
+    """Words, places of licence phrases, the outermost ones, and their labels."""
+    lowered = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
+    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
+    known = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
+    places = [(i, label) for phrase, label in known.items() for i in range(len(words)) if words[i : i + len(phrase.split())] == phrase.split()]
+    starts = [i for i, _ in places]
+    return len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted({label for _, label in places}))
+
+
+def test_licence_phrases_match_a_plain_search(spark, scratch):
+    draw = random.Random(10)
+    parts = ["cc", "by", "CC-BY", "cc by", "General Public", "license", "LICENSE,", "all rights", "reserved", "All\nRights\tReserved.", "é", "\u212a", "x1", "--", "general"]
+    texts = [draw.choice([" ", "-", "\n"]).join(draw.choices(parts, k=n)) for n in (1, 2, 3, 5, 8, 20, 60) for _ in range(30)]
+    texts += [None, "", "...", "cc", "by", texts[-1], "word " * 300_000 + "cc by"]
+    rows = [(n, text) for n, text in enumerate(texts)]
+    spark.createDataFrame([*rows, rows[50]], "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    got = licence_labels(spark, scratch).collect()
+    assert len(got) == len(texts) + 1
+    assert [(r.doc_id, tuple(r)[1:6]) for r in got if tuple(r)[1:6] != phrases(texts[r.doc_id])] == []
+    assert all(set(filter(None, r.base_labels.split(","))) <= set(r.labels.split(",")) and 0 <= r.score <= 1 for r in got)
