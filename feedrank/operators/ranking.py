@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedrank.functions.vectors import dot_or_zero
-from feedrank.operators.scoring import flag_known_users, resolve_scores, with_item_factors, with_user_factors
+from feedrank.operators.scoring import dot_products, flag_known_users, resolve_scores
 
 
 def utc_day(ts: Column | str) -> Column:
@@ -117,9 +116,7 @@ def rerank_strict(requests: DataFrame, user_factors: DataFrame, item_factors: Da
     # Score each distinct (user, item) pair once, then join the narrow scores
     # back; the user's presence comes from a marker join without vectors.
     pairs = positions.filter(F.col("item_id").isNotNull()).select("user_id", "item_id").distinct()
-    scored_pairs = with_item_factors(with_user_factors(pairs, user_factors), item_factors).select(
-        "user_id", "item_id", dot_or_zero("u_features", "i_features").alias("_score")
-    )
+    scored_pairs = dot_products(pairs, user_factors, item_factors).withColumnRenamed("score", "_score")
     known = user_factors.select("user_id", F.lit(True).alias("u_known"))
     positions = positions.join(scored_pairs, ["user_id", "item_id"], "left")
     score = F.col("_score")

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import io
+import re
+from contextlib import redirect_stdout
+
 import pytest
 
+from feedrank.operators import products, scoring
 from feedrank.plans import line_jobs, score_jobs
 from feedrank.plans.sql import reference_sql
 from tests.oracle import assert_same, run_sql
@@ -36,3 +41,25 @@ CASES = [
 @pytest.mark.parametrize("name,job", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, tables_medium, name, job):
     assert_same(job(spark, tables_medium), run_sql(tables_medium, reference_sql(name)))
+
+
+@pytest.mark.parametrize("job", ["score_requested_pairs", "resolve_request_scores", "rerank_search_results", "rerank_strict"])
+def test_many_items_are_scored_without_a_vector_per_pair(spark, tables_small, monkeypatch, job):
+    monkeypatch.setattr(scoring, "ITEMS_TO_JOIN", 0)
+    got = getattr(score_jobs, job)(spark, tables_small)
+    assert_same(got, run_sql(tables_small, reference_sql(job)))
+    buffer = io.StringIO()
+    with redirect_stdout(buffer):
+        got.explain("formatted")
+    shuffled = [x for x in re.findall(r"\) Exchange\n(?:Input \[\d+\]: )?(.*)", buffer.getvalue()) if "features" in x]
+    assert shuffled and not any("items" in x or "u_features" in x for x in shuffled)
+
+
+def test_vectors_in_blocks_score_as_joined_ones(spark):
+    vectors = [[1.0, 2.0], [0.1, 0.3], [float("nan"), 1.0], [None, 1.0], [], None, [1.0, 2.0, 3.0], [1e308, 1e308]]
+    users = spark.createDataFrame(list(enumerate(vectors)), "user_id long, features array<double>")
+    items = spark.createDataFrame([(n + 20, v) for n, v in enumerate(vectors)], "item_id long, features array<double>")
+    pairs = spark.range(10).selectExpr("id AS user_id").crossJoin(spark.range(19, 30).selectExpr("id AS item_id"))
+    want = scoring.score_pairs(pairs, users, items)
+    got = products.score_given_pairs(pairs, users, items, users_per_block=3, items_per_block=2)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
