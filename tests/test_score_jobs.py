@@ -43,7 +43,7 @@ def test_matches_reference_sql(spark, tables_medium, name, job):
     assert_same(job(spark, tables_medium), run_sql(tables_medium, reference_sql(name)))
 
 
-@pytest.mark.parametrize("job", ["score_requested_pairs", "resolve_request_scores", "rerank_search_results", "rerank_strict", "request_tier_summary"])
+@pytest.mark.parametrize("job", ["score_requested_pairs", "resolve_request_scores", "rerank_search_results", "rerank_strict", "request_tier_summary", "rerank_impact_daily"])
 def test_many_items_are_scored_without_a_vector_per_pair(spark, tables_small, monkeypatch, job):
     monkeypatch.setattr(scoring, "ITEMS_TO_JOIN", 0)
     got = getattr(score_jobs, job)(spark, tables_small)
