@@ -1,0 +1,188 @@
+"""Implicit-feedback matrix factorisation by alternating least squares.
+
+Users and items are dealt into blocks. A block holds the ratings of its rows; in each
+half of an iteration it receives the vectors it needs from the blocks of the other side
+and solves a least-squares problem for each of its rows, as Hu, Koren and Volinsky
+(2008) give it, with the regularisation weighted by a row's number of ratings.
+
+Most rows have far fewer ratings than a vector has values. For these, the same solution
+comes from a system as large as the number of ratings: the part of the normal equations
+that all rows share is diagonal in the basis of its eigenvectors, and the rest has the
+rank of the row's ratings.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel, cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Sent to Python workers by value, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+#: Values of gathered vectors that are worked on at a time; they fit a core's cache.
+CELLS = 100_000
+
+RATINGS = "block int, own binary, other binary, rating binary"
+VECTORS = "kind string, ids binary, vectors binary"
+FACTORS = "kind string, id int, features array<float>"
+
+
+def mixed(values: np.ndarray) -> np.ndarray:
+    """Evenly spread 64-bit numbers that follow from the given ones."""
+    x = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def block_of(ids: np.ndarray, blocks: int) -> np.ndarray:
+    return (mixed(ids.astype(np.int64)) % np.uint64(blocks)).astype(np.int32)
+
+
+def first_vectors(ids: np.ndarray, rank: int, seed: int) -> np.ndarray:
+    """Random vectors of length one that follow from the ids and the seed alone."""
+    rows = mixed(mixed(ids.astype(np.int64)) + np.uint64(seed % 2**64))
+    values = mixed(rows[:, None] + np.arange(rank, dtype=np.uint64)) / 2.0**64 - 0.5
+    return (values / np.linalg.norm(values, axis=1, keepdims=True)).astype(np.float32)
+
+
+@dataclass
+class Block:
+    """Rows of one side with their ratings, sorted by row.
+
+    ``starts[n]`` is where row ``n`` begins, ``other`` the place of each rating's vector
+    among the received ones, and ``wanted`` lists for each block of the other side the
+    rows whose vectors it needs. Both sides order these by id."""
+
+    number: int
+    ids: np.ndarray
+    starts: np.ndarray
+    other: np.ndarray
+    rating: np.ndarray
+    wanted: list[np.ndarray]
+
+    @classmethod
+    def of(cls, number: int, own: np.ndarray, other: np.ndarray, rating: np.ndarray, blocks: int) -> Block:
+        order = np.lexsort((other, own))
+        own, other, rating = own[order], other[order], rating[order]
+        ids, starts, row = np.unique(own, return_index=True, return_inverse=True)
+        home = block_of(other, blocks)
+        order = np.lexsort((other, home))
+        place = np.empty(len(other), np.int32)
+        place[order] = np.cumsum(np.diff(other[order], prepend=other[order][:1]) != 0)
+        parts = np.split(row[order], np.searchsorted(home[order], np.arange(1, blocks)))
+        return cls(number, ids, np.append(starts, len(own)), place, rating, [np.unique(x) for x in parts])
+
+
+def solve(block: Block, vectors: np.ndarray, gram: np.ndarray, alpha: float, reg_param: float) -> np.ndarray:
+    """The best vector of each row, given the received ``vectors`` and the sum ``gram``
+    of the outer products of all vectors of the other side."""
+    rank = len(gram)
+    shared, basis = np.linalg.eigh(gram)
+    shared = np.maximum(shared, np.finfo(np.float32).tiny)
+    step = max(1, CELLS // rank)
+    turned = np.concatenate([vectors[:0], *((vectors[i : i + step] @ basis).astype(np.float32) for i in range(0, len(vectors), step))])
+    trust = alpha * np.abs(block.rating.astype(np.float64))
+    target = np.where(block.rating > 0, 1 + trust, 0.0)
+    sizes = np.diff(block.starts)
+    liked = np.add.reduceat(block.rating > 0, block.starts[:-1], dtype=np.int64) if len(sizes) else sizes
+    diagonal = reg_param * np.maximum(liked, 1)
+    found = np.zeros((len(sizes), rank))
+    for size in np.unique(sizes[sizes < rank]):
+        rows = np.flatnonzero(sizes == size)
+        step = max(1, CELLS // (size * rank))
+        for part in (rows[i : i + step] for i in range(0, len(rows), step)):
+            at = block.starts[part][:, None] + np.arange(size)
+            own = turned[block.other[at]].astype(np.float64)
+            scaled = own / (shared + diagonal[part][:, None])[:, None, :]
+            left = np.eye(size) + trust[at][:, :, None] * (scaled @ own.transpose(0, 2, 1))
+            found[part] = (np.linalg.solve(left, target[at][:, :, None]).transpose(0, 2, 1) @ scaled)[:, 0]
+    step = max(1, CELLS // rank)
+    for row in np.flatnonzero(sizes >= rank):
+        left, right = np.diag(shared + diagonal[row]), np.zeros(rank)
+        for start in range(block.starts[row], block.starts[row + 1], step):
+            at = slice(start, min(start + step, block.starts[row + 1]))
+            own = turned[block.other[at]].astype(np.float64)
+            right += target[at] @ own
+            own *= np.sqrt(trust[at])[:, None]
+            left += own.T @ own
+        found[row] = np.linalg.solve(left, right)
+    return (found @ basis.T).astype(np.float32)
+
+
+def _blocks(ratings: DataFrame, own: str, other: str, blocks: int) -> RDD:
+    """One :class:`Block` per partition."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [x.to_numpy(zero_copy_only=False) for x in batch.columns]
+            home = block_of(columns[0], blocks)
+            order = np.argsort(home, kind="stable")
+            numbers, starts = np.unique(home[order], return_index=True)
+            parts = [[x.tobytes() for x in np.split(c[order], starts[1:])] for c in columns] if len(order) else [[]] * 3
+            yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int32()), *(pa.array(x, pa.binary()) for x in parts)], names=["block", "own", "other", "rating"])
+
+    def build(number: int, rows: Iterator[tuple]) -> Iterator[Block]:
+        parts = [x[1] for x in rows]
+        columns = (np.frombuffer(b"".join(x[n] for x in parts), kind) for n, kind in enumerate((np.int32, np.int32, np.float32)))
+        yield Block.of(number, *columns, blocks)
+
+    columns = F.col(own).cast("int"), F.col(other).cast("int"), F.col("rating").cast("float")
+    dealt = ratings.select(*columns).mapInArrow(deal, RATINGS).rdd.map(lambda x: (x[0], tuple(x[1:])))
+    return dealt.partitionBy(blocks, lambda x: x).mapPartitionsWithIndex(build).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _send(solved: tuple[Block, np.ndarray]) -> list[tuple]:
+    """A block's vectors for each block of the other side, with their share of the sum
+    of outer products."""
+    block, vectors = solved
+    gram = vectors.T.astype(np.float64) @ vectors
+    return [(n, (block.number, vectors[rows], gram)) for n, rows in enumerate(block.wanted)]
+
+
+def _half(solved: RDD, others: RDD, blocks: int, alpha: float, reg_param: float) -> RDD:
+    """Solve the blocks of the other side from the vectors of this one."""
+
+    def receive(pair: tuple[Block, list]) -> tuple[Block, np.ndarray]:
+        block, sent = pair
+        sent = sorted((x[1] for x in sent), key=lambda x: x[0])
+        return block, solve(block, np.concatenate([x[1] for x in sent]), sum(x[2] for x in sent), alpha, reg_param)
+
+    return others.zip(solved.flatMap(_send).partitionBy(blocks, lambda x: x).glom()).map(receive)
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for kind, ids, vectors in zip(*(x.to_pylist() for x in batch.columns), strict=True):
+            ids, values = np.frombuffer(ids, np.int32), np.frombuffer(vectors, np.float32)
+            rank = len(values) // len(ids)
+            features = pa.ListArray.from_arrays(pa.array(np.arange(0, len(values) + 1, rank, dtype=np.int32)), pa.array(values))
+            yield pa.RecordBatch.from_arrays([pa.array([kind] * len(ids)), pa.array(ids), features], names=["kind", "id", "features"])
+
+
+def factorize(ratings: DataFrame, rank: int, max_iter: int, alpha: float, reg_param: float, seed: int, blocks: int) -> DataFrame:
+    """Fit ``user_id, item_id, rating`` rows: ``kind`` ('user' or 'item'), ``id`` and
+    ``features``. But for rounding, these do not depend on the number of blocks."""
+    by_user, by_item = _blocks(ratings, "user_id", "item_id", blocks), _blocks(ratings, "item_id", "user_id", blocks)
+    users = by_user.map(lambda x: (x, first_vectors(x.ids, rank, seed)))
+    items = by_item.map(lambda x: (x, first_vectors(x.ids, rank, seed)))
+    for _ in range(max_iter):
+        items = _half(users, by_item, blocks, alpha, reg_param)
+        users = _half(items, by_user, blocks, alpha, reg_param)
+
+    def pack(kind: str, solved: RDD) -> RDD:
+        step = max(1, CELLS // rank)
+        return solved.flatMap(lambda x: [(kind, bytearray(x[0].ids[i : i + step].tobytes()), bytearray(x[1][i : i + step].tobytes())) for i in range(0, len(x[1]), step)])
+
+    packed = ratings.sparkSession.createDataFrame(pack("user", users).union(pack("item", items)), VECTORS, verifySchema=False)
+    fitted = packed.mapInArrow(_unpack, FACTORS).checkpoint()
+    by_user.unpersist()
+    by_item.unpersist()
+    return fitted

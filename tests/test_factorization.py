@@ -1,0 +1,46 @@
+"""Fitting factor models in blocks."""
+
+from __future__ import annotations
+
+import numpy as np
+import pytest
+
+from feedrank.operators.factorization import Block, factorize, first_vectors, solve
+
+
+@pytest.mark.parametrize("rank", [3, 12])
+def test_each_row_solves_its_least_squares_problem(rank):
+    """Rows with fewer and with more ratings than a vector has values, some of them zero."""
+    draw = np.random.default_rng(rank)
+    own, other = np.nonzero(draw.random((9, 30)) < np.linspace(0.05, 0.9, 9)[:, None])
+    rating = draw.integers(0, 5, len(own)).astype(np.float32)
+    vectors = draw.normal(size=(30, rank)).astype(np.float32)
+    block = Block.of(0, own.astype(np.int32), other.astype(np.int32), rating, 1)
+    gram = vectors.astype(float).T @ vectors
+    got = dict(zip(block.ids.tolist(), solve(block, vectors[np.unique(other)], gram, 40.0, 0.1), strict=True))
+    assert set(got) == set(own.tolist())
+    for row, found in got.items():
+        y, r = vectors[other[own == row]].astype(float), rating[own == row].astype(float)
+        left = gram + (y * 40 * r[:, None]).T @ y + 0.1 * max(1, (r > 0).sum()) * np.eye(rank)
+        np.testing.assert_allclose(found, np.linalg.solve(left, ((1 + 40 * r) * (r > 0)) @ y), rtol=1e-3, atol=1e-5)
+
+
+def test_factors_do_not_depend_on_the_blocks(spark):
+    draw = np.random.default_rng(5)
+    rows = [(int(u), int(i), float(draw.integers(1, 6))) for u, i in zip(*np.nonzero(draw.random((40, 15)) < 0.3), strict=True)]
+    ratings = spark.createDataFrame(rows, "user_id int, item_id int, rating double")
+    one, many = ({(r.kind, r.id): r.features for r in factorize(ratings, 4, 3, 40.0, 0.1, 0, n).collect()} for n in (1, 50))
+    assert set(one) == set(many) == {("user", u) for u, _, _ in rows} | {("item", i) for _, i, _ in rows}
+    for key, features in one.items():
+        np.testing.assert_allclose(many[key], features, rtol=1e-2, atol=1e-3)
+    # The same by plain linear algebra.
+    table = np.zeros((40, 15))
+    for u, i, r in rows:
+        table[u, i] = r
+    x = first_vectors(np.arange(40), 4, 0).astype(float) * (table.sum(1) > 0)[:, None]
+    y = np.zeros((15, 4))
+    for _ in range(3):
+        for a, b, t in ((y, x, table.T), (x, y, table)):
+            for n, r in enumerate(t):
+                a[n] = np.linalg.solve(b.T @ b + (b * 40 * r[:, None]).T @ b + 0.1 * max(1, (r > 0).sum()) * np.eye(4), ((1 + 40 * r) * (r > 0)) @ b)
+    np.testing.assert_allclose([one["item", i] for i in range(15)], y, rtol=1e-2, atol=1e-3)
