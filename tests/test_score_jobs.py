@@ -11,6 +11,7 @@ import pytest
 from feedrank.operators import products, scoring
 from feedrank.plans import line_jobs, score_jobs
 from feedrank.plans.sql import reference_sql
+from feedrank.sources.tables import SCHEMAS
 from tests.oracle import assert_same, run_sql
 
 CASES = [
@@ -84,3 +85,13 @@ def check_written_in_blocks(scores, users, items):
     assert sorted(sum(files.values(), [])) == [(u, i) for u in range(users) for i in range(items)]
     assert all(x == sorted(x) for x in files.values())
     assert sum(any(u == 1 for u, _ in x) for x in files.values()) > 1
+
+
+def test_refreshed_scores_are_written_as_they_are_computed(spark, scratch):
+    # Made-up factors of length one, and no scores from before.
+    factors = lambda n, column: spark.range(n).selectExpr(f"id {column}", "array(id + 0.5D) features")
+    factors(3, "user_id").write.parquet(f"{scratch}/user_factors.parquet")
+    factors(9000, "item_id").write.parquet(f"{scratch}/item_factors.parquet")
+    for name in ("rank_requests", "stored_scores", "score_writebacks"):
+        spark.createDataFrame([], SCHEMAS[name]).write.parquet(f"{scratch}/{name}.parquet")
+    check_written_in_blocks(score_jobs.refresh_score_table(spark, scratch, f"{scratch}/published"), users=3, items=9000)
