@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from feedrank.operators.training import suggested_blocks
 from feedrank.plans import incremental, model_jobs
 from feedrank.sources import tables as T
 from feedrank.sources.versioned import publish_version, read_published
+from tests.test_score_jobs import check_written_in_blocks
 
 
 def test_ranking_reads_the_published_model_and_writes_back(spark, scratch):
@@ -70,3 +72,10 @@ def test_a_day_is_redone_when_its_rows_change(spark, tables_small, scratch):
 
 def test_als_blocks_follow_the_ratings_alone():
     assert [suggested_blocks(n) for n in (0, 10_000, 63_000, 5_000_000, 10**9)] == [1, 1, 7, 10, 1000]
+
+
+def test_a_model_publishes_its_scores_in_blocks(spark, scratch):
+    # Made-up factors of length one.
+    factors = lambda n: spark.range(n).selectExpr("id", "array(float(id + 0.5)) features")
+    model_jobs.publish_model(spark, SimpleNamespace(userFactors=factors(3), itemFactors=factors(9000)), scratch)
+    check_written_in_blocks(read_published(spark, scratch, "scores"), users=3, items=9000)
