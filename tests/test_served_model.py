@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 from types import SimpleNamespace
 
@@ -12,7 +13,7 @@ from feedrank.operators import ingest
 from feedrank.operators.training import suggested_blocks
 from feedrank.plans import incremental, model_jobs
 from feedrank.sources import tables as T
-from feedrank.sources.versioned import publish_version, read_published
+from feedrank.sources.versioned import latest_version, publish_version, read_published
 from tests.test_score_jobs import check_written_in_blocks
 
 
@@ -79,3 +80,19 @@ def test_a_model_publishes_its_scores_in_blocks(spark, scratch):
     factors = lambda n: spark.range(n).selectExpr("id", "array(float(id + 0.5)) features")
     model_jobs.publish_model(spark, SimpleNamespace(userFactors=factors(3), itemFactors=factors(9000)), scratch)
     check_written_in_blocks(read_published(spark, scratch, "scores"), users=3, items=9000)
+
+
+def test_write_backs_do_not_copy_the_published_model(spark, scratch):
+    users = spark.createDataFrame([(1, [1.0]), (2, [2.0])], "user_id bigint, features array<double>")
+    items = spark.createDataFrame([(10, [3.0])], "item_id bigint, features array<double>")
+    scores = spark.createDataFrame([(1, 10, 3.0)], "user_id bigint, item_id bigint, score double")
+    first = publish_version(spark, {"user_factors": users, "item_factors": items, "scores": scores}, scratch)
+    requests = spark.createDataFrame([(1, 1, [10]), (2, 2, [10])], "request_id bigint, user_id bigint, items array<bigint>")
+    model_jobs.rerank_published(spark, requests, scratch).collect()
+    second = latest_version(spark, scratch)
+    assert second != first
+    written = spark.read.parquet(f"{scratch}/{second}/scores").select("user_id", "item_id", "score").collect()
+    assert [tuple(r) for r in written] == [(2, 10, 6.0)]
+    assert sorted(os.listdir(f"{scratch}/{second}")) == ["scores"]
+    counts = [read_published(spark, scratch, x).count() for x in ("user_factors", "item_factors", "scores")]
+    assert counts == [2, 1, 2] and read_published(spark, scratch, "scores", first).count() == 1
