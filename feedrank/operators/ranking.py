@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedrank.operators.scoring import dot_products, flag_known_users, resolve_scores
+from feedrank.operators.scoring import dot_products, flag_known_users, needs_blocks, resolve_scores
 
 
 def utc_day(ts: Column | str) -> Column:
@@ -48,9 +48,12 @@ def resolve_request_scores(
     Lists repeat items and users repeat searches, so scores are resolved
     once per distinct ``(user_id, item_id)`` pair (a few times fewer rows
     than positions) and joined back to the positions as narrow rows; only
-    the distinct pairs ever travel with a factor vector.
+    the distinct pairs ever travel with a factor vector. Where pairs are scored
+    in blocks, no vector travels with them, and positions meet the scores directly.
     """
     positions = request_positions(dedupe_requests(requests), keep_empty=keep_empty)
+    if needs_blocks(item_factors):
+        return resolve_scores(positions, stored, user_factors, item_factors)
     pairs = positions.filter(F.col("item_id").isNotNull()).select("user_id", "item_id").distinct()
     return _scored_positions(positions, resolve_scores(pairs, stored, user_factors, item_factors))
 

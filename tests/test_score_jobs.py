@@ -66,6 +66,16 @@ def test_vectors_in_blocks_score_as_joined_ones(spark):
     assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
 
 
+def test_positions_of_many_items_meet_the_scores_directly(spark, tables_small, monkeypatch):
+    """Listing the distinct pairs first would shuffle them once more for each use."""
+    monkeypatch.setattr(scoring, "ITEMS_TO_JOIN", 0)
+    buffer = io.StringIO()
+    with redirect_stdout(buffer):
+        score_jobs.resolve_request_scores(spark, tables_small).explain("formatted")
+    pairs = re.findall(r"Arguments: hashpartitioning\(user_id#\d+L?, item_id#\d+L?, ", buffer.getvalue())
+    assert len(pairs) <= 3  # positions, computed scores and stored ones
+
+
 def test_repeated_pairs_are_scored_once(spark):
     # Made-up vectors: 0.1 and 1e300 do not fit single precision, the others do.
     users = spark.createDataFrame([(1, [0.5, 2.0]), (2, [0.1, 1e300])], "user_id long, features array<double>")
