@@ -79,20 +79,22 @@ def _descending(value: Column) -> Column:
 def _ranked_lists(scored: DataFrame, extra: list[Column] | None = None, with_scores: bool = False) -> DataFrame:
     """Gather scored positions back into one ranked list per request, with the
     score of each item if asked for."""
-    tier = F.col("tier")
-    tie = F.when(tier == "stored", F.col("item_id")).otherwise(F.col("position").cast("bigint"))
+    # Only what the order follows from is shuffled; the sort keys are made afterwards.
+    score = F.col("score") if with_scores else F.col("score").cast("float")
     entry = F.when(
         F.col("position").isNotNull(),
-        F.struct(
-            _descending(F.col("score").cast("float")).alias("s"),
-            _tier_rank(tier).alias("t"),
-            tie.alias("tie"),
-            F.col("position").alias("p"),
-            F.col("item_id").alias("item"),
-            F.col("score"),
-        ),
+        F.struct(score.alias("score"), _tier_rank(F.col("tier")).alias("t"), F.col("position").alias("p"), F.col("item_id").alias("item")),
     )
-    lists = scored.groupBy("request_id", "user_id").agg(F.array_sort(F.collect_list(entry)).alias("_ranked"), *(extra or []))
+    keyed = lambda e: F.struct(
+        _descending(e["score"].cast("float")).alias("s"),
+        e["t"].alias("t"),
+        F.when(e["t"] == 0, e["item"]).otherwise(e["p"].cast("bigint")).alias("tie"),
+        e["p"].alias("p"),
+        e["item"].alias("item"),
+        e["score"].alias("score"),
+    )
+    ranked = F.array_sort(F.transform(F.collect_list(entry), keyed))
+    lists = scored.groupBy("request_id", "user_id").agg(ranked.alias("_ranked"), *(extra or []))
     ranked = F.transform("_ranked", lambda e: e["item"]).alias("ranked_items")
     scores = [F.transform("_ranked", lambda e: e["score"]).alias("scores")] if with_scores else []
     return lists.select("request_id", "user_id", ranked, *scores, *(c for c in lists.columns[3:]))
