@@ -91,3 +91,9 @@ def test_block_products_equal_sequential_sums_exactly(spark, tables_small):
     a = sorted(tuple(r) for r in got.collect())
     b = sorted(tuple(r) for r in want.collect())
     assert a == b
+
+
+def test_large_tables_do_not_copy_items_ever_more_often():
+    blocks = lambda n: -(-n // topk.block_size(n, 4_000))
+    assert [blocks(n) for n in (1, 57_000, 570_000, 3_200_000)] == [1, 15, 32, 32]
+    assert topk.block_size(10**9, 4_000) == 100_000  # as many as a task can hold
